@@ -10,7 +10,7 @@ from tickflow.functions.numbers import (
     number_from_text,
     ratio,
 )
-from tickflow.functions.payload import is_one_object, payload_text, wire_fields, wire_keys_present
+from tickflow.functions.payload import is_one_object, payload_text, typed_wire_fields, wire_keys_present, wire_struct
 from tickflow.functions.timefmt import epoch_seconds, event_time, render_epoch_ms, wall_clock
 from tickflow.functions.trade import is_anomaly, trade_direction, trade_value
 
@@ -32,6 +32,7 @@ __all__ = [
     "trade_direction",
     "trade_value",
     "wall_clock",
-    "wire_fields",
+    "typed_wire_fields",
     "wire_keys_present",
+    "wire_struct",
 ]

@@ -85,30 +85,33 @@ def wire_struct(text: Column) -> Column:
     """Parse JSON text into a struct of the nine wire fields, still as variants.
 
     Missing keys are SQL NULL; a key holding JSON ``null`` is a variant null.
-    Text that is not exactly one JSON object yields a struct of nine NULLs.
+    Text that is not exactly one JSON object yields NULL.
+
+    Select this struct into its own column and type its fields in a second
+    projection (``typed_wire_fields``): the optimizer keeps an expensive
+    expression that is referenced many times in its own projection, so the
+    JSON is parsed once per row.
     """
     parsed = F.from_json(text, _VARIANT_WIRE).cast(_POSITIONAL)
     return F.when(is_one_object(text), parsed)
 
 
-def wire_fields(text: Column) -> list[Column]:
-    """The nine typed wire columns of a JSON payload, named as in PARSED_COLUMNS.
+def typed_wire_fields(struct: Column) -> list[Column]:
+    """The nine typed wire columns of a parsed wire struct, named as in PARSED_COLUMNS.
 
     A field is null when missing, JSON null or of the wrong JSON type: ``e``
     and ``s`` must be strings; ``p`` and ``q`` strings or numbers (a number
     keeps its literal text); ``E``, ``t`` and ``T`` 64-bit integers; ``m`` and
     ``M`` booleans. Strings are kept exactly.
     """
-    struct = wire_struct(text)
     return [
         typer(struct[f"w{i}"]).alias(name)
         for i, (name, typer) in enumerate(zip(PARSED_COLUMNS, _TYPERS))
     ]
 
 
-def wire_keys_present(text: Column) -> Column:
-    """True when at least one of the nine wire keys is present in the object."""
-    struct = wire_struct(text)
+def wire_keys_present(struct: Column) -> Column:
+    """True when at least one of the nine wire keys is present in a parsed wire struct."""
     present = [struct[f"w{i}"].isNotNull() for i in range(len(PARSED_COLUMNS))]
     out = present[0]
     for p in present[1:]:

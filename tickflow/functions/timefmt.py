@@ -32,9 +32,13 @@ def epoch_seconds(ms: Column) -> Column:
     return F.when(ms.between(lo, hi), ((ms - ms % 1000) / 1000).cast("long"))
 
 
+def _utc_wall(ms: Column) -> Column:
+    return F.timestamp_add("SECOND", epoch_seconds(ms), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def wall_clock(ms: Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds as a zone-less wall-clock timestamp in zone ``tz``."""
-    utc_wall = F.timestamp_add("SECOND", epoch_seconds(ms), F.lit(_EPOCH).cast("timestamp_ntz"))
+    utc_wall = _utc_wall(ms)
     if tz == "UTC":
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
@@ -44,10 +48,13 @@ def render_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
     """Render epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in zone ``tz``.
 
     Milliseconds are cut toward zero to whole seconds. Null when ``ms`` is
-    null or the wall-clock time falls outside years 1 to 9999.
+    null or the instant falls outside years 1 to 9999, in UTC or in ``tz``.
     """
     wall = wall_clock(ms, tz)
-    return F.when(F.year(wall).between(1, 9999), wall.cast("string"))
+    ok = F.year(wall).between(1, 9999)
+    if tz != "UTC":
+        ok = ok & F.year(_utc_wall(ms)).between(1, 9999)
+    return F.when(ok, wall.cast("string"))
 
 
 def event_time(ms: Column) -> Column:

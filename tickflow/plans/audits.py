@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import is_finite, payload_text, trade_direction, trade_value, wire_keys_present
-from tickflow.plans.enrichment import enrich_trades, parse_trades
+from tickflow.functions import is_finite, trade_direction, trade_value
+from tickflow.plans.enrichment import enrich_parsed, parse_trades
 from tickflow.schema import ANOMALY_THRESHOLD
 
 KEY = ("symbol", "trade_timestamp")
@@ -129,13 +129,13 @@ def lateness_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(df: DataFrame, payload: str = "value") -> Column:
+def quarantine_reason(payload: str = "value") -> Column:
     """The first failing validation check of an enriched record, or null.
 
-    Needs the payload column and the enriched columns of the same record.
+    Needs the payload, the ``keys_present`` flag of the parse and the
+    enriched columns of the same record.
     """
-    text = payload_text(F.col(payload))
-    unparseable = F.col(payload).isNull() | ~wire_keys_present(text)
+    unparseable = F.col(payload).isNull() | ~F.col("keys_present")
     return (
         F.when(unparseable, F.lit("unparseable"))
         .when(F.col("symbol").isNull() | F.col("trade_timestamp").isNull(), F.lit("missing_trade_id"))
@@ -148,5 +148,7 @@ def quarantine_reason(df: DataFrame, payload: str = "value") -> Column:
 
 def validated(records: DataFrame, threshold: float = ANOMALY_THRESHOLD, tz: str = "UTC") -> DataFrame:
     """Enriched records with the raw payload and a ``reason`` column (null when valid)."""
-    enriched = enrich_trades(records, threshold=threshold, tz=tz, keep=["partition", "offset", "value"])
-    return enriched.withColumn("reason", quarantine_reason(enriched))
+    keep = ["partition", "offset", "value"]
+    parsed = parse_trades(records, keep=keep, keys_present=True)
+    enriched = enrich_parsed(parsed, threshold=threshold, tz=tz, keep=[*keep, "keys_present"])
+    return enriched.withColumn("reason", quarantine_reason()).drop("keys_present")

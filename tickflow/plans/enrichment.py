@@ -20,7 +20,9 @@ from tickflow.functions import (
     render_epoch_ms,
     trade_direction,
     trade_value,
-    wire_fields,
+    typed_wire_fields,
+    wire_keys_present,
+    wire_struct,
 )
 from tickflow.schema import ANOMALY_THRESHOLD, PARSED_COLUMNS, TRADE_COLUMNS
 
@@ -37,14 +39,20 @@ def decode(df: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> D
     return df.select(*keep, _text(df, payload).alias("value_text"))
 
 
-def parse_trades(df: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def parse_trades(
+    df: DataFrame, payload: str = "value", keep: Sequence[str] = (), keys_present: bool = False
+) -> DataFrame:
     """Parse each payload against the nine-field wire schema.
 
     ``payload`` may be binary (decoded as UTF-8, bad bytes becoming U+FFFD)
     or text. Columns in ``keep`` are carried through in front. Bad messages
-    give a row of nulls rather than being dropped.
+    give a row of nulls rather than being dropped. With ``keys_present`` a
+    ``keys_present`` column tells whether any wire key was present at all.
     """
-    return df.select(*keep, *wire_fields(_text(df, payload)))
+    staged = df.select(*keep, wire_struct(_text(df, payload)).alias("_wire"))
+    wire = F.col("_wire")
+    extra = [wire_keys_present(wire).alias("keys_present")] if keys_present else []
+    return staged.select(*keep, *typed_wire_fields(wire), *extra)
 
 
 def enrich_parsed(
