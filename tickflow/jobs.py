@@ -199,3 +199,191 @@ def index_enrichment_audit(spark: SparkSession, tables: str) -> DataFrame:
 def index_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     topic = parse_trades(topic_records(spark, tables))
     return audits.reconcile(topic, stored_trades(spark, tables))
+
+
+# --- streams, sinks and writes -------------------------------------------------------
+#
+# These jobs run their stream or write to completion under a new folder inside
+# the session's checkpoint folder, then return what the sink holds.
+
+BOUNDED = {"availableNow": True}
+
+
+def topic_stream(spark: SparkSession, tables: str, options: dict | None = None) -> DataFrame:
+    """The topic table of ``tables`` subscribed to as a stream of new files."""
+    opts = {"pathGlobFilter": "trade_topic.parquet", **(options or {})}
+    return topic_source.read_topic(spark, tables, options=opts)
+
+
+def _enrich_to_new_target(spark: SparkSession, tables: str, name: str, **params) -> DataFrame:
+    from tickflow.sources.storage import new_work_dir
+    from tickflow.streaming.pipeline import run_pipeline, run_to_end
+
+    work = new_work_dir(spark, name)
+    target = f"{work}/serving"
+    run_to_end(run_pipeline(topic_stream(spark, tables), target, f"{work}/checkpoint", trigger=BOUNDED, **params))
+    return read_trades(spark, target)
+
+
+def stream_enrich_to_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The main streaming job, run over the whole retained topic."""
+    return _enrich_to_new_target(spark, tables, "stream-enrich")
+
+
+def keyed_stream_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming enrichment that stores one row per trade key."""
+    return _enrich_to_new_target(spark, tables, "keyed-write", dedupe="key")
+
+
+def dedup_within_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming enrichment that drops copies arriving within a six-hour watermark."""
+    return _enrich_to_new_target(spark, tables, "watermark-dedup", dedupe="watermark", watermark_delay="6 hours")
+
+
+def reprocess_new_threshold(spark: SparkSession, tables: str, threshold: float = 100250.0) -> DataFrame:
+    """Reprocess the whole retained topic with another anomaly threshold into a new target."""
+    return _enrich_to_new_target(spark, tables, "reprocess", threshold=threshold)
+
+
+def topic_subscribe_earliest(spark: SparkSession, tables: str) -> DataFrame:
+    """Subscribe from the earliest offsets and deliver each record's text and append time."""
+    from pyspark.sql import functions as F
+
+    from tickflow.functions import payload_text
+    from tickflow.sources.storage import new_work_dir
+    from tickflow.streaming.pipeline import run_to_end
+
+    work = new_work_dir(spark, "subscribe")
+    delivered = topic_stream(spark, tables).select(
+        "partition", "offset", payload_text(F.col("value")).alias("value_text"), "timestamp"
+    )
+    query = (
+        delivered.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(**BOUNDED)
+        .start(f"{work}/delivered")
+    )
+    run_to_end(query)
+    return spark.read.schema(delivered.schema).parquet(f"{work}/delivered")
+
+
+def _live_root(spark: SparkSession, tables: str) -> str:
+    from tickflow.sources.storage import new_work_dir
+    from tickflow.streaming.live import maintain_panels
+    from tickflow.streaming.pipeline import run_to_end
+
+    work = new_work_dir(spark, "live")
+    root = f"{work}/panels"
+    run_to_end(maintain_panels(topic_stream(spark, tables), root, f"{work}/checkpoint", trigger=BOUNDED))
+    return root
+
+
+def live_panel_partials(spark: SparkSession, tables: str) -> DataFrame:
+    from tickflow.streaming import live
+
+    return live.partials_view(spark, _live_root(spark, tables))
+
+
+def live_sell_price_counts(spark: SparkSession, tables: str) -> DataFrame:
+    from tickflow.streaming import live
+
+    return live.sell_prices_view(spark, _live_root(spark, tables))
+
+
+def _live_panel(spark: SparkSession, tables: str, build) -> DataFrame:
+    from tickflow.streaming import live
+
+    root = _live_root(spark, tables)
+    return build(spark, root, live)
+
+
+def live_median_sell_price(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.median_from_price_counts(live.read_partials(s, r, "sell_prices"))
+    )
+
+
+def live_total_trade_value(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.total_from_partials(live.read_partials(s, r, "time_direction"))
+    )
+
+
+def live_value_share_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.share_from_partials(live.read_partials(s, r, "time_direction"))
+    )
+
+
+def live_top_seconds_by_quantity(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.quantity_from_partials(live.read_partials(s, r, "time_direction"))
+    )
+
+
+def live_busiest_seconds(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.busiest_from_partials(live.read_partials(s, r, "time_direction"))
+    )
+
+
+def live_avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark,
+        tables,
+        lambda s, r, live: dashboard.histogram_from_values(live.read_partials(s, r, "values"), weight="trade_count"),
+    )
+
+
+def live_activity_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    return _live_panel(
+        spark, tables, lambda s, r, live: dashboard.activity_from_partials(live.read_partials(s, r, "time_direction"))
+    )
+
+
+def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Enrich every record into an output table and put failing ones in a quarantine."""
+    from tickflow.sources.storage import new_work_dir
+    from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
+
+    work = new_work_dir(spark, "quarantine")
+    write_with_quarantine(audits.validated(topic_records(spark, tables)), f"{work}/enriched", f"{work}/quarantine")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")
+
+
+def feed_to_topic(spark: SparkSession, tables: str, topic: str = topic_source.DEFAULT_TOPIC) -> DataFrame:
+    """Publish every captured feed line as a keyless record to a Parquet topic log."""
+    from tickflow.schema import PUBLISH_SCHEMA
+    from tickflow.sources.storage import new_work_dir
+
+    log = f"{new_work_dir(spark, 'feed-publish')}/log"
+    lines = spark.read.parquet(table_path(tables, "feed_lines"))
+    topic_source.publish(topic_source.as_records(lines, topic), log)
+    return spark.read.schema(PUBLISH_SCHEMA).parquet(log)
+
+
+def feed_enrich_direct(spark: SparkSession, tables: str) -> DataFrame:
+    """Enrich captured feed lines straight into trade rows, bypassing the topic."""
+    lines = spark.read.parquet(table_path(tables, "feed_lines"))
+    return enrich_trades(lines, payload="value", keep=["capture_file", "line_no"])
+
+
+def serving_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite the serving table into a new target with fewer, larger files."""
+    from tickflow.sources.serving import compact
+    from tickflow.sources.storage import new_work_dir
+
+    target = f"{new_work_dir(spark, 'compaction')}/serving"
+    compact(spark, table_path(tables, "trade_index"), target)
+    return read_stored(spark, target)
+
+
+def index_upsert_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """The serving table after merging in topic trades whose key it does not hold.
+
+    Returned lazily as stored rows plus new rows; ``streaming.upsert.append_new_trades``
+    performs the same merge as an append into a target folder.
+    """
+    from tickflow.streaming.upsert import merged_view
+
+    return merged_view(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables)))

@@ -29,16 +29,17 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.fieldNames())
 
 
-def compact(df: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> None:
-    """Rewrite a table grown from many small writes into larger files.
+def compact(spark: SparkSession, source: str, target: str, file_bytes: int = 512 * 1024 * 1024) -> int:
+    """Rewrite a table grown from many small writes into fewer, larger files.
 
-    The rows are written unchanged to a new ``target``; the source is only
-    read. Spark sizes the output tasks (adaptive coalescing after a round-robin
-    shuffle), and ``maxRecordsPerFile`` bounds each file.
+    The rows are written unchanged to a new ``target`` (which must not exist);
+    the source is only read. The file count is the source size divided by
+    ``file_bytes``, and a round-robin shuffle makes the files even. Returns
+    the number of files asked for.
     """
-    (
-        df.repartition()
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .parquet(target)
-    )
+    from tickflow.sources.storage import total_bytes
+
+    files = max(1, -(-total_bytes(spark, source) // file_bytes))
+    df = read_stored(spark, source)
+    df.repartition(files).write.mode("errorifexists").parquet(target)
+    return files
