@@ -244,8 +244,25 @@ def _tagged(df: DataFrame, panel: str, measure: str) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def panels_from_parts(partials: DataFrame, price_counts: DataFrame, values: DataFrame, weight: str | None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the checkpoint folder and read it back.
+
+    Panels prune different columns from the shared partials, which would stop
+    Spark from reusing one computation; a reliable checkpoint computes them
+    once from a single scan and cuts the lineage. Without a checkpoint folder
+    the partials stay lazy.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
+def panels_from_parts(
+    partials: DataFrame, price_counts: DataFrame, values: DataFrame, weight: str | None, share_partials: bool = True
+) -> DataFrame:
     """All seven panels, tagged with their name, as one long result."""
+    if share_partials:
+        partials = materialize(partials)
     parts = [
         _tagged(median_from_price_counts(price_counts), "median_sell_price", "median_price"),
         _tagged(total_from_partials(partials), "total_trade_value", "total_value"),

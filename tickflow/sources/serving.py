@@ -34,12 +34,13 @@ def compact(spark: SparkSession, source: str, target: str, file_bytes: int = 512
 
     The rows are written unchanged to a new ``target`` (which must not exist);
     the source is only read. The file count is the source size divided by
-    ``file_bytes``, and a round-robin shuffle makes the files even. Returns
-    the number of files asked for.
+    ``file_bytes``; ``coalesce`` merges neighbouring scan partitions into that
+    many tasks without a shuffle, so each task reads about ``file_bytes`` of
+    small files and writes one file. Returns the number of files asked for.
     """
     from tickflow.sources.storage import total_bytes
 
     files = max(1, -(-total_bytes(spark, source) // file_bytes))
     df = read_stored(spark, source)
-    df.repartition(files).write.mode("errorifexists").parquet(target)
+    df.coalesce(files).write.mode("errorifexists").parquet(target)
     return files

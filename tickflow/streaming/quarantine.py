@@ -33,15 +33,25 @@ def quarantine_part(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def write_with_quarantine(checked: DataFrame, enriched_target: str, quarantine_target: str) -> None:
+def write_with_quarantine(
+    checked: DataFrame, enriched_target: str, quarantine_target: str, cache: bool = False
+) -> None:
     """Write all validated records to ``enriched_target`` and failing ones to
-    ``quarantine_target``, computing the validation once."""
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    ``quarantine_target``.
+
+    With ``cache`` (for bounded inputs such as one micro-batch) the validation
+    runs once and is kept for both writes. Without it, each write recomputes
+    it from the source, which costs a second parse but never caches a whole
+    table.
+    """
+    if cache:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enriched_part(checked).write.mode("append").partitionBy("trade_date").parquet(enriched_target)
         quarantine_part(checked).write.mode("append").parquet(quarantine_target)
     finally:
-        checked.unpersist()
+        if cache:
+            checked.unpersist()
 
 
 def start_quarantine_streams(
