@@ -46,7 +46,7 @@ def wire(value):
 
     def text_or_number(k):
         v = obj.get(k)
-        return str(v) if isinstance(v, str) else None
+        return str(v) if isinstance(v, str) else None  # _Num is a str holding the literal
 
     def long(k):
         v = obj.get(k)
@@ -158,6 +158,8 @@ CASES = [
     _msg(e=5),
     _msg(s=True),
     _msg(p={"a": 1}),
+    b'{"p":1e5,"q":1.50,"s":"X"}',
+    b'{"p":-2.5E-3 ,"q":7}',
     _msg(q=[1]),
     _msg(x=1, note="rétro"),
     b"not json",
@@ -220,3 +222,12 @@ def test_render_zone(spark):
 
 def test_folder_fixture_exists(tables_dir):
     assert os.path.isdir(tables_dir)
+
+
+def test_parse_rule_cases_keep_literal_text(spark):
+    from tickflow.plans.enrichment import parse_trades
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(CASES)], "id int, value binary")
+    got = parse_trades(df, keep=["id"]).collect()
+    expected = [(i, *wire(c)) for i, c in enumerate(CASES)]
+    assert_same_rows(got, expected, "parse cases")

@@ -25,6 +25,7 @@ _POSITIONAL = T.StructType(
     [T.StructField(f"w{i}", T.VariantType()) for i in range(len(PARSED_COLUMNS))]
 )
 
+_WIRE_KEYS = ("e", "E", "s", "t", "p", "q", "T", "m", "M")
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -54,10 +55,18 @@ def _as_string(v: Column) -> Column:
     return F.when(_json_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def _as_text_or_number(v: Column) -> Column:
+def _number_literal(text: Column, key: str) -> Column:
+    """The literal characters of a JSON number under ``key`` in the raw text."""
+    found = F.regexp_extract(text, rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(found != "", found)
+
+
+def _as_text_or_number(v: Column, literal: Column | None = None) -> Column:
     ty = _json_type(v)
-    ok = (ty == "STRING") | ty.isin(*_NUMBER_TYPES) | ty.startswith("DECIMAL")
-    return F.when(ok, F.variant_get(v, "$", "string"))
+    number = ty.isin(*_NUMBER_TYPES) | ty.startswith("DECIMAL")
+    rendered = F.variant_get(v, "$", "string")
+    as_number = rendered if literal is None else F.coalesce(literal, rendered)
+    return F.when(ty == "STRING", rendered).when(number, as_number)
 
 
 def _as_long(v: Column) -> Column:
@@ -96,18 +105,25 @@ def wire_struct(text: Column) -> Column:
     return F.when(is_one_object(text), parsed)
 
 
-def typed_wire_fields(struct: Column) -> list[Column]:
+def typed_wire_fields(struct: Column, text: Column | None = None) -> list[Column]:
     """The nine typed wire columns of a parsed wire struct, named as in PARSED_COLUMNS.
 
     A field is null when missing, JSON null or of the wrong JSON type: ``e``
     and ``s`` must be strings; ``p`` and ``q`` strings or numbers (a number
     keeps its literal text); ``E``, ``t`` and ``T`` 64-bit integers; ``m`` and
-    ``M`` booleans. Strings are kept exactly.
+    ``M`` booleans. Strings are kept exactly. With the raw ``text``, a JSON
+    number keeps its literal characters (``1e5``, ``1.50``); the variant alone
+    renders it in canonical form. The raw text is only searched on rows where
+    the field is a number.
     """
-    return [
-        typer(struct[f"w{i}"]).alias(name)
-        for i, (name, typer) in enumerate(zip(PARSED_COLUMNS, _TYPERS))
-    ]
+    out = []
+    for i, (name, typer) in enumerate(zip(PARSED_COLUMNS, _TYPERS)):
+        field = struct[f"w{i}"]
+        if typer is _as_text_or_number and text is not None:
+            out.append(typer(field, _number_literal(text, _WIRE_KEYS[i])).alias(name))
+        else:
+            out.append(typer(field).alias(name))
+    return out
 
 
 def wire_keys_present(struct: Column) -> Column:

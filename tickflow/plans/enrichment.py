@@ -49,10 +49,11 @@ def parse_trades(
     give a row of nulls rather than being dropped. With ``keys_present`` a
     ``keys_present`` column tells whether any wire key was present at all.
     """
-    staged = df.select(*keep, wire_struct(_text(df, payload)).alias("_wire"))
+    text = df.select(*keep, _text(df, payload).alias("_text"))
+    staged = text.select(*keep, "_text", wire_struct(F.col("_text")).alias("_wire"))
     wire = F.col("_wire")
     extra = [wire_keys_present(wire).alias("keys_present")] if keys_present else []
-    return staged.select(*keep, *typed_wire_fields(wire), *extra)
+    return staged.select(*keep, *typed_wire_fields(wire, F.col("_text")), *extra)
 
 
 def enrich_parsed(
