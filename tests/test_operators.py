@@ -146,10 +146,13 @@ def test_nice_width_matches_brute_force(spark):
     cases += [(rng.uniform(-1e6, 1e6), 0.0, rng.choice([5, 10, 100])) for _ in range(40)]
     cases = [(min(a, b), max(a, b), n) for a, b, n in cases]
     cases += [(0.0, 10.0 ** rng.randint(-8, 12) * rng.random(), 100) for _ in range(40)]
-    df = spark.createDataFrame(cases, "lo double, hi double, n int")
-    for lo, hi, n in cases:
-        got = df.where((F.col("lo") == lo) & (F.col("hi") == hi)).select(nice_width(F.col("lo"), F.col("hi"), n)).first()[0]
-        assert got == brute_width(lo, hi, n), (lo, hi, n)
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, lo double, hi double, n int")
+    by_bars = {}
+    for n in sorted({c[2] for c in cases}):
+        rows = df.where(F.col("n") == n).select("i", nice_width(F.col("lo"), F.col("hi"), n).alias("w")).collect()
+        by_bars.update({r.i: r.w for r in rows})
+    for i, (lo, hi, n) in enumerate(cases):
+        assert by_bars[i] == brute_width(lo, hi, n), (lo, hi, n)
 
 
 def test_range_buckets_overlap_and_empty(spark):

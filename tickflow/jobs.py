@@ -387,3 +387,13 @@ def index_upsert_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     from tickflow.streaming.upsert import merged_view
 
     return merged_view(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables)))
+
+
+def symbol_spelling_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Instruments stored under several symbol spellings (case, spaces)."""
+    return explore.symbol_spelling_audit(serving_trades(spark, tables))
+
+
+def vwap_by_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume-weighted average price per symbol over the serving table."""
+    return explore.vwap_by_symbol(serving_trades(spark, tables))

@@ -33,20 +33,26 @@ def _zero(c: str) -> Column:
 # Partials
 
 
-def time_direction_partials(trades: DataFrame) -> DataFrame:
-    """Counts and exact sums per (trade_time, trade_direction).
+def partials(trades: DataFrame, keys: tuple[str, ...] = ("trade_time", "trade_direction")) -> DataFrame:
+    """Counts and exact sums per key (by default per trade_time and trade_direction).
 
-    A null ``trade_time`` is a key of its own. Sums skip null, NaN and
-    infinite values and are exact decimals, so partials from different
-    batches merge by plain addition.
+    A null key is a key of its own. Sums skip null, NaN and infinite values
+    and are exact decimals, so partials from different batches, or at a finer
+    key, merge by plain addition. Panels take partials at any key that holds
+    the columns they group by; Spark drops the sums a panel does not use.
     """
-    return trades.groupBy("trade_time", "trade_direction").agg(
+    return trades.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum(exact_part(F.col("quantity"))).alias("quantity_sum"),
         F.sum(exact_part(F.col("trade_value"))).alias("value_sum"),
     )
 
 
+def time_direction_partials(trades: DataFrame) -> DataFrame:
+    """The shared partials of the snapshot and live panels: per second and direction."""
+    return partials(trades, ("trade_time", "trade_direction"))
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Add up partials that share a (trade_time, trade_direction) key."""
     return partials.groupBy("trade_time", "trade_direction").agg(*[F.sum(p).alias(p) for p in PARTIAL_PARTS])
@@ -180,17 +186,17 @@ def total_trade_value(trades: DataFrame, where: Column | None = None) -> DataFra
 
 def value_share_by_direction(trades: DataFrame, where: Column | None = None, n: int = 5) -> DataFrame:
     """Value per direction, top ``n`` plus Other, with each bucket's share."""
-    return share_from_partials(time_direction_partials(apply_where(trades, where)), n)
+    return share_from_partials(partials(apply_where(trades, where), ("trade_direction",)), n)
 
 
 def top_seconds_by_quantity(trades: DataFrame, where: Column | None = None, n: int = 5) -> DataFrame:
     """The ``n`` seconds with the most traded quantity plus Other (null times left out)."""
-    return quantity_from_partials(time_direction_partials(apply_where(trades, where)), n)
+    return quantity_from_partials(partials(apply_where(trades, where), ("trade_time",)), n)
 
 
 def busiest_seconds(trades: DataFrame, where: Column | None = None, n: int = 3) -> DataFrame:
     """The ``n`` seconds with the most trades plus Other (null times left out)."""
-    return busiest_from_partials(time_direction_partials(apply_where(trades, where)), n)
+    return busiest_from_partials(partials(apply_where(trades, where), ("trade_time",)), n)
 
 
 def avg_value_histogram(

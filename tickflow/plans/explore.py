@@ -218,3 +218,53 @@ def trade_count_by_date(trades: DataFrame) -> DataFrame:
         )
         .select("trade_date", "trade_count", as_double(F.col("_sum")).alias("total_value"), "anomaly_count")
     )
+
+
+def symbol_spelling_audit(trades: DataFrame) -> DataFrame:
+    """Symbols stored under more than one spelling of the same instrument.
+
+    Spellings are grouped by ``upper(trim(symbol))`` (trim removes spaces).
+    One row per spelling of each such instrument: its row count and its
+    share of the instrument's rows. Both sides are aggregated per symbol
+    before they are joined, so only one row per distinct spelling moves.
+    """
+    per_spelling = (
+        trades.where(F.col("symbol").isNotNull())
+        .groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("trade_count"))
+        .withColumn("canonical", F.upper(F.trim(F.col("symbol"))))
+    )
+    per_canonical = (
+        per_spelling.groupBy("canonical")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("trade_count").alias("_total"))
+        .where(F.col("spellings") > 1)
+    )
+    return per_spelling.join(per_canonical, "canonical").select(
+        "canonical",
+        F.col("symbol").alias("spelling"),
+        "trade_count",
+        ratio(F.col("trade_count"), F.col("_total")).alias("share"),
+    )
+
+
+def vwap_by_symbol(trades: DataFrame) -> DataFrame:
+    """Volume-weighted average price per symbol (null symbols as one row).
+
+    Over rows whose price and quantity are both finite: total quantity, total
+    value (price x quantity) and vwap = total value / total quantity, from
+    exact decimal sums; null when the total quantity is 0.
+    """
+    p, q = F.col("price"), F.col("quantity")
+    ok = is_finite(p) & is_finite(q)
+    rows = trades.where(ok).select("symbol", exact_part(q).alias("_q"), exact_part(p * q).alias("_v"))
+    return (
+        rows.groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("trade_count"), F.sum("_q").alias("_q"), F.sum("_v").alias("_v"))
+        .select(
+            "symbol",
+            "trade_count",
+            as_double(F.col("_q")).alias("total_quantity"),
+            as_double(F.col("_v")).alias("total_value"),
+            ratio(F.col("_v"), F.col("_q")).alias("vwap"),
+        )
+    )
