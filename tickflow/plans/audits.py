@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import is_finite, trade_direction, trade_value
-from tickflow.plans.enrichment import enrich_parsed, parse_trades
+from tickflow.plans.enrichment import enrich_parsed, fence, parse_trades
 from tickflow.schema import ANOMALY_THRESHOLD
 
 KEY = ("symbol", "trade_timestamp")
@@ -151,4 +151,4 @@ def validated(records: DataFrame, threshold: float = ANOMALY_THRESHOLD, tz: str
     keep = ["partition", "offset", "value"]
     parsed = parse_trades(records, keep=keep, keys_present=True)
     enriched = enrich_parsed(parsed, threshold=threshold, tz=tz, keep=[*keep, "keys_present"])
-    return enriched.withColumn("reason", quarantine_reason()).drop("keys_present")
+    return fence(enriched.withColumn("reason", quarantine_reason()).drop("keys_present"))

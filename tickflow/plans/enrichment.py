@@ -50,12 +50,29 @@ def parse_trades(
     ``keys_present`` column tells whether any wire key was present at all.
     """
     text = df.select(*keep, _text(df, payload).alias("_text"))
-    staged = text.select(*keep, "_text", wire_struct(F.col("_text")).alias("_wire"))
+    # The struct comes out of a one-element generator: filters on parsed fields
+    # cannot be pushed below a generator, so they never copy the JSON parse into
+    # the filter; filters on the input columns still reach the scan.
+    staged = text.select(*keep, "_text", F.explode(F.array(wire_struct(F.col("_text")))).alias("_wire"))
     wire = F.col("_wire")
     extra = [wire_keys_present(wire).alias("keys_present")] if keys_present else []
     return staged.select(*keep, *typed_wire_fields(wire, F.col("_text")), *extra)
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-element generator.
+
+    Catalyst pushes a filter on derived columns below the projections that
+    derive them, and then evaluates those expressions once in the filter and
+    again in the projection. A filter above this fence is evaluated on the
+    computed columns instead. Use it only where such a filter follows: the
+    fence also stops column pruning below it.
+    """
+    cols = df.columns
+    packed = df.select(F.explode(F.array(F.struct(*[F.col(c) for c in cols]))).alias("_row"))
+    return packed.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
 def enrich_parsed(
     parsed: DataFrame,
     threshold: float | Column = ANOMALY_THRESHOLD,
