@@ -165,3 +165,37 @@ def test_range_buckets_overlap_and_empty(spark):
         (5000.0, 6000.0, 0, None),
     ]
     assert_same_rows(got, expected, "ranges")
+
+
+def test_top_terms_and_metrics(spark):
+    from tickflow.operators.metrics import average, count_rows, median, total
+    from tickflow.operators.topn import top_terms
+
+    rows = [("a", 1.0), ("a", 3.0), ("b", 10.0), (None, 5.0), ("c", float("nan")), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = top_terms(df, "k", 1, metric="sum", field="v").collect()
+    assert_same_rows(got, [("b", False, 10.0), ("Other", True, 6.0)], "sum")
+    got = top_terms(df, "k", 2, metric="count", missing=True, other=False).collect()
+    assert_same_rows(got, [("a", False, 2.0), ("c", False, 2.0)], "count")
+    got = top_terms(df, "k", 1, metric="avg", field="v").collect()
+    assert_same_rows(got, [("b", False, 10.0), ("Other", True, 2.0)], "avg")
+    one = df.agg(count_rows(), total("v"), average("v")).collect()[0]
+    assert tuple(one) == (6, 21.0, 21.0 / 5)
+    assert median(df, "v").collect()[0][0] == 3.0
+    assert median(df, "v", exact=False).collect()[0][0] in (2.0, 3.0, 5.0)
+
+
+def test_histogram_wrapper(spark):
+    from tickflow.operators.buckets import histogram
+
+    df = spark.createDataFrame([(v,) for v in (0.5, 1.5, 1.7, 9.0, float("inf"))], "v double")
+    assert_same_rows(
+        histogram(df, "v", width=1.0).collect(),
+        [(0.0, 1, 0.5), (1.0, 2, 1.6), (9.0, 1, 9.0)],
+        "fixed",
+    )
+    assert_same_rows(
+        histogram(df, "v", max_bars=2).collect(),
+        [(0.0, 3, (0.5 + 1.5 + 1.7) / 3), (5.0, 1, 9.0)],
+        "auto",
+    )

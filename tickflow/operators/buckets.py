@@ -105,3 +105,25 @@ def range_buckets(
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def histogram(
+    df: DataFrame,
+    value: str,
+    width: float | None = None,
+    max_bars: int = 100,
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Equal-width histogram of the finite values of ``value``.
+
+    With no ``width`` the automatic nice width is used. One row per group and
+    non-empty bucket: ``bucket_start``, ``trade_count`` and ``avg_value``.
+    """
+    w = auto_width(df, value, max_bars) if width is None else F.lit(float(width))
+    parts = histogram_parts(df, value, w, group)
+    return parts.select(
+        *group,
+        bucket_start(F.col("_bucket"), w).alias("bucket_start"),
+        "trade_count",
+        F.try_divide(F.col("_sum").cast("double"), F.col("trade_count").cast("double")).alias("avg_value"),
+    )

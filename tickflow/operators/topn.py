@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions import exact_part
+
 OTHER = "Other"
 
 Metric = Callable[[], Column]
@@ -165,3 +167,51 @@ def with_share(df: DataFrame, value: str, share: str = "share") -> DataFrame:
     """
     total = F.sum(F.col(value)).over(Window.partitionBy())
     return df.withColumn(share, F.try_divide(F.col(value).cast("double"), total.cast("double")))
+
+
+def top_terms(
+    df: DataFrame,
+    key: str,
+    n: int,
+    metric: str = "count",
+    field: str | None = None,
+    other: bool = True,
+    missing: bool = False,
+) -> DataFrame:
+    """Terms buckets of ``key``: the ``n`` best by ``metric`` with an Other bucket.
+
+    ``metric`` is ``count``, ``sum`` or ``avg`` (of the finite values of
+    ``field``). Rows with a null key are left out unless ``missing``, in which
+    case null is a key like any other. Without ``other`` only the top rows are
+    returned. Output: ``key``, ``is_other`` and ``value``.
+    """
+    rows = df if missing else df.where(F.col(key).isNotNull())
+    part = exact_part(F.col(field)) if field else None
+    agg = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.sum(part) if part is not None else F.lit(None)).alias("_s"),
+        (F.count(part) if part is not None else F.lit(0)).alias("_c"),
+    )
+    value = {
+        "count": lambda: F.col("_n"),
+        "sum": lambda: F.coalesce(F.col("_s"), F.lit(0)),
+        "avg": lambda: F.try_divide(F.col("_s").cast("double"), F.col("_c").cast("double")),
+    }[metric]
+    out = top_with_other(agg, key, ["_n", "_s", "_c"], value, n)
+    if not other:
+        out = out.where(~F.col("is_other"))
+    return out.select(key, "is_other", value().cast("double").alias("value"))
+
+
+def breakdown(
+    agg: DataFrame,
+    outer: str,
+    inner: str,
+    parts: Sequence[str],
+    metric: Metric,
+    outer_n: int,
+    inner_n: int | None = 3,
+) -> DataFrame:
+    """Two-level buckets (see ``nested_top``): outer top N plus Other, each
+    split by ``inner`` into its top ``inner_n`` plus Other."""
+    return nested_top(agg, outer, inner, parts, metric, outer_n, inner_n)

@@ -117,8 +117,25 @@ def run_pipeline(
     if checkpoint_is_new(spark, checkpoint) and has_rows(spark, target, TRADE_SCHEMA):
         raise TargetNotEmpty(f"new checkpoint {checkpoint} but target {target} already holds rows")
     out = enrich_stream(source, threshold=threshold, tz=tz, dedupe=dedupe, watermark_delay=watermark_delay)
+    return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name)
+
+
+def write_trades(
+    trades: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Append a stream of serving rows (with ``trade_date``) to the table at ``target``.
+
+    The file sink creates the target on the first batch and records each
+    committed batch in its log, so a re-run batch is never visible twice.
+    """
+    if "trade_date" not in trades.columns:
+        trades = with_trade_date(trades)
     writer = (
-        out.writeStream.format("parquet")
+        trades.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .partitionBy("trade_date")
