@@ -130,12 +130,26 @@ def test_live_panels_equal_batch_panels(spark, small_tables, scratch):
     assert_same_rows(live.latest_snapshot(spark, root).collect(), dashboard.dashboard_snapshot(trades).collect(), "snap")
 
 
+def test_live_panels_with_compaction(spark, small_tables, scratch):
+    log, root, cp = f"{scratch}/log", f"{scratch}/panels", f"{scratch}/cp"
+    for lo, hi in SLICES:
+        stage(spark, small_tables, log, lo, hi)
+    run_to_end(live.maintain_panels(log_stream(spark, log), root, cp, trigger=BOUNDED, snapshot=False, compact_every=2))
+    assert live.latest_compaction(spark, root, "time_direction")[0] == 1
+    trades = enrich_trades(jobs.topic_records(spark, small_tables))
+    assert_same_rows(live.panels(spark, root).collect(), dashboard.dashboard_snapshot(trades).collect(), "compacted")
+    live.compact_partials(spark, root, 2)
+    assert live.latest_compaction(spark, root, "values")[0] == 2
+    assert_same_rows(live.panels(spark, root).collect(), dashboard.dashboard_snapshot(trades).collect(), "all compacted")
+
+
 def test_live_partials_ignore_a_rewritten_batch(spark, small_tables, scratch):
     log, root, cp = f"{scratch}/log", f"{scratch}/panels", f"{scratch}/cp"
     stage(spark, small_tables, log, 0, 11)
     run_to_end(live.maintain_panels(log_stream(spark, log), root, cp, trigger=BOUNDED, snapshot=False))
     batch = spark.read.parquet(f"{root}/time_direction")
-    batch.write.mode("append").parquet(f"{root}/time_direction")  # the same batch written twice
+    # the same batch written twice
+    batch.write.mode("append").partitionBy("batch_id").parquet(f"{root}/time_direction")
     trades = enrich_trades(jobs.topic_records(spark, small_tables))
     expected = dashboard.total_trade_value(trades).collect()
     got = dashboard.total_from_partials(live.read_partials(spark, root, "time_direction")).collect()

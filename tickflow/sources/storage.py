@@ -42,6 +42,12 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the sub-folders of ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [str(st.getPath()) for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength())

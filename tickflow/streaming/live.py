@@ -12,13 +12,17 @@ each micro-batch writes small mergeable partials, tagged with its batch id:
 
 Readers merge partials by key. A batch re-run after a failure writes the same
 rows for the same batch id again, so readers first keep one row per
-(batch id, key): nothing is counted twice and nothing is deleted. After each
-batch the seven panels are recomputed from the merged partials and appended
-as that batch's snapshot, so the latest snapshot is always current.
+(batch id, key): nothing is counted twice and nothing is deleted. Partials are
+partitioned by batch id, and every few batches they are compacted into a new
+folder; readers take the latest compaction plus the batches after it, so a
+read costs the number of keys, not of batches. After each batch the seven
+panels are recomputed from the merged partials and appended as that batch's
+snapshot, so the latest snapshot is always current.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -31,6 +35,7 @@ from tickflow.functions import SUM_DECIMAL, as_double, is_finite
 from tickflow.plans import dashboard
 from tickflow.plans.enrichment import enrich_trades
 from tickflow.schema import ANOMALY_THRESHOLD
+from tickflow.sources.storage import list_dirs, path_exists
 
 _DEC = T.DecimalType(38, 10)
 
@@ -80,14 +85,82 @@ def batch_partials(trades: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Merged partials of one kind: one row per key, summed over all batches."""
+def _part_columns(name: str) -> tuple[list[str], list[str]]:
     schema = PARTIAL_SCHEMAS[name]
     keys = list(PARTIAL_KEYS[name])
     parts = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    raw = spark.read.schema(schema).parquet(f"{root}/{name}")
+    return keys, parts
+
+
+def _compacted_schema(name: str) -> T.StructType:
+    return T.StructType([f for f in PARTIAL_SCHEMAS[name].fields if f.name != "batch_id"])
+
+
+def latest_compaction(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
+    """The newest complete compaction of one partial kind: (last batch id, path)."""
+    folder = f"{root}/compacted/{name}"
+    if not path_exists(spark, folder):
+        return None
+    done = []
+    for entry in list_dirs(spark, folder):
+        label = entry.rsplit("/", 1)[-1]
+        if label.startswith("upto=") and path_exists(spark, f"{entry}/_SUCCESS"):
+            done.append((int(label[len("upto=") :].split("-", 1)[0]), entry))
+    return max(done) if done else None
+
+
+def _batch_partials(
+    spark: SparkSession, root: str, name: str, after: int | None, upto: int | None = None
+) -> DataFrame:
+    """Per-batch partials with ``after < batch_id <= upto``, one row per (batch id, key).
+
+    The folder is partitioned by batch id, so these bounds prune older batches
+    at listing time. A batch written twice holds identical rows, so keeping
+    one row per (batch id, key) removes the copy.
+    """
+    keys, parts = _part_columns(name)
+    path = f"{root}/{name}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _compacted_schema(name))
+    raw = spark.read.schema(PARTIAL_SCHEMAS[name]).parquet(path)
+    if after is not None:
+        raw = raw.where(F.col("batch_id") > after)
+    if upto is not None:
+        raw = raw.where(F.col("batch_id") <= upto)
     once = raw.groupBy("batch_id", *keys).agg(*[F.first(p).alias(p) for p in parts])
-    return once.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in parts])
+    return once.select(*keys, *parts)
+
+
+def _merged(spark: SparkSession, root: str, name: str, upto: int | None = None) -> DataFrame:
+    keys, parts = _part_columns(name)
+    latest = latest_compaction(spark, root, name)
+    rows = _batch_partials(spark, root, name, latest[0] if latest else None, upto)
+    if latest:
+        rows = rows.unionByName(spark.read.schema(_compacted_schema(name)).parquet(latest[1]))
+    return rows.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in parts])
+
+
+def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Merged partials of one kind: one row per key, summed over all batches.
+
+    Reads the latest compaction plus only the batches written after it.
+    """
+    return _merged(spark, root, name)
+
+
+def compact_partials(spark: SparkSession, root: str, upto: int) -> None:
+    """Merge every partial of batches up to ``upto`` into a new compacted table.
+
+    Each compaction goes to its own new folder and is complete once Spark has
+    written its ``_SUCCESS`` marker; nothing is overwritten or removed, so a
+    reader always sees either the previous or the new compaction.
+    """
+    for name in PARTIAL_SCHEMAS:
+        latest = latest_compaction(spark, root, name)
+        if latest and latest[0] >= upto:
+            continue
+        merged = _merged(spark, root, name, upto)
+        merged.write.mode("errorifexists").parquet(f"{root}/compacted/{name}/upto={upto}-{uuid.uuid4().hex}")
 
 
 def panels(spark: SparkSession, root: str) -> DataFrame:
@@ -114,16 +187,25 @@ def write_batch(
     threshold: float | Column = ANOMALY_THRESHOLD,
     tz: str = "UTC",
     snapshot: bool = True,
+    compact_every: int = 50,
 ) -> None:
-    """foreachBatch body: enrich one batch of topic records and append its partials."""
+    """foreachBatch body: enrich one batch of topic records and append its partials.
+
+    Every ``compact_every`` batches the partials so far are compacted, so
+    reads stay proportional to the number of keys, not of batches.
+    """
+    spark = batch.sparkSession
     trades = enrich_trades(batch, threshold=threshold, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in batch_partials(trades).items():
-            df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/{name}")
+            df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(f"{root}/{name}")
     finally:
         trades.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_partials(spark, root, batch_id)
     if snapshot:
-        spark = batch.sparkSession
         panels(spark, root).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
             "batch_id"
         ).parquet(f"{root}/snapshots")
@@ -137,6 +219,7 @@ def maintain_panels(
     tz: str = "UTC",
     trigger: Mapping[str, object] | None = None,
     snapshot: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream that keeps partials (and panel snapshots) under ``root``.
 
@@ -144,7 +227,9 @@ def maintain_panels(
     """
     writer = (
         source.writeStream.foreachBatch(
-            lambda df, batch_id: write_batch(df, batch_id, root, threshold=threshold, tz=tz, snapshot=snapshot)
+            lambda df, batch_id: write_batch(
+                df, batch_id, root, threshold=threshold, tz=tz, snapshot=snapshot, compact_every=compact_every
+            )
         )
         .option("checkpointLocation", checkpoint)
     )
@@ -174,6 +259,8 @@ def sell_prices_view(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "SUM_DECIMAL",
     "batch_partials",
+    "compact_partials",
+    "latest_compaction",
     "latest_snapshot",
     "maintain_panels",
     "panels",
