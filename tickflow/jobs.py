@@ -23,10 +23,12 @@ DEFAULT_REPLAY_START = "2025-06-06T12:00:00Z"
 
 
 def table_path(tables: str, name: str) -> str:
+    """Path of table ``name`` inside the tables folder."""
     return os.path.join(tables, f"{name}.parquet")
 
 
 def topic_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic table as a bounded scan of message-log records."""
     return topic_source.scan_topic(spark, table_path(tables, "trade_topic"))
 
 
@@ -44,27 +46,33 @@ def serving_trades(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_replay_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Every retained topic record as UTF-8 text keyed by partition and offset (bad bytes become U+FFFD)."""
     return topic_source.replay_text(topic_records(spark, tables))
 
 
 def topic_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition: record count, offset range and append-time range, to pick replay starts."""
     return topic_source.offset_ranges(topic_records(spark, tables))
 
 
 def parse_trade_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each topic payload parsed against the nine-field wire schema; bad messages give rows of nulls."""
     return parse_trades(topic_records(spark, tables), keep=["partition", "offset"])
 
 
 def enrich_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """Every topic record as one typed trade row with direction, value and anomaly flag."""
     return enrich_trades(topic_records(spark, tables), keep=["partition", "offset"])
 
 
 def replay_since_timestamp(spark: SparkSession, tables: str, start: str = DEFAULT_REPLAY_START) -> DataFrame:
+    """Topic records appended at or after ``start``, enriched; for resuming without a checkpoint."""
     records = topic_source.since(topic_records(spark, tables), start)
     return enrich_trades(records, keep=["partition", "offset"])
 
 
 def trade_time_render_zone(spark: SparkSession, tables: str, tz: str = "America/New_York") -> DataFrame:
+    """Each record's trade time rendered as a wall-clock string in zone ``tz``."""
     from pyspark.sql import functions as F
 
     from tickflow.functions import render_epoch_ms
@@ -74,10 +82,12 @@ def trade_time_render_zone(spark: SparkSession, tables: str, tz: str = "America/
 
 
 def late_record_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Records per lateness band (append time minus trade time), to choose watermarks."""
     return audits.lateness_profile(topic_records(spark, tables))
 
 
 def duplicate_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades the topic delivered more than once, with payload variants and first/last arrival."""
     return audits.duplicate_deliveries(topic_records(spark, tables))
 
 
@@ -85,118 +95,147 @@ def duplicate_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def serving_table_read(spark: SparkSession, tables: str) -> DataFrame:
+    """The serving table's twelve columns read with their fixed schema."""
     return serving_trades(spark, tables)
 
 
 def median_sell_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard number: exact median price of stored sell trades."""
     return dashboard.median_sell_price(serving_trades(spark, tables))
 
 
 def total_trade_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard number: exact total of the finite trade values."""
     return dashboard.total_trade_value(serving_trades(spark, tables))
 
 
 def value_share_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard donut: value per direction, top five plus Other, with shares."""
     return dashboard.value_share_by_direction(serving_trades(spark, tables))
 
 
 def top_seconds_by_quantity(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard bars: the five seconds with the most traded quantity plus Other."""
     return dashboard.top_seconds_by_quantity(serving_trades(spark, tables))
 
 
 def busiest_seconds(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard line: the three seconds with the most trades plus Other."""
     return dashboard.busiest_seconds(serving_trades(spark, tables))
 
 
 def avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard bars: average value per automatic bucket for the top three directions plus Other."""
     return dashboard.avg_value_histogram(serving_trades(spark, tables))
 
 
 def activity_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard area chart: top hundred seconds plus Other, split into top directions plus Other."""
     return dashboard.activity_by_direction(serving_trades(spark, tables))
 
 
 def dashboard_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """All seven dashboard panels over one snapshot of the serving table, in one long result."""
     return dashboard.dashboard_snapshot(serving_trades(spark, tables))
 
 
 def sell_trades_match(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows whose side flag is exactly true (sell trades)."""
     return explore.sell_trades(stored_trades(spark, tables))
 
 
 def sell_trades_negated(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows whose side flag is not exactly true, nulls included."""
     return explore.sell_trades(stored_trades(spark, tables), negate=True)
 
 
 def symbol_median_sell_price(spark: SparkSession, tables: str, symbol: str = "ZORUSDQ") -> DataFrame:
+    """The median sell price panel restricted to one symbol, matched exactly."""
     return explore.symbol_median_sell_price(serving_trades(spark, tables), symbol)
 
 
 def median_sell_price_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median sell price from a mergeable sketch (rank error under 1/10000)."""
     return explore.median_sell_price_approx(serving_trades(spark, tables))
 
 
 def top_symbols_with_missing(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five symbols by count plus Other, with null symbols as a bucket of their own."""
     return explore.top_symbols_with_missing(serving_trades(spark, tables))
 
 
 def value_histogram_fixed_width(spark: SparkSession, tables: str, width: float = 100.0) -> DataFrame:
+    """Trade-value histogram of a given width per direction: count and mean per bucket."""
     return explore.value_histogram(serving_trades(spark, tables), width)
 
 
 def histogram_auto_width(spark: SparkSession, tables: str, max_bars: int = 100) -> DataFrame:
+    """The automatic histogram width for trade values, with the range and bucket count."""
     return explore.histogram_width(serving_trades(spark, tables), max_bars)
 
 
 def range_buckets(spark: SparkSession, tables: str) -> DataFrame:
+    """Count and mean of trade values per explicit range, by default [0, 1000)."""
     return explore.value_ranges(serving_trades(spark, tables))
 
 
 def symbol_direction_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten symbols by traded value plus Other, each split by direction."""
     return explore.symbol_direction_breakdown(serving_trades(spark, tables))
 
 
 def symbol_value_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten symbols' share of traded value plus Other."""
     return explore.symbol_value_share(serving_trades(spark, tables))
 
 
 def top_seconds_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five symbols by count plus Other, each split into its three busiest seconds plus Other."""
     return explore.top_seconds_per_symbol(serving_trades(spark, tables))
 
 
 def top_seconds_by_avg_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Seconds with the highest average value plus Other (sum over count of the rest)."""
     return explore.top_seconds_by_avg_value(serving_trades(spark, tables))
 
 
 def median_price_by_top_symbols(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact median price of the top five symbols by count plus Other."""
     return explore.median_price_by_top_symbols(serving_trades(spark, tables))
 
 
 def trade_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count, finite-value count, exact sum, mean and exact median of trade value."""
     return explore.trade_metrics(serving_trades(spark, tables))
 
 
 def index_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first ten stored rows by symbol, trade id and document id, with the total count."""
     return explore.preview(stored_trades(spark, tables))
 
 
 def anomalies_by_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Per symbol: rows, anomaly rows and their share."""
     return explore.anomalies_by_symbol(serving_trades(spark, tables))
 
 
 def trade_count_by_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily rows, value and anomalies by the UTC date of the trade time."""
     return explore.trade_count_by_date(serving_trades(spark, tables))
 
 
 def index_duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades stored in more than one row, with their batches."""
     return audits.stored_duplicates(stored_trades(spark, tables))
 
 
 def index_enrichment_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows whose derived columns disagree with the enrichment rules."""
     return audits.enrichment_mismatches(stored_trades(spark, tables))
 
 
 def index_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Trade keys found in both the topic and the serving table, or in only one of them."""
     topic = parse_trades(topic_records(spark, tables))
     return audits.reconcile(topic, stored_trades(spark, tables))
 
@@ -216,6 +255,7 @@ def topic_stream(spark: SparkSession, tables: str, options: dict | None = None)
 
 
 def _enrich_to_new_target(spark: SparkSession, tables: str, name: str, **params) -> DataFrame:
+    """Run the enrichment stream over the topic into a new target and read the target back."""
     from tickflow.sources.storage import new_work_dir
     from tickflow.streaming.pipeline import run_pipeline, run_to_end
 
@@ -268,6 +308,7 @@ def topic_subscribe_earliest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _live_root(spark: SparkSession, tables: str) -> str:
+    """Run the live-panel stream over the topic into a new folder; return the folder."""
     from tickflow.sources.storage import new_work_dir
     from tickflow.streaming.live import maintain_panels
     from tickflow.streaming.pipeline import run_to_end
@@ -279,18 +320,21 @@ def _live_root(spark: SparkSession, tables: str) -> str:
 
 
 def live_panel_partials(spark: SparkSession, tables: str) -> DataFrame:
+    """Live partials: per-second, per-direction counts and sums merged over all stream batches."""
     from tickflow.streaming import live
 
     return live.partials_view(spark, _live_root(spark, tables))
 
 
 def live_sell_price_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Live partials: sell-trade counts per exact price, from which the live median is read."""
     from tickflow.streaming import live
 
     return live.sell_prices_view(spark, _live_root(spark, tables))
 
 
 def _live_panel(spark: SparkSession, tables: str, build) -> DataFrame:
+    """Run the live-panel stream, then build one panel from its partials."""
     from tickflow.streaming import live
 
     root = _live_root(spark, tables)
@@ -298,36 +342,42 @@ def _live_panel(spark: SparkSession, tables: str, build) -> DataFrame:
 
 
 def live_median_sell_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard number: exact median sell price over everything streamed."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.median_from_price_counts(live.read_partials(s, r, "sell_prices"))
     )
 
 
 def live_total_trade_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard number: total traded value over everything streamed."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.total_from_partials(live.read_partials(s, r, "time_direction"))
     )
 
 
 def live_value_share_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard donut: value per direction, top five plus Other, with shares."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.share_from_partials(live.read_partials(s, r, "time_direction"))
     )
 
 
 def live_top_seconds_by_quantity(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard bars: the five seconds with the most quantity plus Other."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.quantity_from_partials(live.read_partials(s, r, "time_direction"))
     )
 
 
 def live_busiest_seconds(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard line: the three busiest seconds plus Other."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.busiest_from_partials(live.read_partials(s, r, "time_direction"))
     )
 
 
 def live_avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard bars: average value per automatic bucket, top three directions plus Other."""
     return _live_panel(
         spark,
         tables,
@@ -336,6 +386,7 @@ def live_avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_activity_by_direction(spark: SparkSession, tables: str) -> DataFrame:
+    """Live dashboard area chart: top hundred seconds plus Other, split by direction."""
     return _live_panel(
         spark, tables, lambda s, r, live: dashboard.activity_from_partials(live.read_partials(s, r, "time_direction"))
     )
