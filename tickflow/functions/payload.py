@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tickflow.schema import PARSED_COLUMNS
 
 # Each wire key is parsed as a VARIANT so that its JSON type survives: the
-# contract of every field depends on whether the token was a string, an
+# rule for every field depends on whether the token was a string, an
 # integer, a boolean or something else, which a typed parse would blur (a
 # typed string field turns any token into text).
 _VARIANT_WIRE = T.StructType(
