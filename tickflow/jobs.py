@@ -13,11 +13,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickflow.functions import payload_text, render_epoch_ms
 from tickflow.plans import audits, dashboard, explore
 from tickflow.plans.enrichment import enrich_trades, parse_trades
+from tickflow.schema import PUBLISH_SCHEMA
 from tickflow.sources import topic as topic_source
-from tickflow.sources.serving import read_stored, read_trades
+from tickflow.sources.serving import compact, read_stored, read_trades
+from tickflow.sources.storage import new_work_dir
+from tickflow.streaming import live
+from tickflow.streaming.live import maintain_panels
+from tickflow.streaming.pipeline import run_pipeline, run_to_end
+from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
+from tickflow.streaming.upsert import merged_view
 
 DEFAULT_REPLAY_START = "2025-06-06T12:00:00Z"
 
@@ -73,10 +82,6 @@ def replay_since_timestamp(spark: SparkSession, tables: str, start: str = DEFAUL
 
 def trade_time_render_zone(spark: SparkSession, tables: str, tz: str = "America/New_York") -> DataFrame:
     """Each record's trade time rendered as a wall-clock string in zone ``tz``."""
-    from pyspark.sql import functions as F
-
-    from tickflow.functions import render_epoch_ms
-
     parsed = parse_trades(topic_records(spark, tables), keep=["partition", "offset"])
     return parsed.select("partition", "offset", render_epoch_ms(F.col("trade_time_ms"), tz).alias("trade_time"))
 
@@ -256,9 +261,6 @@ def topic_stream(spark: SparkSession, tables: str, options: dict | None = None)
 
 def _enrich_to_new_target(spark: SparkSession, tables: str, name: str, **params) -> DataFrame:
     """Run the enrichment stream over the topic into a new target and read the target back."""
-    from tickflow.sources.storage import new_work_dir
-    from tickflow.streaming.pipeline import run_pipeline, run_to_end
-
     work = new_work_dir(spark, name)
     target = f"{work}/serving"
     run_to_end(run_pipeline(topic_stream(spark, tables), target, f"{work}/checkpoint", trigger=BOUNDED, **params))
@@ -287,12 +289,6 @@ def reprocess_new_threshold(spark: SparkSession, tables: str, threshold: float =
 
 def topic_subscribe_earliest(spark: SparkSession, tables: str) -> DataFrame:
     """Subscribe from the earliest offsets and deliver each record's text and append time."""
-    from pyspark.sql import functions as F
-
-    from tickflow.functions import payload_text
-    from tickflow.sources.storage import new_work_dir
-    from tickflow.streaming.pipeline import run_to_end
-
     work = new_work_dir(spark, "subscribe")
     delivered = topic_stream(spark, tables).select(
         "partition", "offset", payload_text(F.col("value")).alias("value_text"), "timestamp"
@@ -309,10 +305,6 @@ def topic_subscribe_earliest(spark: SparkSession, tables: str) -> DataFrame:
 
 def _live_root(spark: SparkSession, tables: str) -> str:
     """Run the live-panel stream over the topic into a new folder; return the folder."""
-    from tickflow.sources.storage import new_work_dir
-    from tickflow.streaming.live import maintain_panels
-    from tickflow.streaming.pipeline import run_to_end
-
     work = new_work_dir(spark, "live")
     root = f"{work}/panels"
     run_to_end(maintain_panels(topic_stream(spark, tables), root, f"{work}/checkpoint", trigger=BOUNDED))
@@ -321,82 +313,57 @@ def _live_root(spark: SparkSession, tables: str) -> str:
 
 def live_panel_partials(spark: SparkSession, tables: str) -> DataFrame:
     """Live partials: per-second, per-direction counts and sums merged over all stream batches."""
-    from tickflow.streaming import live
-
     return live.partials_view(spark, _live_root(spark, tables))
 
 
 def live_sell_price_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Live partials: sell-trade counts per exact price, from which the live median is read."""
-    from tickflow.streaming import live
-
     return live.sell_prices_view(spark, _live_root(spark, tables))
 
 
-def _live_panel(spark: SparkSession, tables: str, build) -> DataFrame:
-    """Run the live-panel stream, then build one panel from its partials."""
-    from tickflow.streaming import live
-
+def _live_panel(spark: SparkSession, tables: str, kind: str, panel, **params) -> DataFrame:
+    """Run the live-panel stream, then build one panel from its merged ``kind`` partials."""
     root = _live_root(spark, tables)
-    return build(spark, root, live)
+    return panel(live.read_partials(spark, root, kind), **params)
 
 
 def live_median_sell_price(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard number: exact median sell price over everything streamed."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.median_from_price_counts(live.read_partials(s, r, "sell_prices"))
-    )
+    return _live_panel(spark, tables, "sell_prices", dashboard.median_from_price_counts)
 
 
 def live_total_trade_value(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard number: total traded value over everything streamed."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.total_from_partials(live.read_partials(s, r, "time_direction"))
-    )
+    return _live_panel(spark, tables, "time_direction", dashboard.total_from_partials)
 
 
 def live_value_share_by_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard donut: value per direction, top five plus Other, with shares."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.share_from_partials(live.read_partials(s, r, "time_direction"))
-    )
+    return _live_panel(spark, tables, "time_direction", dashboard.share_from_partials)
 
 
 def live_top_seconds_by_quantity(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard bars: the five seconds with the most quantity plus Other."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.quantity_from_partials(live.read_partials(s, r, "time_direction"))
-    )
+    return _live_panel(spark, tables, "time_direction", dashboard.quantity_from_partials)
 
 
 def live_busiest_seconds(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard line: the three busiest seconds plus Other."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.busiest_from_partials(live.read_partials(s, r, "time_direction"))
-    )
+    return _live_panel(spark, tables, "time_direction", dashboard.busiest_from_partials)
 
 
 def live_avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard bars: average value per automatic bucket, top three directions plus Other."""
-    return _live_panel(
-        spark,
-        tables,
-        lambda s, r, live: dashboard.histogram_from_values(live.read_partials(s, r, "values"), weight="trade_count"),
-    )
+    return _live_panel(spark, tables, "values", dashboard.histogram_from_values, weight="trade_count")
 
 
 def live_activity_by_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard area chart: top hundred seconds plus Other, split by direction."""
-    return _live_panel(
-        spark, tables, lambda s, r, live: dashboard.activity_from_partials(live.read_partials(s, r, "time_direction"))
-    )
+    return _live_panel(spark, tables, "time_direction", dashboard.activity_from_partials)
 
 
 def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Enrich every record into an output table and put failing ones in a quarantine."""
-    from tickflow.sources.storage import new_work_dir
-    from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
-
     work = new_work_dir(spark, "quarantine")
     write_with_quarantine(audits.validated(topic_records(spark, tables)), f"{work}/enriched", f"{work}/quarantine")
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")
@@ -404,9 +371,6 @@ def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_to_topic(spark: SparkSession, tables: str, topic: str = topic_source.DEFAULT_TOPIC) -> DataFrame:
     """Publish every captured feed line as a keyless record to a Parquet topic log."""
-    from tickflow.schema import PUBLISH_SCHEMA
-    from tickflow.sources.storage import new_work_dir
-
     log = f"{new_work_dir(spark, 'feed-publish')}/log"
     lines = spark.read.parquet(table_path(tables, "feed_lines"))
     topic_source.publish(topic_source.as_records(lines, topic), log)
@@ -421,9 +385,6 @@ def feed_enrich_direct(spark: SparkSession, tables: str) -> DataFrame:
 
 def serving_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the serving table into a new target with fewer, larger files."""
-    from tickflow.sources.serving import compact
-    from tickflow.sources.storage import new_work_dir
-
     target = f"{new_work_dir(spark, 'compaction')}/serving"
     compact(spark, table_path(tables, "trade_index"), target)
     return read_stored(spark, target)
@@ -435,8 +396,6 @@ def index_upsert_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     Returned lazily as stored rows plus new rows; ``streaming.upsert.append_new_trades``
     performs the same merge as an append into a target folder.
     """
-    from tickflow.streaming.upsert import merged_view
-
     return merged_view(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables)))
 
 
