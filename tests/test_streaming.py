@@ -103,12 +103,13 @@ def test_reprocess_new_threshold_into_new_target(spark, small_tables, scratch):
     assert_same_rows(read_trades(spark, f"{scratch}/old").collect(), old, "old target")
 
 
-def test_keyed_write_keeps_one_row_per_trade(spark, small_tables, scratch):
+@pytest.mark.parametrize("mode", ["key", "stored"])
+def test_keyed_write_keeps_one_row_per_trade(spark, small_tables, scratch, mode):
     log, target, cp = f"{scratch}/log", f"{scratch}/serving", f"{scratch}/cp"
     for lo, hi in SLICES:
         stage(spark, small_tables, log, lo, hi)
     stage(spark, small_tables, log, *SLICES[0])  # the first slice again: every record a late copy
-    run_to_end(run_pipeline(log_stream(spark, log), target, cp, trigger=BOUNDED, dedupe="key"))
+    run_to_end(run_pipeline(log_stream(spark, log), target, cp, trigger=BOUNDED, dedupe=mode))
     got = read_trades(spark, target).collect()
     rows = expected_trades(spark, small_tables)
     keyed = {(r.symbol, r.trade_timestamp) for r in rows if r.symbol is not None and r.trade_timestamp is not None}
@@ -120,6 +121,19 @@ def test_keyed_write_keeps_one_row_per_trade(spark, small_tables, scratch):
     assert {(r.symbol, r.trade_timestamp) for r in got if r.symbol is not None and r.trade_timestamp is not None} == keyed
 
 
+def test_keyed_batch_write_is_idempotent(spark, small_tables, scratch):
+    from tickflow.streaming.pipeline import write_keyed_batch
+
+    target = f"{scratch}/serving"
+    trades = enrich_trades(jobs.topic_records(spark, small_tables))
+    write_keyed_batch(trades, 0, target)
+    first = read_trades(spark, target).count()
+    write_keyed_batch(trades, 0, target)  # the same batch re-run after a failure
+    write_keyed_batch(trades, 1, target)  # every keyed row of a later batch is already stored
+    null_key = trades.where(F.col("symbol").isNull() | F.col("trade_timestamp").isNull()).count()
+    assert read_trades(spark, target).count() == first + null_key
+
+
 def test_live_panels_equal_batch_panels(spark, small_tables, scratch):
     log, root, cp = f"{scratch}/log", f"{scratch}/panels", f"{scratch}/cp"
     for lo, hi in reversed(SLICES):  # later partitions first: arrival order must not matter

@@ -273,8 +273,8 @@ def stream_enrich_to_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keyed_stream_write(spark: SparkSession, tables: str) -> DataFrame:
-    """Streaming enrichment that stores one row per trade key."""
-    return _enrich_to_new_target(spark, tables, "keyed-write", dedupe="key")
+    """Streaming enrichment that stores one row per trade key, checked against stored keys."""
+    return _enrich_to_new_target(spark, tables, "keyed-write", dedupe="stored")
 
 
 def dedup_within_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.plans.enrichment import enrich_trades
 from tickflow.schema import ANOMALY_THRESHOLD, TRADE_COLUMNS, TRADE_SCHEMA
-from tickflow.sources.storage import checkpoint_is_new, has_rows
+from tickflow.sources.storage import checkpoint_is_new, has_rows, path_exists
 
 TRADE_KEY = ("symbol", "trade_timestamp")
 
@@ -81,8 +83,10 @@ def enrich_stream(
 ) -> DataFrame:
     """Topic records (batch or stream) to serving rows with their ``trade_date``.
 
-    ``dedupe`` is None (keep every record), ``"key"`` (one row per trade key)
-    or ``"watermark"`` (drop copies only within the watermark).
+    ``dedupe`` is None (keep every record), ``"key"`` (one row per trade key,
+    keys kept in streaming state) or ``"watermark"`` (drop copies only within
+    the watermark). The ``"stored"`` mode of ``run_pipeline`` deduplicates in
+    the sink instead.
     """
     trades = enrich_trades(source, threshold=threshold, tz=tz)
     if dedupe == "key":
@@ -94,6 +98,54 @@ def enrich_stream(
     return with_trade_date(trades.select(*TRADE_COLUMNS))
 
 
+# What the keyed write reads back from the target: the trade key, the batch
+# that stored it and the date partition it lives in.
+_STORED_KEYS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_timestamp", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("trade_date", T.StringType()),
+    ]
+)
+
+
+def write_keyed_batch(trades: DataFrame, batch_id: int, target: str, key: Sequence[str] = TRADE_KEY) -> None:
+    """Append one micro-batch of serving rows, storing each trade key once.
+
+    Copies inside the batch are folded with a two-phase aggregate. Keys are
+    then checked only against stored rows of the batch's own trade dates
+    (copies of a trade carry the same trade time), which partition pruning
+    reads cheaply. Rows with a null key part bypass the check. Each row keeps
+    the id of the batch that wrote it; a batch that finds its own id already
+    stored was committed before a failure and is skipped, and one write per
+    batch is all-or-nothing, so a re-run never stores a row twice.
+    """
+    spark = trades.sparkSession
+    stored = None
+    if path_exists(spark, target):
+        stored = spark.read.schema(_STORED_KEYS).parquet(target)
+        if stored.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+    trades = with_trade_date(trades.select(*TRADE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        once = keep_first_per_key(trades, key)
+        fresh = once.where(_has_key(key))
+        if stored is not None:
+            dates = [r.trade_date for r in trades.select("trade_date").distinct().collect()]
+            in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
+            if None in dates:
+                in_dates = in_dates | F.col("trade_date").isNull()
+            stored_keys = stored.where(in_dates & _has_key(key)).select(*key).distinct()
+            fresh = fresh.join(stored_keys, list(key), "left_anti")
+        out = fresh.unionByName(once.where(~_has_key(key)))
+        out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "trade_date"
+        ).parquet(target)
+    finally:
+        trades.unpersist()
+
+
 def run_pipeline(
     source: DataFrame,
     target: str,
@@ -112,10 +164,24 @@ def run_pipeline(
     take the old target's batches as already written and skip them.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` for a bounded run); the default is Spark's.
+
+    ``dedupe="stored"`` keeps one row per trade key by checking each batch
+    against the keys already stored (``write_keyed_batch``): no key state
+    grows in the checkpoint, and copies are removed however late they come.
     """
     spark = source.sparkSession
     if checkpoint_is_new(spark, checkpoint) and has_rows(spark, target, TRADE_SCHEMA):
         raise TargetNotEmpty(f"new checkpoint {checkpoint} but target {target} already holds rows")
+    if dedupe == "stored":
+        trades = enrich_trades(source, threshold=threshold, tz=tz)
+        writer = trades.writeStream.foreachBatch(
+            lambda batch, batch_id: write_keyed_batch(batch, batch_id, target)
+        ).option("checkpointLocation", checkpoint)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        if query_name:
+            writer = writer.queryName(query_name)
+        return writer.start()
     out = enrich_stream(source, threshold=threshold, tz=tz, dedupe=dedupe, watermark_delay=watermark_delay)
     return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name)
 
