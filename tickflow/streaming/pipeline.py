@@ -56,14 +56,23 @@ def keep_first_per_key(trades: DataFrame, key: Sequence[str] = TRADE_KEY) -> Dat
 
 
 def keep_first_within_watermark(
-    trades: DataFrame, delay: str = "6 hours", key: Sequence[str] = TRADE_KEY
+    trades: DataFrame, delay: str = "6 hours", key: Sequence[str] = TRADE_KEY, time_col: str | None = None
 ) -> DataFrame:
-    """Cheaper deduplication: copies are dropped only while they arrive within
-    ``delay`` of the trade time watermark, so state stays bounded.
-
-    Rows without a key or a usable trade time pass through unchanged.
+    """Cheaper deduplication: a copy is dropped only when it arrives within
+    ``delay`` of the first one, so the state holds at most ``delay`` of keys.
+
+    The watermark runs on ``time_col``, by default the log append time
+    (``timestamp``), which follows arrival: Spark drops rows older than the
+    watermark, and on append time a trade reported hours late is still new,
+    so no trade is lost for lateness. Without an append time the trade time
+    is used. Rows without a key or a time pass through unchanged.
     """
-    event_ts = F.to_timestamp(F.concat(F.col("trade_time"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    if time_col is None:
+        time_col = "timestamp" if "timestamp" in trades.columns else None
+    if time_col is None:
+        event_ts = F.to_timestamp(F.concat(F.col("trade_time"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    else:
+        event_ts = F.col(time_col)
     staged = trades.withColumn("_event_ts", event_ts)
     usable = _has_key(key) & F.col("_event_ts").isNotNull()
     deduped = (
@@ -88,7 +97,8 @@ def enrich_stream(
     the watermark). The ``"stored"`` mode of ``run_pipeline`` deduplicates in
     the sink instead.
     """
-    trades = enrich_trades(source, threshold=threshold, tz=tz)
+    keep = ["timestamp"] if dedupe == "watermark" and "timestamp" in source.columns else []
+    trades = enrich_trades(source, threshold=threshold, tz=tz, keep=keep)
     if dedupe == "key":
         trades = keep_first_per_key(trades)
     elif dedupe == "watermark":
