@@ -44,7 +44,7 @@ def is_one_object(text: Column) -> Column:
     ``from_json`` stops at the end of the first value and ignores anything
     after it; this check rejects such trailing content.
     """
-    return F.coalesce(text.rlike(r"\}[ \t\r\n]*$"), F.lit(False))
+    return F.coalesce(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
 
 
 def _json_type(v: Column) -> Column:
