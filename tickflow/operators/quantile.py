@@ -7,7 +7,7 @@ aggregation buffer, and a global median merges them all in a single task.
 1. count rows per distinct value (two-phase aggregate, so a value repeated
    in a third of all rows is one row per map task);
 2. range-partition the distinct values and take running counts inside each
-   partition;
+   partition, checkpointed so every later step sees the same partition ids;
 3. turn the per-partition totals (one row per partition and group) into
    offsets, broadcast them, and pick the values at the middle ranks.
 
@@ -61,6 +61,12 @@ def median_from_counts(
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.withColumn("_upto", F.sum("_count").over(running))
+    if spark.sparkContext.getCheckpointDir():
+        # Both uses below must see the same partition ids. A reliable
+        # checkpoint computes them once (one row per distinct value) and cuts
+        # the lineage; without a checkpoint folder the two uses share one
+        # exchange through Spark's exchange reuse.
+        local = local.checkpoint(eager=True)
 
     part_totals = local.groupBy("_part", *group).agg(F.max("_upto").alias("_in_part"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
