@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions import SUM_DECIMAL, as_double, is_finite
+from tickflow.functions import as_double, is_finite
 from tickflow.plans import dashboard
 from tickflow.plans.enrichment import enrich_trades
 from tickflow.schema import ANOMALY_THRESHOLD
@@ -257,7 +257,6 @@ def sell_prices_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "SUM_DECIMAL",
     "batch_partials",
     "compact_partials",
     "latest_compaction",

@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickflow.schema import TRADE_COLUMNS, TRADE_SCHEMA
+from tickflow.schema import TRADE_COLUMNS
 from tickflow.sources.serving import read_trades
 from tickflow.streaming.pipeline import TRADE_KEY, _has_key, keep_first_per_key, with_trade_date
 
@@ -53,4 +52,4 @@ def append_new_trades(incoming: DataFrame, target: str, key: Sequence[str] = TRA
     return n
 
 
-__all__ = ["TRADE_SCHEMA", "append_new_trades", "merged_view", "new_trades"]
+__all__ = ["append_new_trades", "merged_view", "new_trades"]
