@@ -177,3 +177,21 @@ def test_missing_table_reads_empty(spark, scratch):
     assert dashboard.median_sell_price(df).first().median_price is None
     with pytest.raises(Exception):
         read_trades(spark, f"{scratch}/nowhere").count()
+
+
+def test_quarantine_streams_equal_batch(spark, small_tables, scratch):
+    from tickflow.plans.audits import validated
+    from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, quarantine_part, start_quarantine_streams
+
+    log = f"{scratch}/log"
+    for lo, hi in SLICES:
+        stage(spark, small_tables, log, lo, hi)
+    queries = start_quarantine_streams(
+        log_stream(spark, log), f"{scratch}/enriched", f"{scratch}/quarantine", f"{scratch}/cp", trigger=BOUNDED
+    )
+    for q in queries:
+        run_to_end(q)
+    expected = quarantine_part(validated(jobs.topic_records(spark, small_tables))).collect()
+    got = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{scratch}/quarantine").collect()
+    assert_same_rows(got, expected, "quarantine stream")
+    assert_same_rows(read_trades(spark, f"{scratch}/enriched").collect(), expected_trades(spark, small_tables), "all")
