@@ -6,6 +6,8 @@ is evaluated per row without any Python round trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +92,13 @@ _TYPERS = (
 )
 
 
-def wire_struct(text: Column) -> Column:
+def _wire_schemas(indices: Sequence[int]) -> tuple[T.StructType, T.StructType]:
+    parse = T.StructType([T.StructField(_WIRE_KEYS[i], T.VariantType()) for i in indices])
+    positional = T.StructType([T.StructField(f"w{i}", T.VariantType()) for i in indices])
+    return parse, positional
+
+
+def wire_struct(text: Column, indices: Sequence[int] | None = None) -> Column:
     """Parse JSON text into a struct of the nine wire fields, still as variants.
 
     Missing keys are SQL NULL; a key holding JSON ``null`` is a variant null.
@@ -99,13 +107,20 @@ def wire_struct(text: Column) -> Column:
     Select this struct into its own column and type its fields in a second
     projection (``typed_wire_fields``): the optimizer keeps an expensive
     expression that is referenced many times in its own projection, so the
-    JSON is parsed once per row.
+    JSON is parsed once per row. With ``indices`` only those wire keys (by
+    position in the wire order) are parsed, which is cheaper.
     """
-    parsed = F.from_json(text, _VARIANT_WIRE).cast(_POSITIONAL)
+    if indices is None:
+        parsed = F.from_json(text, _VARIANT_WIRE).cast(_POSITIONAL)
+    else:
+        parse, positional = _wire_schemas(indices)
+        parsed = F.from_json(text, parse).cast(positional)
     return F.when(is_one_object(text), parsed)
 
 
-def typed_wire_fields(struct: Column, text: Column | None = None) -> list[Column]:
+def typed_wire_fields(
+    struct: Column, text: Column | None = None, indices: Sequence[int] | None = None
+) -> list[Column]:
     """The nine typed wire columns of a parsed wire struct, named as in PARSED_COLUMNS.
 
     A field is null when missing, JSON null or of the wrong JSON type: ``e``
@@ -118,6 +133,8 @@ def typed_wire_fields(struct: Column, text: Column | None = None) -> list[Column
     """
     out = []
     for i, (name, typer) in enumerate(zip(PARSED_COLUMNS, _TYPERS)):
+        if indices is not None and i not in indices:
+            continue
         field = struct[f"w{i}"]
         if typer is _as_text_or_number and text is not None:
             out.append(typer(field, _number_literal(text, _WIRE_KEYS[i])).alias(name))

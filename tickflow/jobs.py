@@ -82,7 +82,7 @@ def replay_since_timestamp(spark: SparkSession, tables: str, start: str = DEFAUL
 
 def trade_time_render_zone(spark: SparkSession, tables: str, tz: str = "America/New_York") -> DataFrame:
     """Each record's trade time rendered as a wall-clock string in zone ``tz``."""
-    parsed = parse_trades(topic_records(spark, tables), keep=["partition", "offset"])
+    parsed = parse_trades(topic_records(spark, tables), keep=["partition", "offset"], fields=["trade_time_ms"])
     return parsed.select("partition", "offset", render_epoch_ms(F.col("trade_time_ms"), tz).alias("trade_time"))
 
 
@@ -241,7 +241,7 @@ def index_enrichment_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Trade keys found in both the topic and the serving table, or in only one of them."""
-    topic = parse_trades(topic_records(spark, tables))
+    topic = parse_trades(topic_records(spark, tables), fields=["symbol", "trade_timestamp"])
     return audits.reconcile(topic, stored_trades(spark, tables))
 
 

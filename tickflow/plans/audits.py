@@ -28,7 +28,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     first aggregation groups by a 64-bit hash of the payload, so the shuffle
     carries fixed-size rows rather than whole messages.
     """
-    keyed = _keyed(parse_trades(records, keep=["value", "timestamp"]))
+    keyed = _keyed(parse_trades(records, keep=["value", "timestamp"], fields=KEY))
     per_payload = keyed.groupBy(*KEY, F.xxhash64("value").alias("_payload")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
@@ -116,7 +116,7 @@ LATENESS_BANDS = (
 
 def lateness_profile(records: DataFrame) -> DataFrame:
     """Records per lateness band (append time minus trade time) with the worst case."""
-    parsed = parse_trades(records, keep=["timestamp"])
+    parsed = parse_trades(records, keep=["timestamp"], fields=["trade_time_ms"])
     t = F.col("trade_time_ms")
     lateness = F.when(t.isNotNull(), F.try_subtract(F.unix_millis(F.col("timestamp")), t))
     band = F.when(t.isNull(), F.lit("unknown")).when(lateness.isNull(), F.lit("over_6h")).when(

@@ -40,7 +40,11 @@ def decode(df: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> D
 
 
 def parse_trades(
-    df: DataFrame, payload: str = "value", keep: Sequence[str] = (), keys_present: bool = False
+    df: DataFrame,
+    payload: str = "value",
+    keep: Sequence[str] = (),
+    keys_present: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse each payload against the nine-field wire schema.
 
@@ -48,15 +52,22 @@ def parse_trades(
     or text. Columns in ``keep`` are carried through in front. Bad messages
     give a row of nulls rather than being dropped. With ``keys_present`` a
     ``keys_present`` column tells whether any wire key was present at all.
+    ``fields`` limits the output to some of the parsed columns, and only their
+    wire keys are parsed.
     """
+    indices = None
+    if fields is not None:
+        indices = [PARSED_COLUMNS.index(f) for f in fields]
+        if keys_present:
+            raise ValueError("keys_present needs all nine wire keys")
     text = df.select(*keep, _text(df, payload).alias("_text"))
     # The struct comes out of a one-element generator: filters on parsed fields
     # cannot be pushed below a generator, so they never copy the JSON parse into
     # the filter; filters on the input columns still reach the scan.
-    staged = text.select(*keep, "_text", F.explode(F.array(wire_struct(F.col("_text")))).alias("_wire"))
+    staged = text.select(*keep, "_text", F.explode(F.array(wire_struct(F.col("_text"), indices))).alias("_wire"))
     wire = F.col("_wire")
     extra = [wire_keys_present(wire).alias("keys_present")] if keys_present else []
-    return staged.select(*keep, *typed_wire_fields(wire, F.col("_text")), *extra)
+    return staged.select(*keep, *typed_wire_fields(wire, F.col("_text"), indices), *extra)
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -127,7 +138,7 @@ def trade_keys(df: DataFrame, payload: str = "value", keep: Sequence[str] = ())
     Catalyst prunes the unused wire fields, so this parses less than a full
     enrichment.
     """
-    return parse_trades(df, payload=payload, keep=keep).select(*keep, "symbol", "trade_timestamp")
+    return parse_trades(df, payload=payload, keep=keep, fields=["symbol", "trade_timestamp"])
 
 
 __all__ = [
