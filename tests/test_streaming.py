@@ -195,3 +195,7 @@ def test_quarantine_streams_equal_batch(spark, small_tables, scratch):
     got = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{scratch}/quarantine").collect()
     assert_same_rows(got, expected, "quarantine stream")
     assert_same_rows(read_trades(spark, f"{scratch}/enriched").collect(), expected_trades(spark, small_tables), "all")
+
+
+def test_latest_snapshot_before_any_batch(spark, scratch):
+    assert live.latest_snapshot(spark, f"{scratch}/nothing-yet").count() == 0

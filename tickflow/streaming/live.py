@@ -66,6 +66,20 @@ PARTIAL_SCHEMAS = {
         ]
     ),
 }
+# Columns of a dashboard snapshot, as written after each micro-batch.
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("panel", T.StringType()),
+        T.StructField("trade_direction", T.StringType()),
+        T.StructField("trade_time", T.StringType()),
+        T.StructField("is_other", T.BooleanType()),
+        T.StructField("is_other_direction", T.BooleanType()),
+        T.StructField("bucket_start", T.DoubleType()),
+        T.StructField("measure", T.DoubleType()),
+        T.StructField("share", T.DoubleType()),
+    ]
+)
+
 PARTIAL_KEYS = {
     "time_direction": ("trade_time", "trade_direction"),
     "sell_prices": ("price",),
@@ -174,8 +188,10 @@ def panels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The panel snapshot written after the latest micro-batch."""
-    snaps = spark.read.parquet(f"{root}/snapshots")
+    """The panel snapshot written after the latest micro-batch (empty before the first)."""
+    if not path_exists(spark, f"{root}/snapshots"):
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    snaps = spark.read.schema(T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{root}/snapshots")
     last = snaps.agg(F.max("batch_id")).scalar()
     return snaps.where(F.col("batch_id") == last).drop("batch_id")
 
