@@ -11,14 +11,13 @@ from tickflow.functions.numbers import (
     ratio,
 )
 from tickflow.functions.payload import is_one_object, payload_text, typed_wire_fields, wire_keys_present, wire_struct
-from tickflow.functions.timefmt import epoch_seconds, event_time, render_epoch_ms, wall_clock
+from tickflow.functions.timefmt import epoch_seconds, render_epoch_ms, wall_clock
 from tickflow.functions.trade import is_anomaly, trade_direction, trade_value
 
 __all__ = [
     "SUM_DECIMAL",
     "as_double",
     "epoch_seconds",
-    "event_time",
     "exact_part",
     "exact_sum",
     "finite_or_null",

@@ -56,7 +56,3 @@ def render_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
         ok = ok & F.year(_utc_wall(ms)).between(1, 9999)
     return F.when(ok, wall.cast("string"))
 
-
-def event_time(ms: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant (whole seconds), for watermarks."""
-    return F.timestamp_seconds(epoch_seconds(ms))

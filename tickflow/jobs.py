@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import payload_text, render_epoch_ms
 from tickflow.plans import audits, dashboard, explore
-from tickflow.plans.enrichment import enrich_trades, parse_trades
+from tickflow.plans.enrichment import enrich_trades, parse_trades, trade_keys
 from tickflow.schema import PUBLISH_SCHEMA
 from tickflow.sources import topic as topic_source
 from tickflow.sources.serving import compact, read_stored, read_trades
@@ -241,7 +241,7 @@ def index_enrichment_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Trade keys found in both the topic and the serving table, or in only one of them."""
-    topic = parse_trades(topic_records(spark, tables), fields=["symbol", "trade_timestamp"])
+    topic = trade_keys(topic_records(spark, tables))
     return audits.reconcile(topic, stored_trades(spark, tables))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import is_finite, trade_direction, trade_value
-from tickflow.plans.enrichment import enrich_parsed, fence, parse_trades
+from tickflow.plans.enrichment import enrich_parsed, fence, parse_trades, trade_keys
 from tickflow.schema import ANOMALY_THRESHOLD
 
 KEY = ("symbol", "trade_timestamp")
@@ -28,7 +28,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     first aggregation groups by a 64-bit hash of the payload, so the shuffle
     carries fixed-size rows rather than whole messages.
     """
-    keyed = _keyed(parse_trades(records, keep=["value", "timestamp"], fields=KEY))
+    keyed = _keyed(trade_keys(records, keep=["value", "timestamp"]))
     per_payload = keyed.groupBy(*KEY, F.xxhash64("value").alias("_payload")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )

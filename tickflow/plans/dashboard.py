@@ -21,10 +21,6 @@ from tickflow.operators.filters import apply_where, match
 from tickflow.operators.quantile import exact_median
 from tickflow.operators.topn import fold_outer, nested_top, top_keys, top_with_other, with_share
 
-# Parts of the per-second, per-direction partials.
-PARTIAL_PARTS = ("trade_count", "quantity_sum", "value_sum")
-
-
 def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
@@ -53,11 +49,6 @@ def time_direction_partials(trades: DataFrame) -> DataFrame:
     return partials(trades, ("trade_time", "trade_direction"))
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Add up partials that share a (trade_time, trade_direction) key."""
-    return partials.groupBy("trade_time", "trade_direction").agg(*[F.sum(p).alias(p) for p in PARTIAL_PARTS])
-
-
 def sell_price_counts(trades: DataFrame) -> DataFrame:
     """Rows per exact price among sells with a price that is neither null nor NaN."""
     sells = match(trades, "market_status", True)
