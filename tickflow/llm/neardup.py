@@ -89,17 +89,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             doc, hashed = shingles(part.column("text"))
             cuts = np.searchsorted(doc, np.arange(part.num_rows + 1))
-            sets = [hashed[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "held"])
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = []
-        for x, y in zip(batch.column("held_a").to_pylist(), batch.column("held_b").to_pylist()):
-            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-            good.append(both >= SIMILARITY * (len(x) // 8 + len(y) // 8 - both))
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            sets = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashed.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], names=["doc_id", "held"])
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
@@ -112,8 +103,10 @@ def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole texts reach the similarity."""
     likely = _with_both(pairs, sketches, "sketch").mapInArrow(_agree, "a long, b long").checkpoint()
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id").mapInArrow(_sets, "doc_id long, held binary")
-    return _with_both(likely, sets, "held").mapInArrow(_similar, "a long, b long")
+    sets = docs.join(needed, "doc_id").mapInArrow(_sets, "doc_id long, held array<long>")
+    both = F.size(F.array_intersect("held_a", "held_b"))
+    similarity = both / (F.size("held_a") + F.size("held_b") - both)
+    return _with_both(likely, sets, "held").filter(similarity >= SIMILARITY).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
