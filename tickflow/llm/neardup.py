@@ -5,9 +5,9 @@ representative first. DartMinHash signatures, cut into bands, bring similar
 representatives into common buckets; there every text is compared with the
 bucket's smallest id rather than with all others. Whatever such comparisons leave
 in one class needs no more of them; only texts that a bucket holds outside its
-main class are compared with the rest of it. So every pair that shares a bucket
-is either linked through others or compared itself, without listing all pairs of
-a large group. Every link rests on the exact similarity of the whole texts.
+main class are compared with the rest of it, in place. So every pair that shares a
+bucket is either linked through others or compared itself, without listing all
+pairs of a large group. Every link rests on the exact similarity of the whole texts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: With 28 bands of 7, a pair of similarity 0.8 misses all common buckets once in 700 times.
 BANDS, ROWS = 28, 7
+#: Texts of one family that a task compares with as many others.
+FAMILY = 2000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +111,50 @@ def linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     return _with_both(likely, sets, "held").filter(similarity >= SIMILARITY).select("a", "b")
 
 
+def _links_across(hosts: pa.Table, visitors: pa.Table) -> pa.Table:
+    """One link from each visitor to each other class of hosts that has a similar text."""
+    found: list[tuple[int, int]] = []
+    if hosts.num_rows and visitors.num_rows:
+        held = hosts["held"].combine_chunks()
+        sizes = np.diff(held.offsets.to_numpy())
+        shingle = held.flatten().to_numpy()
+        order = np.argsort(shingle, kind="stable")
+        shingle, owner = shingle[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        ids, classes = hosts["doc_id"].to_numpy(), hosts["class_id"].to_numpy()
+        for own, own_class, mine in zip(visitors["doc_id"].to_pylist(), visitors["class_id"].to_pylist(), visitors["held"]):
+            mine = mine.values.to_numpy()
+            first, last = np.searchsorted(shingle, mine), np.searchsorted(shingle, mine, "right")
+            count = last - first
+            places = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            both = np.bincount(owner[places], minlength=len(sizes))
+            alike = np.flatnonzero((both >= SIMILARITY * (len(mine) + sizes - both)) & (classes != own_class))
+            _, one = np.unique(classes[alike], return_index=True)
+            found += [(own, other) for other in ids[alike[one]].tolist()]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+
+def linked_across(families: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between texts of different classes that share a bucket.
+
+    ``families`` has ``main``, a class, with the texts (``doc_id``, ``class_id``) of all
+    buckets that it leads. Those of other classes visit the whole family. Most find no partner, so
+    they are compared in place: a task takes ``FAMILY`` texts and as many visitors,
+    and only links leave it.
+    """
+    visiting = F.col("class_id") != F.col("main")
+    counts = families.groupBy("main").agg(F.count("*").alias("hosts"), F.count(F.when(visiting, 1)).alias("visitors")).filter("visitors > 0")
+    families = families.join(counts, "main").checkpoint()
+    sets = docs.join(families.select("doc_id").distinct(), "doc_id").mapInArrow(_sets, "doc_id long, held array<long>")
+    families = families.join(sets, "doc_id")
+    spot = lambda salt, column: f"pmod(xxhash64(doc_id, '{salt}'), {column} div {FAMILY} + 1)"
+    every = lambda column: F.explode(F.expr(f"sequence(0L, {column} div {FAMILY})"))
+    columns = [F.col(c).alias(c) for c in ("main", "doc_id", "class_id", "held")]
+    hosts = families.select(*columns, F.expr(spot("host", "hosts")).alias("part"), every("visitors").alias("party"))
+    visitors = families.filter(visiting).select(*columns, F.expr(spot("visitor", "visitors")).alias("party"), every("hosts").alias("part"))
+    key = ("main", "part", "party")
+    return hosts.groupBy(*key).cogroup(visitors.groupBy(*key)).applyInArrow(_links_across, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: ``doc_id``, ``class_id``.
 
@@ -154,14 +200,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = components(links)
 
     # texts outside the class of their bucket's lead may still be like another text of the bucket
-    own = entries.join(classes, "doc_id", "left").select("band", "lead", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    own = entries.join(classes, "doc_id", "left").select("lead", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     main = classes.select(F.col("doc_id").alias("lead"), F.col("class_id").alias("main"))
-    own = own.join(main, "lead", "left").withColumn("main", F.coalesce("main", "lead"))
-    outside = own.filter("class_id != main").select("band", F.col("doc_id").alias("x"), F.col("class_id").alias("class_x"))
-    rest = own.filter("doc_id != lead").select("band", F.col("doc_id").alias("y"), F.col("class_id").alias("class_y"))
-    crossed = outside.join(rest, "band").filter("class_x != class_y")
-    crossed = crossed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    late = linked(crossed, sketches, docs).checkpoint()
+    own = own.join(main, "lead", "left").select(F.coalesce("main", "lead").alias("main"), "doc_id", "class_id").distinct().checkpoint()
+    late = linked_across(own, docs).checkpoint()
     # equal texts under one id, and one id with several texts, tie their classes too
     tied = full.join(copies, "same").filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     if not late.isEmpty():
