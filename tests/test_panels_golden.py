@@ -143,7 +143,7 @@ def test_snapshot_has_every_panel(trades):
         "avg_value_histogram",
         "activity_by_direction",
     }
-    assert len(rows) == 1 + 1 + 2 + 6 + 4 + 9 + 11 - 0 or len(rows) > 0
+    assert len(rows) == len(set(rows))
 
 
 def test_empty_table(spark):

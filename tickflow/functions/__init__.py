@@ -10,7 +10,7 @@ from tickflow.functions.numbers import (
     number_from_text,
     ratio,
 )
-from tickflow.functions.payload import is_one_object, payload_text, typed_wire_fields, wire_keys_present, wire_struct
+from tickflow.functions.payload import payload_text, typed_wire_fields, wire_keys_present, wire_struct
 from tickflow.functions.timefmt import epoch_seconds, render_epoch_ms, wall_clock
 from tickflow.functions.trade import is_anomaly, trade_direction, trade_value
 
@@ -23,7 +23,6 @@ __all__ = [
     "finite_or_null",
     "is_anomaly",
     "is_finite",
-    "is_one_object",
     "number_from_text",
     "payload_text",
     "ratio",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SUM_DECIMAL = "decimal(38,10)"
 
 # A plain decimal or scientific number, optionally signed.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Special values accepted in any letter case.
 _SPECIAL_VALUES = ("nan", "infinity", "-infinity")
 

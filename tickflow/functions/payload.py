@@ -40,13 +40,15 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_one_object(text: Column) -> Column:
-    """True when the text, after trailing JSON whitespace, closes an object.
+def _one_object(text: Column, fields: T.StructType) -> Column:
+    """The fields of the text's only JSON object, or null.
 
-    ``from_json`` stops at the end of the first value and ignores anything
-    after it; this check rejects such trailing content.
+    ``from_json`` stops after the first value. Read as the first of two elements
+    of an array, the text must be one whole object for the second to follow.
     """
-    return F.coalesce(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(fields), strict)
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
 
 
 def _json_type(v: Column) -> Column:
@@ -67,7 +69,12 @@ def _as_text_or_number(v: Column, literal: Column | None = None) -> Column:
     ty = _json_type(v)
     number = ty.isin(*_NUMBER_TYPES) | ty.startswith("DECIMAL")
     rendered = F.variant_get(v, "$", "string")
-    as_number = rendered if literal is None else F.coalesce(literal, rendered)
+    if literal is None:
+        as_number = rendered
+    else:
+        # a nested object may hold a key of the same name earlier in the text
+        same = literal.try_cast("double") == rendered.try_cast("double")
+        as_number = F.when(same, literal).otherwise(rendered)
     return F.when(ty == "STRING", rendered).when(number, as_number)
 
 
@@ -111,11 +118,9 @@ def wire_struct(text: Column, indices: Sequence[int] | None = None) -> Column:
     position in the wire order) are parsed, which is cheaper.
     """
     if indices is None:
-        parsed = F.from_json(text, _VARIANT_WIRE).cast(_POSITIONAL)
-    else:
-        parse, positional = _wire_schemas(indices)
-        parsed = F.from_json(text, parse).cast(positional)
-    return F.when(is_one_object(text), parsed)
+        return _one_object(text, _VARIANT_WIRE).cast(_POSITIONAL)
+    parse, positional = _wire_schemas(indices)
+    return _one_object(text, parse).cast(positional)
 
 
 def typed_wire_fields(

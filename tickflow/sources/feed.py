@@ -11,6 +11,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: File age limit under which a stream still reads every file.
+ANY_AGE = "36500d"
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -41,6 +44,9 @@ def read_feed(spark: SparkSession, root: str, streaming: bool = False, options:
     the query's checkpoint records which files are done.
     """
     opts = {"lineSep": "\n", "recursiveFileLookup": "true", "wholetext": "false"}
+    if streaming:
+        # by default a stream passes over files much older than the newest one
+        opts["maxFileAge"] = ANY_AGE
     opts.update(options or {})
     reader = spark.readStream if streaming else spark.read
     df = reader.options(**opts).format("text").load(root)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import payload_text
 from tickflow.schema import DEFAULT_TOPIC, PUBLISH_SCHEMA, TOPIC_SCHEMA
+from tickflow.sources.feed import ANY_AGE
 
 
 def scan_topic(
@@ -55,6 +56,7 @@ def read_topic(
         opts.setdefault("subscribe", topic)
         opts.setdefault("startingOffsets", start)
         return spark.readStream.format("kafka").options(**opts).load()
+    opts.setdefault("maxFileAge", ANY_AGE)
     return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(fmt).load(path)
 
 

@@ -10,13 +10,12 @@ each micro-batch writes small mergeable partials, tagged with its batch id:
 * ``values``: row counts per (trade_direction, trade_value), for the
   histogram, whose width depends on the range of everything seen so far.
 
-Readers merge partials by key. A batch re-run after a failure writes the same
-rows for the same batch id again, so readers first keep one row per
-(batch id, key): nothing is counted twice and nothing is deleted. Partials are
+Readers merge partials by key. A batch re-run after a failure replaces the
+folders of its own batch id, so nothing is counted twice. Partials are
 partitioned by batch id, and every few batches they are compacted into a new
 folder; readers take the latest compaction plus the batches after it, so a
 read costs the number of keys, not of batches. After each batch the seven
-panels are recomputed from the merged partials and appended as that batch's
+panels are recomputed from the merged partials and written as that batch's
 snapshot, so the latest snapshot is always current.
 """
 
@@ -35,7 +34,8 @@ from tickflow.functions import as_double, is_finite
 from tickflow.plans import dashboard
 from tickflow.plans.enrichment import enrich_trades
 from tickflow.schema import ANOMALY_THRESHOLD
-from tickflow.sources.storage import list_dirs, path_exists
+from tickflow.sources.storage import checkpoint_is_new, list_dirs, path_exists
+from tickflow.streaming.pipeline import TargetNotEmpty
 
 _DEC = T.DecimalType(38, 10)
 
@@ -205,7 +205,9 @@ def write_batch(
     snapshot: bool = True,
     compact_every: int = 50,
 ) -> None:
-    """foreachBatch body: enrich one batch of topic records and append its partials.
+    """foreachBatch body: enrich one batch of topic records and write its partials.
+
+    A batch has folders of its own, which a retry of the batch writes anew.
 
     Every ``compact_every`` batches the partials so far are compacted, so
     reads stay proportional to the number of keys, not of batches.
@@ -214,17 +216,13 @@ def write_batch(
     trades = enrich_trades(batch, threshold=threshold, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in batch_partials(trades).items():
-            df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-                "batch_id"
-            ).parquet(f"{root}/{name}")
+            df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
     finally:
         trades.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_partials(spark, root, batch_id)
     if snapshot:
-        panels(spark, root).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(f"{root}/snapshots")
+        panels(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
 
 
 def maintain_panels(
@@ -239,8 +237,12 @@ def maintain_panels(
 ) -> StreamingQuery:
     """Start the stream that keeps partials (and panel snapshots) under ``root``.
 
-    Late records count like any other; nothing is dropped for lateness.
+    Late records count like any other; nothing is dropped for lateness. A new
+    ``checkpoint`` needs a new ``root``: its batches count from 0 again and would
+    replace those of the earlier run.
     """
+    if path_exists(source.sparkSession, root) and checkpoint_is_new(source.sparkSession, checkpoint):
+        raise TargetNotEmpty(f"new checkpoint {checkpoint} but {root} already holds live panels")
     writer = (
         source.writeStream.foreachBatch(
             lambda df, batch_id: write_batch(

@@ -55,32 +55,17 @@ def keep_first_per_key(trades: DataFrame, key: Sequence[str] = TRADE_KEY) -> Dat
     return keyed.unionByName(trades.where(~_has_key(key)))
 
 
-def keep_first_within_watermark(
-    trades: DataFrame, delay: str = "6 hours", key: Sequence[str] = TRADE_KEY, time_col: str | None = None
-) -> DataFrame:
+def keep_first_within_watermark(trades: DataFrame, delay: str = "6 hours", key: Sequence[str] = TRADE_KEY) -> DataFrame:
     """Cheaper deduplication: a copy is dropped only when it arrives within
     ``delay`` of the first one, so the state holds at most ``delay`` of keys.
 
-    The watermark runs on ``time_col``, by default the log append time
-    (``timestamp``), which follows arrival: Spark drops rows older than the
-    watermark, and on append time a trade reported hours late is still new,
-    so no trade is lost for lateness. Without an append time the trade time
-    is used. Rows without a key or a time pass through unchanged.
+    The watermark runs on the time at which a record reaches this stream. No
+    record is ever late by that clock, so none is lost, also when a backlog
+    holds days of trades in any order. Rows without a key pass through unchanged.
     """
-    if time_col is None:
-        time_col = "timestamp" if "timestamp" in trades.columns else None
-    if time_col is None:
-        event_ts = F.to_timestamp(F.concat(F.col("trade_time"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
-    else:
-        event_ts = F.col(time_col)
-    staged = trades.withColumn("_event_ts", event_ts)
-    usable = _has_key(key) & F.col("_event_ts").isNotNull()
-    deduped = (
-        staged.where(usable)
-        .withWatermark("_event_ts", delay)
-        .dropDuplicatesWithinWatermark(list(key))
-    )
-    return deduped.unionByName(staged.where(~usable)).drop("_event_ts")
+    staged = trades.withColumn("_arrival", F.current_timestamp())
+    deduped = staged.where(_has_key(key)).withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(list(key))
+    return deduped.unionByName(staged.where(~_has_key(key))).drop("_arrival")
 
 
 def enrich_stream(
@@ -97,8 +82,7 @@ def enrich_stream(
     the watermark). The ``"stored"`` mode of ``run_pipeline`` deduplicates in
     the sink instead.
     """
-    keep = ["timestamp"] if dedupe == "watermark" and "timestamp" in source.columns else []
-    trades = enrich_trades(source, threshold=threshold, tz=tz, keep=keep)
+    trades = enrich_trades(source, threshold=threshold, tz=tz)
     if dedupe == "key":
         trades = keep_first_per_key(trades)
     elif dedupe == "watermark":
@@ -127,20 +111,14 @@ def write_keyed_batch(trades: DataFrame, batch_id: int, target: str, key: Sequen
     then checked only against stored rows of the batch's own trade dates
     (copies of a trade carry the same trade time), which partition pruning
     reads cheaply. Rows with a null key part bypass the check. Each row keeps
-    the id of the batch that wrote it; a batch that finds its own id already
-    stored was committed before a failure and is skipped, and one write per
-    batch is all-or-nothing, so a re-run never stores a row twice.
+    the id of the batch that wrote it. A failure can leave part of a batch in
+    the target; the re-run adds what is missing and stores no row twice.
     """
     spark = trades.sparkSession
-    stored = None
-    if path_exists(spark, target):
-        stored = spark.read.schema(_STORED_KEYS).parquet(target)
-        if stored.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
+    stored = spark.read.schema(_STORED_KEYS).parquet(target) if path_exists(spark, target) else None
     trades = with_trade_date(trades.select(*TRADE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        once = keep_first_per_key(trades, key)
-        fresh = once.where(_has_key(key))
+        fresh = trades.where(_has_key(key)).dropDuplicates(list(key))
         if stored is not None:
             dates = [r.trade_date for r in trades.select("trade_date").distinct().collect()]
             in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
@@ -148,7 +126,13 @@ def write_keyed_batch(trades: DataFrame, batch_id: int, target: str, key: Sequen
                 in_dates = in_dates | F.col("trade_date").isNull()
             stored_keys = stored.where(in_dates & _has_key(key)).select(*key).distinct()
             fresh = fresh.join(stored_keys, list(key), "left_anti")
-        out = fresh.unionByName(once.where(~_has_key(key)))
+        # fresh column identities, as rows of both parts meet again in the union
+        loose = trades.where(~_has_key(key)).select(*[F.col(c).alias(c) for c in trades.columns])
+        if stored is not None:
+            whole = T.StructType([*loose.schema.fields, T.StructField("batch_id", T.LongType())])
+            own = spark.read.schema(whole).parquet(target).where((F.col("batch_id") == batch_id) & in_dates & ~_has_key(key))
+            loose = loose.exceptAll(own.select(loose.columns))
+        out = fresh.unionByName(loose)
         out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
             "trade_date"
         ).parquet(target)
@@ -170,7 +154,7 @@ def run_pipeline(
     """Start the streaming enrichment of ``source`` into the serving table at ``target``.
 
     Refuses to start when ``checkpoint`` is new but ``target`` already holds
-    rows: a new checkpoint starts again at batch 0, and the file sink would
+    rows or the log of an earlier run, even one that wrote no rows: a new checkpoint starts again at batch 0, and the file sink would
     take the old target's batches as already written and skip them.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` for a bounded run); the default is Spark's.
@@ -180,7 +164,8 @@ def run_pipeline(
     grows in the checkpoint, and copies are removed however late they come.
     """
     spark = source.sparkSession
-    if checkpoint_is_new(spark, checkpoint) and has_rows(spark, target, TRADE_SCHEMA):
+    used = path_exists(spark, f"{target}/_spark_metadata") or has_rows(spark, target, TRADE_SCHEMA)
+    if used and checkpoint_is_new(spark, checkpoint):
         raise TargetNotEmpty(f"new checkpoint {checkpoint} but target {target} already holds rows")
     if dedupe == "stored":
         trades = enrich_trades(source, threshold=threshold, tz=tz)
