@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled in one go; a longer text is handled alone.
 SLICE_BYTES = 1 << 18
+#: Bytes that each text counts besides its own, so that a slice of short texts stays small too.
+TEXT_BYTES = 1 << 11
 
 
 def _keep(separators: bytes, lower: bool) -> bytes:
@@ -113,7 +115,7 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Iterator[p
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes + TEXT_BYTES, dtype=np.int64) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
