@@ -161,10 +161,9 @@ def test_live_partials_ignore_a_rewritten_batch(spark, small_tables, scratch):
     log, root, cp = f"{scratch}/log", f"{scratch}/panels", f"{scratch}/cp"
     stage(spark, small_tables, log, 0, 11)
     run_to_end(live.maintain_panels(log_stream(spark, log), root, cp, trigger=BOUNDED, snapshot=False))
-    batch = spark.read.parquet(f"{root}/time_direction")
-    # the same batch written twice
-    batch.write.mode("append").partitionBy("batch_id").parquet(f"{root}/time_direction")
     trades = enrich_trades(jobs.topic_records(spark, small_tables))
+    # the only batch runs again, as after a failure before its commit
+    live.write_batch(trades, 0, root, snapshot=False)
     expected = dashboard.total_trade_value(trades).collect()
     got = dashboard.total_from_partials(live.read_partials(spark, root, "time_direction")).collect()
     assert_same_rows(got, expected, "rewritten")

@@ -1,9 +1,9 @@
 """Built-in column expressions used by the trade jobs."""
 
 from tickflow.functions.numbers import (
-    SUM_DECIMAL,
+    SUM_TYPE,
+    add_up,
     as_double,
-    exact_part,
     exact_sum,
     finite_or_null,
     is_finite,
@@ -15,10 +15,10 @@ from tickflow.functions.timefmt import epoch_seconds, render_epoch_ms, wall_cloc
 from tickflow.functions.trade import is_anomaly, trade_direction, trade_value
 
 __all__ = [
-    "SUM_DECIMAL",
+    "SUM_TYPE",
+    "add_up",
     "as_double",
     "epoch_seconds",
-    "exact_part",
     "exact_sum",
     "finite_or_null",
     "is_anomaly",

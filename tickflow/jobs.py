@@ -3,7 +3,7 @@
 Every job takes ``(spark, tables)``, where ``tables`` is a folder holding
 ``trade_topic.parquet`` (the message log), ``trade_index.parquet`` (the
 serving table) and ``feed_lines.parquet`` (captured feed lines). Batch jobs
-return lazy DataFrames; streaming jobs run their stream to completion
+return DataFrames to run (the snapshot computes its shared parts at once); streaming jobs run their stream to completion
 (``availableNow``) under a new folder inside the session's checkpoint folder
 and return what the sink holds as a batch DataFrame.
 """
@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import payload_text, render_epoch_ms
-from tickflow.plans import audits, dashboard, explore
+from tickflow.plans import audits, dashboard, explore, sequences
 from tickflow.plans.enrichment import enrich_trades, parse_trades, trade_keys
 from tickflow.schema import PUBLISH_SCHEMA
 from tickflow.sources import topic as topic_source
-from tickflow.sources.serving import compact, read_stored, read_trades
+from tickflow.sources.serving import compact, export_documents, read_days, read_stored, read_trades, store_by_date
 from tickflow.sources.storage import new_work_dir
 from tickflow.streaming import live
-from tickflow.streaming.live import maintain_panels
+from tickflow.streaming.candles import maintain_candles, read_candles
 from tickflow.streaming.pipeline import run_pipeline, run_to_end
 from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
-from tickflow.streaming.upsert import merged_view
+from tickflow.streaming.upsert import new_trades
 
 DEFAULT_REPLAY_START = "2025-06-06T12:00:00Z"
 
@@ -303,63 +303,68 @@ def topic_subscribe_earliest(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(delivered.schema).parquet(f"{work}/delivered")
 
 
-def _live_root(spark: SparkSession, tables: str) -> str:
+def _live_root(spark: SparkSession, tables: str, names=live.ALL_PANELS, **params) -> str:
     """Run the live-panel stream over the topic into a new folder; return the folder."""
     work = new_work_dir(spark, "live")
     root = f"{work}/panels"
-    run_to_end(maintain_panels(topic_stream(spark, tables), root, f"{work}/checkpoint", trigger=BOUNDED))
+    source = topic_stream(spark, tables)
+    run_to_end(live.maintain_panels(source, root, f"{work}/checkpoint", trigger=BOUNDED, names=names, **params))
     return root
 
 
 def live_panel_partials(spark: SparkSession, tables: str) -> DataFrame:
     """Live partials: per-second, per-direction counts and sums merged over all stream batches."""
-    return live.partials_view(spark, _live_root(spark, tables))
+    return live.partials_view(spark, _live_root(spark, tables, ["total_trade_value"], snapshot=False))
 
 
 def live_sell_price_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Live partials: sell-trade counts per exact price, from which the live median is read."""
-    return live.sell_prices_view(spark, _live_root(spark, tables))
+    return live.sell_prices_view(spark, _live_root(spark, tables, ["median_sell_price"], snapshot=False))
 
 
-def _live_panel(spark: SparkSession, tables: str, kind: str, panel, **params) -> DataFrame:
-    """Run the live-panel stream, then build one panel from its merged ``kind`` partials."""
-    root = _live_root(spark, tables)
-    return panel(live.read_partials(spark, root, kind), **params)
+def _live_panel(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Keep one panel current from the topic stream; return what its last batch wrote."""
+    return dashboard.panel_of(live.latest_snapshot(spark, _live_root(spark, tables, [name])), name)
 
 
 def live_median_sell_price(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard number: exact median sell price over everything streamed."""
-    return _live_panel(spark, tables, "sell_prices", dashboard.median_from_price_counts)
+    return _live_panel(spark, tables, "median_sell_price")
 
 
 def live_total_trade_value(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard number: total traded value over everything streamed."""
-    return _live_panel(spark, tables, "time_direction", dashboard.total_from_partials)
+    return _live_panel(spark, tables, "total_trade_value")
 
 
 def live_value_share_by_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard donut: value per direction, top five plus Other, with shares."""
-    return _live_panel(spark, tables, "time_direction", dashboard.share_from_partials)
+    return _live_panel(spark, tables, "value_share_by_direction")
 
 
 def live_top_seconds_by_quantity(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard bars: the five seconds with the most quantity plus Other."""
-    return _live_panel(spark, tables, "time_direction", dashboard.quantity_from_partials)
+    return _live_panel(spark, tables, "top_seconds_by_quantity")
 
 
 def live_busiest_seconds(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard line: the three busiest seconds plus Other."""
-    return _live_panel(spark, tables, "time_direction", dashboard.busiest_from_partials)
+    return _live_panel(spark, tables, "busiest_seconds")
 
 
 def live_avg_value_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard bars: average value per automatic bucket, top three directions plus Other."""
-    return _live_panel(spark, tables, "values", dashboard.histogram_from_values, weight="trade_count")
+    return _live_panel(spark, tables, "avg_value_histogram")
 
 
 def live_activity_by_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Live dashboard area chart: top hundred seconds plus Other, split by direction."""
-    return _live_panel(spark, tables, "time_direction", dashboard.activity_from_partials)
+    return _live_panel(spark, tables, "activity_by_direction")
+
+
+def live_dashboard_filtered(spark: SparkSession, tables: str, symbol: str = "ZORUSDQ") -> DataFrame:
+    """The whole dashboard kept current from the stream for one symbol, matched exactly."""
+    return live.latest_snapshot(spark, _live_root(spark, tables, where=F.col("symbol") == symbol))
 
 
 def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -391,12 +396,69 @@ def serving_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def index_upsert_from_topic(spark: SparkSession, tables: str) -> DataFrame:
-    """The serving table after merging in topic trades whose key it does not hold.
+    """The serving table with the topic trades whose key it lacks, written to a folder beside it."""
+    added = f"{new_work_dir(spark, 'upsert')}/added"
+    stored = serving_trades(spark, tables)
+    new_trades(stored, enrich_trades(topic_records(spark, tables))).write.parquet(added)
+    return stored.unionByName(read_trades(spark, added))
+
+
+def keyed_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the topic stream into a filled serving table, adding only trades it lacks on their date."""
+    work = new_work_dir(spark, "keyed-upsert")
+    target = f"{work}/serving"
+    store_by_date(stored_trades(spark, tables), target)
+    source = topic_stream(spark, tables)
+    run_to_end(run_pipeline(source, target, f"{work}/checkpoint", trigger=BOUNDED, dedupe="stored", per_date=True))
+    return read_trades(spark, target)
+
+
+def serving_table_date_prune(
+    spark: SparkSession, tables: str, first: str = "2025-06-04", last: str = "2025-06-05"
+) -> DataFrame:
+    """Stored trades of a range of trade dates, read from a table partitioned by date."""
+    target = f"{new_work_dir(spark, 'by-date')}/serving"
+    store_by_date(stored_trades(spark, tables), target)
+    return read_days(spark, target, first, last)
+
+
+def serving_table_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite the serving table into a new target that stores each trade once."""
+    target = f"{new_work_dir(spark, 'repair')}/serving"
+    audits.once_per_trade(stored_trades(spark, tables)).write.parquet(target)
+    return read_stored(spark, target)
+
+
+def index_document_export(
+    spark: SparkSession, tables: str, fmt: str = "json", options: dict | None = None
+) -> DataFrame:
+    """Export the serving table as documents for a search index; returns them read back."""
+    target = f"{new_work_dir(spark, 'documents')}/export"
+    stored = stored_trades(spark, tables)
+    export_documents(stored, target, fmt, options)
+    return spark.read.schema(stored.drop("batch_id").schema).format(fmt).options(**(options or {})).load(target)
+
+
+def live_minute_candles(spark: SparkSession, tables: str) -> DataFrame:
+    """One-minute price candles per symbol, kept current from the topic stream."""
+    work = new_work_dir(spark, "candles")
+    run_to_end(maintain_candles(topic_stream(spark, tables), f"{work}/live", f"{work}/checkpoint", trigger=BOUNDED))
+    return read_candles(spark, f"{work}/live")
+
+
+def trade_id_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranges of trade ids that neither the topic nor the serving table holds: lost trades."""
+    return sequences.trade_id_gaps(trade_keys(topic_records(spark, tables)), serving_trades(spark, tables))
+
+
+def price_jump_alerts(spark: SparkSession, tables: str, limit: float = 0.02) -> DataFrame:
+    """Stored trades whose price jumps from the same symbol's previous trade."""
+    return sequences.price_jumps(stored_trades(spark, tables), limit)
+
 
-    Returned lazily as stored rows plus new rows; ``streaming.upsert.append_new_trades``
-    performs the same merge as an append into a target folder.
-    """
-    return merged_view(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables)))
+def reprocess_cutover_diff(spark: SparkSession, tables: str, threshold: float = 100250.0) -> DataFrame:
+    """Trades and columns in which the reprocessed topic differs from the serving table."""
+    return audits.table_differences(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables), threshold=threshold))
 
 
 def symbol_spelling_audit(spark: SparkSession, tables: str) -> DataFrame:

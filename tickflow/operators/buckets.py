@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import exact_part, is_finite
+from tickflow.functions import add_up, as_double, exact_sum, is_finite
 
 # Mantissas of the "nice" widths: a width is d * 10^k for one of these d.
 NICE_STEPS = (1, 2, 5)
@@ -60,13 +60,13 @@ def histogram_parts(
 ) -> DataFrame:
     """Per group and bucket of the finite values: ``_bucket``, ``trade_count``, ``_sum``.
 
-    ``_sum`` is an exact decimal sum, so buckets can be merged (for example
+    ``_sum`` is a partial sum, so buckets can be merged (for example
     into an Other series) before averages are taken.
     """
     v = F.col(value)
     finite = df.where(is_finite(v))
     return finite.groupBy(*group, bucket_index(v, width).alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("trade_count"), F.sum(exact_part(v)).alias("_sum")
+        F.count(F.lit(1)).alias("trade_count"), exact_sum(v).alias("_sum")
     )
 
 
@@ -91,7 +91,7 @@ def range_buckets(
     for i, (lo, hi) in enumerate(ranges):
         inside = (v >= F.lit(float(lo))) & (v < F.lit(float(hi)))
         aggs.append(F.count(F.when(inside, F.lit(1))).alias(f"_n{i}"))
-        aggs.append(F.sum(F.when(inside, exact_part(v))).alias(f"_s{i}"))
+        aggs.append(exact_sum(F.when(inside, v)).alias(f"_s{i}"))
     totals = finite.agg(*aggs)
     rows = F.array(
         *[
@@ -99,7 +99,7 @@ def range_buckets(
                 F.lit(float(lo)).alias("range_from"),
                 F.lit(float(hi)).alias("range_to"),
                 F.col(f"_n{i}").alias("trade_count"),
-                F.try_divide(F.col(f"_s{i}").cast("double"), F.col(f"_n{i}").cast("double")).alias("avg_value"),
+                F.try_divide(as_double(F.col(f"_s{i}")), F.col(f"_n{i}").cast("double")).alias("avg_value"),
             )
             for i, (lo, hi) in enumerate(ranges)
         ]
@@ -125,5 +125,63 @@ def histogram(
         *group,
         bucket_start(F.col("_bucket"), w).alias("bucket_start"),
         "trade_count",
-        F.try_divide(F.col("_sum").cast("double"), F.col("trade_count").cast("double")).alias("avg_value"),
+        F.try_divide(as_double(F.col("_sum")), F.col("trade_count").cast("double")).alias("avg_value"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Histograms of growing data
+#
+# The automatic width is known only once all values are. So each batch counts its
+# values at every width that can still be chosen: from its own automatic width up
+# to the first width above all its values, beyond which the buckets (0 and -1) stay
+# the same. That is a few hundred rows, however many values the batch holds.
+
+
+def _width_ladder(lo: Column, hi: Column) -> Column:
+    """Ascending nice widths from that of [lo, hi] to the first above |lo| and |hi|; null if lo = hi."""
+    top = F.greatest(F.abs(lo), F.abs(hi))
+    own = nice_width(lo, hi)
+    decades = F.sequence(F.floor(F.log10(own)) - 1, F.floor(F.log10(top)) + 2)
+    widths = F.flatten(F.transform(decades, lambda k: F.array(*[_pow10(k) * F.lit(float(d)) for d in NICE_STEPS])))
+    first_above = F.array_min(F.filter(widths, lambda w: w > top))
+    return F.when(hi > lo, F.filter(widths, lambda w: (w >= own) & (w <= first_above)))
+
+
+def ladder_parts(df: DataFrame, value: str, group: str) -> DataFrame:
+    """Counts and sums per ``group``, width and bucket, for every width still possible.
+
+    A batch with one distinct value keeps that value (``lo``) and no width.
+    """
+    v = F.col(value)
+    finite = df.where(is_finite(v))
+    lo, hi = F.col("lo"), F.col("hi")
+    found = finite.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    found = found.select(F.struct(lo, hi, _width_ladder(lo, hi).alias("widths"))).scalar()
+    rows = finite.select(group, value, found.alias("found")).select(
+        group, value, "found.lo", "found.hi", F.element_at("found.widths", -1).alias("top"), F.explode_outer("found.widths").alias("width")
+    )
+    return rows.groupBy(group, "lo", "hi", "top", "width", bucket_index(v, F.col("width")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("trade_count"), exact_sum(v).alias("value_sum")
+    )
+
+
+def merge_ladders(parts: DataFrame, group: str, final: bool = False) -> DataFrame:
+    """Merges ``ladder_parts`` of several batches into those of all their values.
+
+    With ``final`` only the automatic width of all values is kept.
+    """
+    lo, hi = F.col("lo"), F.col("hi")
+    found = parts.agg(F.min(lo).alias("lo"), F.max(hi).alias("hi"))
+    widths = F.array(nice_width(lo, hi)) if final else _width_ladder(lo, hi)
+    found = found.select(F.struct(lo, hi, widths.alias("widths"))).scalar()
+    rows = parts.withColumn("found", found).withColumn("wanted", F.explode_outer("found.widths"))
+    # widths are powers of ten times 1, 2 or 5: a small tolerance tells them apart safely
+    same = F.abs(F.col("width") / F.least("wanted", "top") - 1) < 1e-9
+    bucket = F.when(F.col("width").isNull(), bucket_index(lo, F.col("wanted"))).otherwise(F.col("bucket"))
+    rows = rows.where(F.col("width").isNull() | same).select(
+        group, "found.lo", "found.hi", F.element_at("found.widths", -1).alias("top"), F.col("wanted").alias("width"),
+        bucket.alias("bucket"), "trade_count", "value_sum",
+    )
+    keys = (group, "lo", "hi", "top", "width", "bucket")
+    return rows.groupBy(*keys).agg(add_up(rows, "trade_count"), add_up(rows, "value_sum"))

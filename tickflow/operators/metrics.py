@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import as_double, exact_part, ratio
+from tickflow.functions import as_double, exact_sum, finite_or_null, ratio
 from tickflow.operators.quantile import approx_median, exact_median
 
 
@@ -16,13 +16,12 @@ def count_rows() -> Column:
 
 def total(field: str) -> Column:
     """Exact sum of the finite values of ``field`` as a double; 0 when none."""
-    return as_double(F.sum(exact_part(F.col(field))))
+    return as_double(exact_sum(F.col(field)))
 
 
 def average(field: str) -> Column:
     """Mean of the finite values of ``field`` (exact sum over count); null when none."""
-    part = exact_part(F.col(field))
-    return ratio(F.sum(part), F.count(part))
+    return ratio(as_double(exact_sum(F.col(field))), F.count(finite_or_null(F.col(field))))
 
 
 def median(df: DataFrame, field: str, exact: bool = True) -> DataFrame:

@@ -2,16 +2,14 @@
 
 Spark's ``median``/``percentile`` keep every distinct value of a group in one
 aggregation buffer, and a global median merges them all in a single task.
-``exact_median`` instead ranks values with the work spread across tasks:
+``exact_median`` narrows the search instead, in three passes over the values:
 
-1. count rows per distinct value (two-phase aggregate, so a value repeated
-   in a third of all rows is one row per map task);
-2. range-partition the distinct values and take running counts inside each
-   partition, checkpointed so every later step sees the same partition ids;
-3. turn the per-partition totals (one row per partition and group) into
-   offsets, broadcast them, and pick the values at the middle ranks.
+1. count the values per cell of a fixed logarithmic scale and find the one or two
+   cells that hold the middle ranks;
+2. cut these cells into equal parts and find the parts that hold them;
+3. rank the distinct values of these parts.
 
-Memory per task is bounded by the range partition size, not by the group.
+Only counts are shuffled in the first two passes, and few values in the last.
 """
 
 from __future__ import annotations
@@ -22,77 +20,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Cells of the logarithmic scale while values grow by a factor of e.
+CELLS = 256
+#: Equal parts of a cell.
+PARTS = 65536
+
 
 def _valid(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v)
 
 
-def value_counts(
-    df: DataFrame, value: str, group: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """Rows (or summed weights) per group and distinct non-null, non-NaN value."""
-    w = F.col(weight) if weight else F.lit(1)
-    v = F.col(value)
-    return (
-        df.where(_valid(v))
-        .groupBy(*group, value)
-        .agg(F.sum(w).cast("long").alias("_count"))
-        .where(F.col("_count") > 0)
-    )
-
-
-def median_from_counts(
-    counts: DataFrame,
-    value: str,
-    group: Sequence[str] = (),
-    partitions: int | None = None,
-    max_groups: int | None = None,
-) -> DataFrame:
-    """Exact median per group from (group, value, _count) rows.
+def _holding_middle(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Rows whose ranks include a middle one of ``_total`` (two rows at most).
 
-    The middle value for an odd count, the mean of the two middle values for
-    an even count. Groups without values give no row.
+    ``_count`` values stand behind a row, ``_before`` values come before all rows of
+    ``within``; the result's ``_before`` counts those before the row itself.
     """
-    group = list(group)
-    spark = counts.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(nparts, *group, value).withColumn("_part", F.spark_partition_id())
-    running = Window.partitionBy("_part", *group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = ranged.withColumn("_upto", F.sum("_count").over(running))
-    if spark.sparkContext.getCheckpointDir():
-        # Both uses below must see the same partition ids. A reliable
-        # checkpoint computes them once (one row per distinct value) and cuts
-        # the lineage; without a checkpoint folder the two uses share one
-        # exchange through Spark's exchange reuse.
-        local = local.checkpoint(eager=True)
-
-    part_totals = local.groupBy("_part", *group).agg(F.max("_upto").alias("_in_part"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        F.col("_part").alias("_o_part"),
-        *[F.col(g).alias(f"_o_{g}") for g in group],
-        F.coalesce(F.sum("_in_part").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_in_part").over(Window.partitionBy(*group)).alias("_n"),
-    )
-    if max_groups is not None:
-        # one row per range partition and group: bounded by nparts * max_groups
-        offsets = F.broadcast(offsets)
-    on = [local["_part"] == offsets["_o_part"]] + [local[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]
-    joined = local.join(offsets, reduce(lambda a, b: a & b, on))
-
-    hi = F.col("_offset") + F.col("_upto")
-    lo = hi - F.col("_count")
-    n = F.col("_n")
-    k_low = F.floor((n + 1) / 2)
-    k_high = F.floor(n / 2) + 1
-    v = F.col(value)
-    picked = joined.groupBy(*group).agg(
-        F.max(F.when((lo < k_low) & (k_low <= hi), v)).alias("_low"),
-        F.max(F.when((lo < k_high) & (k_high <= hi), v)).alias("_high"),
-    )
-    return picked.select(*group, ((F.col("_low") + F.col("_high")) / 2).alias("median"))
+    running = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_upto", F.col("_before") + F.sum("_count").over(running))
+    ranked = ranked.withColumn("_before", F.col("_upto") - F.col("_count"))
+    low, high = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")
+    return ranked.where((F.col("_before") < high) & (F.col("_upto") >= low)).drop("_upto", "_count")
 
 
 def exact_median(
@@ -104,12 +52,38 @@ def exact_median(
 ) -> DataFrame:
     """Exact median of ``value`` per group (null and NaN values ignored).
 
-    ``weight`` names a column of row multiplicities, so pre-aggregated counts
+    The middle value for an odd count, the mean of the two middle values for an even
+    one. ``weight`` names a column of row multiplicities, so pre-aggregated counts
     (such as per-price partials of a stream) give the same median as the rows
-    they stand for. Returns ``group`` columns and ``median``.
+    they stand for. ``max_groups`` is a proven bound on the number of groups; the
+    search then broadcasts two rows per group. Returns ``group`` columns and ``median``.
     """
-    counts = value_counts(df, value, group, weight)
-    return median_from_counts(counts, value, group, max_groups=max_groups)
+    group = list(group)
+    v = F.col(value).cast("double")
+    # infinite values get the last cell of their sign
+    cell = F.signum("_v") * F.floor(F.least(F.log1p(F.abs("_v")), F.lit(1000.0)) * CELLS)
+    rows = df.where(_valid(v)).select(*group, v.alias("_v"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
+    rows = rows.where("_w > 0").withColumn("_cell", cell)
+    part = F.when(F.col("_hi") > F.col("_lo"), F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * PARTS)).otherwise(0)
+
+    def inside(found: DataFrame) -> DataFrame:
+        keys = [*group, "_cell"]
+        found = found.withColumnsRenamed({k: f"_in{i}" for i, k in enumerate(keys)})
+        on = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(found[f"_in{i}"]) for i, k in enumerate(keys)])
+        return rows.join(F.broadcast(found) if max_groups else found, on).drop(*[f"_in{i}" for i in range(len(keys))])
+
+    count = F.sum("_w").alias("_count")
+    cells = rows.groupBy(*group, "_cell").agg(count, F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    cells = cells.withColumn("_total", F.sum("_count").over(Window.partitionBy(*group))).withColumn("_before", F.lit(0).cast("long"))
+    cells = _holding_middle(cells, group, "_cell")
+
+    known = [*group, "_cell", "_lo", "_hi", "_total", "_before"]
+    parts = inside(cells).groupBy(*known, part.alias("_part")).agg(count)
+    parts = _holding_middle(parts, [*group, "_cell"], "_part")
+
+    values = inside(parts).where(part == F.col("_part")).groupBy(*known, "_part", "_v").agg(count)
+    values = _holding_middle(values, [*group, "_cell", "_part"], "_v")
+    return values.groupBy(*group).agg(((F.min("_v") + F.max("_v")) / 2).alias("median"))
 
 
 def median_value(df: DataFrame, value: str, weight: str | None = None) -> Column:

@@ -1,7 +1,7 @@
 """Top-N buckets with an "Other" bucket, flat or nested inside parent buckets.
 
 All functions take pre-aggregated input: one row per bucket key holding
-additive parts (counts, exact decimal sums). Ranking uses a metric computed
+additive parts (counts, partial sums). Ranking uses a metric computed
 from those parts, so Other is always derived from sums and counts, never from
 averages of averages.
 
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions import exact_part
+from tickflow.functions import add_up, as_double, exact_sum, finite_or_null
 
 OTHER = "Other"
 
@@ -82,7 +82,7 @@ def top_with_other(
     rest = flagged.where(F.col("_is_top").isNull())
     other = (
         rest.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_keys"), *[F.sum(p).alias(p) for p in parts])
+        .agg(F.count(F.lit(1)).alias("_keys"), *[add_up(agg, p) for p in parts])
         .where(F.col("_keys") > 0)
         .select(*group, F.lit(other_label).alias(key), F.lit(True).alias(flag), *parts)
     )
@@ -138,12 +138,12 @@ def nested_top(
     then restricts the rows that are split. Outer Other is folded and
     re-aggregated before the inner keys are ranked.
     """
-    outer_tot = agg.groupBy(outer).agg(*[F.sum(p).alias(p) for p in parts])
+    outer_tot = agg.groupBy(outer).agg(*[add_up(agg, p) for p in parts])
     winners = top_keys(outer_tot, outer, metric, outer_n)
     folded = fold_outer(agg, outer, winners, flag=outer_flag, other_label=other_label)
     if inner_where is not None:
         folded = folded.where(inner_where)
-    merged = folded.groupBy(outer, outer_flag, inner).agg(*[F.sum(p).alias(p) for p in parts])
+    merged = folded.groupBy(outer, outer_flag, inner).agg(*[add_up(agg, p) for p in parts])
     if inner_n is None:
         return merged
     return top_with_other(
@@ -186,16 +186,16 @@ def top_terms(
     returned. Output: ``key``, ``is_other`` and ``value``.
     """
     rows = df if missing else df.where(F.col(key).isNotNull())
-    part = exact_part(F.col(field)) if field else None
+    values = F.col(field) if field else F.lit(None).cast("double")
     agg = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
-        (F.sum(part) if part is not None else F.lit(None)).alias("_s"),
-        (F.count(part) if part is not None else F.lit(0)).alias("_c"),
+        exact_sum(values).alias("_s"),
+        F.count(finite_or_null(values)).alias("_c"),
     )
     value = {
         "count": lambda: F.col("_n"),
-        "sum": lambda: F.coalesce(F.col("_s"), F.lit(0)),
-        "avg": lambda: F.try_divide(F.col("_s").cast("double"), F.col("_c").cast("double")),
+        "sum": lambda: as_double(F.col("_s")),
+        "avg": lambda: F.try_divide(as_double(F.col("_s")), F.col("_c").cast("double")),
     }[metric]
     out = top_with_other(agg, key, ["_n", "_s", "_c"], value, n)
     if not other:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions import is_finite, trade_direction, trade_value
 from tickflow.plans.enrichment import enrich_parsed, fence, parse_trades, trade_keys
-from tickflow.schema import ANOMALY_THRESHOLD
+from tickflow.schema import ANOMALY_THRESHOLD, TRADE_COLUMNS
 
 KEY = ("symbol", "trade_timestamp")
 
@@ -152,3 +153,32 @@ def validated(records: DataFrame, threshold: float = ANOMALY_THRESHOLD, tz: str
     parsed = parse_trades(records, keep=keep, keys_present=True)
     enriched = enrich_parsed(parsed, threshold=threshold, tz=tz, keep=[*keep, "keys_present"])
     return fence(enriched.withColumn("reason", quarantine_reason()).drop("keys_present"))
+
+
+def once_per_trade(stored: DataFrame) -> DataFrame:
+    """The stored table with each trade's first row only: least batch id, then least document id.
+
+    Rows whose key has a null part cannot be told apart and all stay.
+    """
+    has_key = F.col("symbol").isNotNull() & F.col("trade_timestamp").isNotNull()
+    first = F.min_by(F.struct(*stored.columns), F.struct("batch_id", "doc_id"))
+    keyed = stored.where(has_key).groupBy(*KEY).agg(first.alias("_first")).select("_first.*")
+    return keyed.unionByName(stored.where(~has_key))
+
+
+def table_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trade and column where two serving tables hold different sets of values.
+
+    Only trades that both tables hold are compared. Tables are first reduced to distinct rows;
+    trades whose rows all stand in both then need no look at their columns.
+    """
+    columns = [c for c in TRADE_COLUMNS if c not in KEY]
+    sides = [_keyed(t).select(*KEY, *columns, F.lit(bit).alias("_side")) for bit, t in ((1, old), (2, new))]
+    rows = sides[0].unionByName(sides[1]).groupBy(*KEY, *columns).agg(F.bit_or("_side").alias("_side"))
+    trades = rows.groupBy(*KEY).agg(F.bit_or("_side").alias("_any"), F.bit_and("_side").alias("_all"))
+    unlike = rows.join(trades.where("_any = 3 and _all != 3").select(*KEY), list(KEY), "left_semi")
+    # 0.0 and -0.0 are one number
+    text = [F.col(c) + F.lit(0.0) if unlike.schema[c].dataType == T.DoubleType() else F.col(c) for c in columns]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), x.cast("string").alias("_value")) for c, x in zip(columns, text)])
+    values = unlike.select(*KEY, "_side", F.inline(pairs)).groupBy(*KEY, "column_name", "_value").agg(F.bit_or("_side").alias("_side"))
+    return values.where("_side != 3").select(*KEY, "column_name").distinct()

@@ -6,25 +6,24 @@ mergeable partials: counts and exact sums per (trade_time, trade_direction).
 The batch panels build it from the serving table; the live panels merge it
 from per-batch stream output. Either way the panel code is the same.
 
-The median panel reads per-price counts and the histogram panel per-value
-counts, for the same reason.
+The live median reads per-price counts and the live histogram merged buckets,
+for the same reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import as_double, exact_part, is_finite, ratio
-from tickflow.operators.buckets import bucket_start, nice_width
+from tickflow.functions import add_up, as_double, exact_sum, ratio
+from tickflow.operators.buckets import auto_width, bucket_start, histogram_parts
 from tickflow.operators.filters import apply_where, match
 from tickflow.operators.quantile import exact_median
 from tickflow.operators.topn import fold_outer, nested_top, top_keys, top_with_other, with_share
 
-def _zero(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0))
-
-
 # ---------------------------------------------------------------------------
 # Partials
 
@@ -33,14 +32,14 @@ def partials(trades: DataFrame, keys: tuple[str, ...] = ("trade_time", "trade_di
     """Counts and exact sums per key (by default per trade_time and trade_direction).
 
     A null key is a key of its own. Sums skip null, NaN and infinite values
-    and are exact decimals, so partials from different batches, or at a finer
-    key, merge by plain addition. Panels take partials at any key that holds
+    and are partial sums, so partials from different batches, or at a finer
+    key, merge by ``add_up``. Panels take partials at any key that holds
     the columns they group by; Spark drops the sums a panel does not use.
     """
     return trades.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum(exact_part(F.col("quantity"))).alias("quantity_sum"),
-        F.sum(exact_part(F.col("trade_value"))).alias("value_sum"),
+        exact_sum(F.col("quantity")).alias("quantity_sum"),
+        exact_sum(F.col("trade_value")).alias("value_sum"),
     )
 
 
@@ -61,16 +60,16 @@ def sell_price_counts(trades: DataFrame) -> DataFrame:
 
 
 def total_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.agg(as_double(F.sum("value_sum")).alias("total_value"))
+    return partials.agg(add_up(partials, "value_sum")).select(as_double(F.col("value_sum")).alias("total_value"))
 
 
 def share_from_partials(partials: DataFrame, n: int = 5) -> DataFrame:
     by_dir = (
         partials.where(F.col("trade_direction").isNotNull())
         .groupBy("trade_direction")
-        .agg(F.sum("value_sum").alias("value_sum"))
+        .agg(add_up(partials, "value_sum"))
     )
-    top = top_with_other(by_dir, "trade_direction", ["value_sum"], lambda: _zero("value_sum"), n)
+    top = top_with_other(by_dir, "trade_direction", ["value_sum"], lambda: as_double(F.col("value_sum")), n)
     out = top.select("trade_direction", "is_other", as_double(F.col("value_sum")).alias("total_value"))
     return with_share(out, "total_value")
 
@@ -79,9 +78,9 @@ def quantity_from_partials(partials: DataFrame, n: int = 5) -> DataFrame:
     by_time = (
         partials.where(F.col("trade_time").isNotNull())
         .groupBy("trade_time")
-        .agg(F.sum("quantity_sum").alias("quantity_sum"))
+        .agg(add_up(partials, "quantity_sum"))
     )
-    top = top_with_other(by_time, "trade_time", ["quantity_sum"], lambda: _zero("quantity_sum"), n)
+    top = top_with_other(by_time, "trade_time", ["quantity_sum"], lambda: as_double(F.col("quantity_sum")), n)
     return top.select("trade_time", "is_other", as_double(F.col("quantity_sum")).alias("total_quantity"))
 
 
@@ -119,44 +118,32 @@ def activity_from_partials(partials: DataFrame, outer_n: int = 100, inner_n: int
 def median_from_price_counts(price_counts: DataFrame) -> DataFrame:
     """Exact median of the prices that ``price_counts`` (price, trade_count) stands for."""
     med = exact_median(price_counts, "price", weight="trade_count", max_groups=1)
-    return med.agg(F.max("median").alias("median_price"))
+    return med.select(F.col("median").alias("median_price"))
 
 
-def histogram_from_values(
-    values: DataFrame, weight: str | None = None, n: int = 3, max_bars: int = 100
-) -> DataFrame:
-    """Average value per automatic bucket for the top ``n`` directions plus Other.
+def value_buckets(trades: DataFrame, max_bars: int = 100) -> DataFrame:
+    """Counts and sums of the finite values per direction and bucket of the automatic ``width``."""
+    width = auto_width(trades, "trade_value", max_bars)
+    parts = histogram_parts(trades, "trade_value", width, ["trade_direction"])
+    return parts.select(
+        "trade_direction", width.alias("width"), F.col("_bucket").alias("bucket"), "trade_count", F.col("_sum").alias("value_sum")
+    )
 
-    ``values`` holds ``trade_direction`` and ``trade_value`` (and optionally a
-    row-count ``weight``). Directions are ranked by their average value; the
-    width comes from the min and max over all finite values and serves every
-    series.
+
+def histogram_from_buckets(buckets: DataFrame, n: int = 3) -> DataFrame:
+    """Average value per bucket for the top ``n`` directions plus Other.
+
+    ``buckets`` holds ``value_buckets``, all of one width. Directions are ranked by
+    their average value.
     """
-    v = F.col("trade_value")
-    w = F.col(weight) if weight else F.lit(1)
-    finite = values.where(is_finite(v))
-    bounds = finite.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    width = bounds.select(nice_width(F.col("lo"), F.col("hi"), max_bars)).scalar()
-    bucketed = finite.select(
-        "trade_direction",
-        F.floor(v / width).alias("_bucket"),
-        w.cast("long").alias("_n"),
-        (exact_part(v) * w).alias("_sum"),
-    )
-    parts = bucketed.groupBy("trade_direction", "_bucket").agg(
-        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")
-    )
-    per_dir = parts.groupBy("trade_direction").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-    winners = top_keys(per_dir, "trade_direction", lambda: ratio(F.col("_sum"), F.col("_n")), n)
-    folded = fold_outer(parts, "trade_direction", winners)
-    merged = folded.groupBy("trade_direction", "is_other", "_bucket").agg(
-        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")
-    )
+    parts = ("trade_count", "value_sum")
+    average = lambda: ratio(as_double(F.col("value_sum")), F.col("trade_count"))
+    per_dir = buckets.groupBy("trade_direction").agg(*[add_up(buckets, p) for p in parts])
+    winners = top_keys(per_dir, "trade_direction", average, n)
+    folded = fold_outer(buckets, "trade_direction", winners)
+    merged = folded.groupBy("trade_direction", "is_other", "width", "bucket").agg(*[add_up(buckets, p) for p in parts])
     return merged.select(
-        "trade_direction",
-        "is_other",
-        bucket_start(F.col("_bucket"), width).alias("bucket_start"),
-        ratio(F.col("_sum"), F.col("_n")).alias("avg_value"),
+        "trade_direction", "is_other", bucket_start(F.col("bucket"), F.col("width")).alias("bucket_start"), average().alias("avg_value")
     )
 
 
@@ -166,13 +153,14 @@ def histogram_from_values(
 
 def median_sell_price(trades: DataFrame, where: Column | None = None) -> DataFrame:
     """Exact median price of sell trades (``market_status`` true); one row."""
-    return median_from_price_counts(sell_price_counts(apply_where(trades, where)))
+    sells = match(apply_where(trades, where), "market_status", True)
+    return exact_median(sells, "price", max_groups=1).select(F.col("median").alias("median_price"))
 
 
 def total_trade_value(trades: DataFrame, where: Column | None = None) -> DataFrame:
     """Exact sum of the finite ``trade_value`` over all rows; 0 when none."""
     t = apply_where(trades, where)
-    return t.agg(as_double(F.sum(exact_part(F.col("trade_value")))).alias("total_value"))
+    return t.agg(as_double(exact_sum(F.col("trade_value"))).alias("total_value"))
 
 
 def value_share_by_direction(trades: DataFrame, where: Column | None = None, n: int = 5) -> DataFrame:
@@ -195,8 +183,7 @@ def avg_value_histogram(
 ) -> DataFrame:
     """Top ``n`` directions by average value plus Other, each split into
     automatic equal-width value buckets with the average value per bucket."""
-    t = apply_where(trades, where)
-    return histogram_from_values(t.select("trade_direction", "trade_value"), n=n, max_bars=max_bars)
+    return histogram_from_buckets(value_buckets(apply_where(trades, where), max_bars), n)
 
 
 def activity_by_direction(
@@ -254,38 +241,52 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def panels_from_parts(
-    partials: DataFrame, price_counts: DataFrame, values: DataFrame, weight: str | None, share_partials: bool = True
-) -> DataFrame:
-    """All seven panels, tagged with their name, as one long result."""
-    if share_partials:
-        partials = materialize(partials)
-    parts = [
-        _tagged(median_from_price_counts(price_counts), "median_sell_price", "median_price"),
-        _tagged(total_from_partials(partials), "total_trade_value", "total_value"),
-        _tagged(share_from_partials(partials), "value_share_by_direction", "total_value"),
-        _tagged(quantity_from_partials(partials), "top_seconds_by_quantity", "total_quantity"),
-        _tagged(busiest_from_partials(partials), "busiest_seconds", "trade_count"),
-        _tagged(histogram_from_values(values, weight=weight), "avg_value_histogram", "avg_value"),
-        _tagged(activity_from_partials(partials), "activity_by_direction", "trade_count"),
+#: Each panel: the parts it reads, the function over them, and its columns.
+PANELS = {
+    "median_sell_price": ("sell_prices", median_from_price_counts, ("median_price",)),
+    "total_trade_value": ("time_direction", total_from_partials, ("total_value",)),
+    "value_share_by_direction": ("time_direction", share_from_partials, ("trade_direction", "is_other", "total_value", "share")),
+    "top_seconds_by_quantity": ("time_direction", quantity_from_partials, ("trade_time", "is_other", "total_quantity")),
+    "busiest_seconds": ("time_direction", busiest_from_partials, ("trade_time", "is_other", "trade_count")),
+    "avg_value_histogram": ("values", histogram_from_buckets, ("trade_direction", "is_other", "bucket_start", "avg_value")),
+    "activity_by_direction": (
+        "time_direction",
+        activity_from_partials,
+        ("trade_time", "is_other", "trade_direction", "is_other_direction", "trade_count"),
+    ),
+}
+
+
+def panels_from_parts(parts: Mapping[str, DataFrame], names: Iterable[str] = tuple(PANELS)) -> DataFrame:
+    """The named panels, tagged with their name, as one long result."""
+    tagged = []
+    for name in names:
+        kind, build, columns = PANELS[name]
+        (measure,) = [c for c in columns if c not in SNAPSHOT_COLUMNS]
+        tagged.append(_tagged(build(parts[kind]), name, measure))
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def panel_of(snapshot: DataFrame, name: str) -> DataFrame:
+    """One panel of a snapshot, with the panel's own columns."""
+    columns = [
+        F.col(c) if c in SNAPSHOT_COLUMNS else F.col("measure").cast("long" if c == "trade_count" else "double").alias(c)
+        for c in PANELS[name][2]
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return snapshot.where(F.col("panel") == name).select(*columns)
 
 
 def dashboard_snapshot(trades: DataFrame, where: Column | None = None) -> DataFrame:
     """Refresh all seven panels over one snapshot of the serving table.
 
-    ``trades`` is read once: its file listing is fixed when the DataFrame is
-    created, so every panel sees the same files. The five count-and-sum
-    panels share one partial aggregate, which Spark computes once and reuses.
+    The file listing of ``trades`` is fixed when the DataFrame is created, so every
+    panel sees the same files. The five count-and-sum panels share one partial
+    aggregate, computed once; so are the price counts of the median.
     """
     t = apply_where(trades, where)
-    return panels_from_parts(
-        time_direction_partials(t),
-        sell_price_counts(t),
-        t.select("trade_direction", "trade_value"),
-        weight=None,
-    )
+    parts = {
+        "time_direction": materialize(time_direction_partials(t)),
+        "sell_prices": materialize(sell_price_counts(t)),
+        "values": value_buckets(t),
+    }
+    return panels_from_parts(parts)

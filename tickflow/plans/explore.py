@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import as_double, exact_part, is_finite, ratio
+from tickflow.functions import as_double, exact_sum, finite_or_null, is_finite, ratio
 from tickflow.operators.buckets import bucket_index, bucket_start, histogram_parts, nice_width, range_buckets, value_range
 from tickflow.operators.filters import match
 from tickflow.operators.quantile import approx_median, exact_median, median_value
@@ -50,7 +50,7 @@ def value_histogram(trades: DataFrame, width: float = 100.0) -> DataFrame:
         "trade_direction",
         bucket_start(F.col("_bucket"), width).alias("bucket_start"),
         "trade_count",
-        ratio(F.col("_sum"), F.col("trade_count")).alias("avg_value"),
+        ratio(as_double(F.col("_sum")), F.col("trade_count")).alias("avg_value"),
     )
 
 
@@ -86,14 +86,14 @@ def _symbol_parts(trades: DataFrame) -> DataFrame:
 def symbol_direction_breakdown(trades: DataFrame, n: int = 10) -> DataFrame:
     """Top symbols by traded value plus Other, each split by trade direction."""
     agg = _symbol_parts(trades).groupBy("symbol", "trade_direction").agg(
-        F.count(F.lit(1)).alias("trade_count"), F.sum(exact_part(F.col("trade_value"))).alias("value_sum")
+        F.count(F.lit(1)).alias("trade_count"), exact_sum(F.col("trade_value")).alias("value_sum")
     )
     nested = nested_top(
         agg,
         "symbol",
         "trade_direction",
         ["trade_count", "value_sum"],
-        lambda: F.coalesce(F.col("value_sum"), F.lit(0)),
+        lambda: as_double(F.col("value_sum")),
         n,
         None,
     )
@@ -108,8 +108,8 @@ def symbol_direction_breakdown(trades: DataFrame, n: int = 10) -> DataFrame:
 
 def symbol_value_share(trades: DataFrame, n: int = 10) -> DataFrame:
     """Top symbols' share of total traded value, plus Other."""
-    agg = _symbol_parts(trades).groupBy("symbol").agg(F.sum(exact_part(F.col("trade_value"))).alias("value_sum"))
-    top = top_with_other(agg, "symbol", ["value_sum"], lambda: F.coalesce(F.col("value_sum"), F.lit(0)), n)
+    agg = _symbol_parts(trades).groupBy("symbol").agg(exact_sum(F.col("trade_value")).alias("value_sum"))
+    top = top_with_other(agg, "symbol", ["value_sum"], lambda: as_double(F.col("value_sum")), n)
     out = top.select("symbol", "is_other", as_double(F.col("value_sum")).alias("total_value"))
     return with_share(out, "total_value")
 
@@ -141,16 +141,16 @@ def top_seconds_by_avg_value(trades: DataFrame, n: int = 2) -> DataFrame:
     """Seconds with the highest average trade value plus Other (sum / count of the rest)."""
     rows = trades.where(F.col("trade_time").isNotNull() & is_finite(F.col("trade_value")))
     agg = rows.groupBy("trade_time").agg(
-        F.count(F.lit(1)).alias("trade_count"), F.sum(exact_part(F.col("trade_value"))).alias("value_sum")
+        F.count(F.lit(1)).alias("trade_count"), exact_sum(F.col("trade_value")).alias("value_sum")
     )
     top = top_with_other(
-        agg, "trade_time", ["trade_count", "value_sum"], lambda: ratio(F.col("value_sum"), F.col("trade_count")), n
+        agg, "trade_time", ["trade_count", "value_sum"], lambda: ratio(as_double(F.col("value_sum")), F.col("trade_count")), n
     )
     return top.select(
         "trade_time",
         "is_other",
         F.col("trade_count").cast("long").alias("trade_count"),
-        ratio(F.col("value_sum"), F.col("trade_count")).alias("avg_value"),
+        ratio(as_double(F.col("value_sum")), F.col("trade_count")).alias("avg_value"),
     )
 
 
@@ -173,13 +173,13 @@ def trade_metrics(trades: DataFrame) -> DataFrame:
     finite = trades.where(is_finite(v))
     return trades.agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.count(exact_part(v)).alias("value_count"),
-        F.sum(exact_part(v)).alias("_sum"),
+        F.count(finite_or_null(v)).alias("value_count"),
+        exact_sum(v).alias("_sum"),
     ).select(
         "trade_count",
         "value_count",
         as_double(F.col("_sum")).alias("total_value"),
-        ratio(F.col("_sum"), F.col("value_count")).alias("avg_value"),
+        ratio(as_double(F.col("_sum")), F.col("value_count")).alias("avg_value"),
         median_value(finite, "trade_value").alias("median_value"),
     )
 
@@ -213,7 +213,7 @@ def trade_count_by_date(trades: DataFrame) -> DataFrame:
         trades.groupBy(F.substring("trade_time", 1, 10).alias("trade_date"))
         .agg(
             F.count(F.lit(1)).alias("trade_count"),
-            F.sum(exact_part(F.col("trade_value"))).alias("_sum"),
+            exact_sum(F.col("trade_value")).alias("_sum"),
             F.count(F.when(F.col("is_anomaly"), F.lit(1))).alias("anomaly_count"),
         )
         .select("trade_date", "trade_count", as_double(F.col("_sum")).alias("total_value"), "anomaly_count")
@@ -256,15 +256,15 @@ def vwap_by_symbol(trades: DataFrame) -> DataFrame:
     """
     p, q = F.col("price"), F.col("quantity")
     ok = is_finite(p) & is_finite(q)
-    rows = trades.where(ok).select("symbol", exact_part(q).alias("_q"), exact_part(p * q).alias("_v"))
     return (
-        rows.groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("trade_count"), F.sum("_q").alias("_q"), F.sum("_v").alias("_v"))
+        trades.where(ok)
+        .groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("trade_count"), exact_sum(q).alias("_q"), exact_sum(p * q).alias("_v"))
         .select(
             "symbol",
             "trade_count",
             as_double(F.col("_q")).alias("total_quantity"),
             as_double(F.col("_v")).alias("total_value"),
-            ratio(F.col("_v"), F.col("_q")).alias("vwap"),
+            ratio(as_double(F.col("_v")), as_double(F.col("_q"))).alias("vwap"),
         )
     )

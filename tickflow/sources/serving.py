@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.schema import STORED_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
+from tickflow.sources.storage import total_bytes
 
 
 def read_trades(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -29,18 +34,45 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.fieldNames())
 
 
+def store_by_date(trades: DataFrame, target: str) -> None:
+    """Write a new serving table partitioned by ``trade_date``, null for unusable times.
+
+    Spark evens out the written files: it splits large dates and joins small ones.
+    """
+    dated = trades.withColumn("trade_date", F.substring("trade_time", 1, 10))
+    dated.hint("rebalance", "trade_date").write.mode("errorifexists").partitionBy("trade_date").parquet(target)
+
+
+def read_days(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
+    """Stored rows with a trade date from ``first`` to ``last``, both included (``yyyy-MM-dd``).
+
+    Only the partitions of these dates are read.
+    """
+    schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("trade_date", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("trade_date").between(first, last)).drop("trade_date")
+
+
+def export_documents(
+    stored: DataFrame, target: str, fmt: str = "json", options: Mapping[str, str] | None = None
+) -> None:
+    """Write the stored rows as documents (``doc_id`` and the trade columns) through any batch sink."""
+    documents = stored.select("doc_id", *TRADE_COLUMNS)
+    documents.write.format(fmt).options(**dict(options or {})).mode("errorifexists").save(target)
+
+
 def compact(spark: SparkSession, source: str, target: str, file_bytes: int = 512 * 1024 * 1024) -> int:
     """Rewrite a table grown from many small writes into fewer, larger files.
 
-    The rows are written unchanged to a new ``target`` (which must not exist);
-    the source is only read. The file count is the source size divided by
-    ``file_bytes``; ``coalesce`` merges neighbouring scan partitions into that
-    many tasks without a shuffle, so each task reads about ``file_bytes`` of
-    small files and writes one file. Returns the number of files asked for.
+    The rows, with all columns of the source, are written unchanged to a new
+    ``target`` (which must not exist); the source is only read. A table partitioned
+    by trade date stays so, its files evened out by Spark. Otherwise the file count is
+    the source size divided by ``file_bytes``, and ``coalesce`` merges neighbouring scan
+    partitions into that many tasks without a shuffle. Returns that number.
     """
-    from tickflow.sources.storage import total_bytes
-
     files = max(1, -(-total_bytes(spark, source) // file_bytes))
-    df = read_stored(spark, source)
-    df.coalesce(files).write.mode("errorifexists").parquet(target)
+    df = spark.read.option("mergeSchema", "true").parquet(source)
+    if "trade_date" in df.columns:
+        df.hint("rebalance", "trade_date").write.mode("errorifexists").partitionBy("trade_date").parquet(target)
+    else:
+        df.coalesce(files).write.mode("errorifexists").parquet(target)
     return files

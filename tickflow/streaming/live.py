@@ -7,14 +7,14 @@ each micro-batch writes small mergeable partials, tagged with its batch id:
 * ``time_direction``: counts and exact sums per (trade_time, trade_direction),
   which serve the total, share, quantity, busiest and activity panels;
 * ``sell_prices``: sell-trade counts per exact price, for the exact median;
-* ``values``: row counts per (trade_direction, trade_value), for the
-  histogram, whose width depends on the range of everything seen so far.
+* ``values``: counts and sums per direction and value bucket, for the histogram, at
+  every bucket width that later batches can still call for.
 
 Readers merge partials by key. A batch re-run after a failure replaces the
 folders of its own batch id, so nothing is counted twice. Partials are
 partitioned by batch id, and every few batches they are compacted into a new
 folder; readers take the latest compaction plus the batches after it, so a
-read costs the number of keys, not of batches. After each batch the seven
+read costs the number of keys, not of batches. After each batch the
 panels are recomputed from the merged partials and written as that batch's
 snapshot, so the latest snapshot is always current.
 """
@@ -22,7 +22,7 @@ snapshot, so the latest snapshot is always current.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,41 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions import as_double, is_finite
+from tickflow.functions import SUM_TYPE, add_up, as_double
+from tickflow.operators.buckets import ladder_parts, merge_ladders
+from tickflow.operators.filters import apply_where
 from tickflow.plans import dashboard
 from tickflow.plans.enrichment import enrich_trades
 from tickflow.schema import ANOMALY_THRESHOLD
 from tickflow.sources.storage import checkpoint_is_new, list_dirs, path_exists
 from tickflow.streaming.pipeline import TargetNotEmpty
 
-_DEC = T.DecimalType(38, 10)
+ALL_PANELS = tuple(dashboard.PANELS)
 
 PARTIAL_SCHEMAS = {
-    "time_direction": T.StructType(
-        [
-            T.StructField("trade_time", T.StringType()),
-            T.StructField("trade_direction", T.StringType()),
-            T.StructField("trade_count", T.LongType()),
-            T.StructField("quantity_sum", _DEC),
-            T.StructField("value_sum", _DEC),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    ),
-    "sell_prices": T.StructType(
-        [
-            T.StructField("price", T.DoubleType()),
-            T.StructField("trade_count", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    ),
-    "values": T.StructType(
-        [
-            T.StructField("trade_direction", T.StringType()),
-            T.StructField("trade_value", T.DoubleType()),
-            T.StructField("trade_count", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    ),
+    "time_direction": f"trade_time string, trade_direction string, trade_count long, quantity_sum {SUM_TYPE}, value_sum {SUM_TYPE}",
+    "sell_prices": "price double, trade_count long",
+    "values": f"trade_direction string, lo double, hi double, top double, width double, bucket long, trade_count long, value_sum {SUM_TYPE}",
 }
 # Columns of a dashboard snapshot, as written after each micro-batch.
 SNAPSHOT_SCHEMA = T.StructType(
@@ -80,34 +60,19 @@ SNAPSHOT_SCHEMA = T.StructType(
     ]
 )
 
-PARTIAL_KEYS = {
-    "time_direction": ("trade_time", "trade_direction"),
-    "sell_prices": ("price",),
-    "values": ("trade_direction", "trade_value"),
+PARTIALS = {
+    "time_direction": dashboard.time_direction_partials,
+    "sell_prices": dashboard.sell_price_counts,
+    "values": lambda trades: ladder_parts(trades, "trade_value", "trade_direction"),
 }
 
 
-def batch_partials(trades: DataFrame) -> dict[str, DataFrame]:
-    """The three partial tables of one batch of enriched trades."""
-    v = F.col("trade_value")
-    return {
-        "time_direction": dashboard.time_direction_partials(trades),
-        "sell_prices": dashboard.sell_price_counts(trades),
-        "values": trades.where(is_finite(v))
-        .groupBy("trade_direction", "trade_value")
-        .agg(F.count(F.lit(1)).alias("trade_count")),
-    }
-
-
-def _part_columns(name: str) -> tuple[list[str], list[str]]:
-    schema = PARTIAL_SCHEMAS[name]
-    keys = list(PARTIAL_KEYS[name])
-    parts = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    return keys, parts
-
-
-def _compacted_schema(name: str) -> T.StructType:
-    return T.StructType([f for f in PARTIAL_SCHEMAS[name].fields if f.name != "batch_id"])
+def _merge(rows: DataFrame, name: str) -> DataFrame:
+    """Partials of several batches as those of one."""
+    if name == "values":
+        return merge_ladders(rows, "trade_direction")
+    keys = [c for c in rows.columns if not c.endswith(("_count", "_sum"))]
+    return rows.groupBy(*keys).agg(*[add_up(rows, c) for c in rows.columns if c not in keys])
 
 
 def latest_compaction(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
@@ -123,35 +88,22 @@ def latest_compaction(spark: SparkSession, root: str, name: str) -> tuple[int, s
     return max(done) if done else None
 
 
-def _batch_partials(
-    spark: SparkSession, root: str, name: str, after: int | None, upto: int | None = None
-) -> DataFrame:
-    """Per-batch partials with ``after < batch_id <= upto``, one row per (batch id, key).
+def _all_partials(spark: SparkSession, root: str, name: str, upto: int | None = None) -> DataFrame:
+    """The latest compaction of one partial kind and the batches after it, not yet merged.
 
-    The folder is partitioned by batch id, so these bounds prune older batches
-    at listing time. A batch written twice holds identical rows, so keeping
-    one row per (batch id, key) removes the copy.
+    The folder is partitioned by batch id, so older batches are pruned at listing time.
     """
-    keys, parts = _part_columns(name)
-    path = f"{root}/{name}"
+    schema, path = PARTIAL_SCHEMAS[name], f"{root}/{name}"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], _compacted_schema(name))
-    raw = spark.read.schema(PARTIAL_SCHEMAS[name]).parquet(path)
-    if after is not None:
-        raw = raw.where(F.col("batch_id") > after)
-    if upto is not None:
-        raw = raw.where(F.col("batch_id") <= upto)
-    once = raw.groupBy("batch_id", *keys).agg(*[F.first(p).alias(p) for p in parts])
-    return once.select(*keys, *parts)
-
-
-def _merged(spark: SparkSession, root: str, name: str, upto: int | None = None) -> DataFrame:
-    keys, parts = _part_columns(name)
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path)
     latest = latest_compaction(spark, root, name)
-    rows = _batch_partials(spark, root, name, latest[0] if latest else None, upto)
     if latest:
-        rows = rows.unionByName(spark.read.schema(_compacted_schema(name)).parquet(latest[1]))
-    return rows.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in parts])
+        rows = rows.where(F.col("batch_id") > latest[0])
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    rows = rows.drop("batch_id")
+    return rows.unionByName(spark.read.schema(schema).parquet(latest[1])) if latest else rows
 
 
 def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -159,7 +111,7 @@ def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Reads the latest compaction plus only the batches written after it.
     """
-    return _merged(spark, root, name)
+    return _merge(_all_partials(spark, root, name), name)
 
 
 def compact_partials(spark: SparkSession, root: str, upto: int) -> None:
@@ -171,20 +123,24 @@ def compact_partials(spark: SparkSession, root: str, upto: int) -> None:
     """
     for name in PARTIAL_SCHEMAS:
         latest = latest_compaction(spark, root, name)
-        if latest and latest[0] >= upto:
+        if not path_exists(spark, f"{root}/{name}") or (latest and latest[0] >= upto):
             continue
-        merged = _merged(spark, root, name, upto)
+        merged = _merge(_all_partials(spark, root, name, upto), name)
         merged.write.mode("errorifexists").parquet(f"{root}/compacted/{name}/upto={upto}-{uuid.uuid4().hex}")
 
 
-def panels(spark: SparkSession, root: str) -> DataFrame:
-    """All seven panels over everything the stream has delivered so far."""
-    return dashboard.panels_from_parts(
-        read_partials(spark, root, "time_direction"),
-        read_partials(spark, root, "sell_prices"),
-        read_partials(spark, root, "values"),
-        weight="trade_count",
-    )
+def _kinds(names: Iterable[str]) -> list[str]:
+    """The partial kinds that the named panels read."""
+    return sorted({dashboard.PANELS[name][0] for name in names})
+
+
+def panels(spark: SparkSession, root: str, names: Iterable[str] = ALL_PANELS) -> DataFrame:
+    """The named panels over everything the stream has delivered so far."""
+    parts = {kind: read_partials(spark, root, kind) for kind in _kinds(names) if kind != "values"}
+    parts = {kind: dashboard.materialize(part) for kind, part in parts.items()}
+    if "values" in _kinds(names):
+        parts["values"] = merge_ladders(_all_partials(spark, root, "values"), "trade_direction", final=True)
+    return dashboard.panels_from_parts(parts, names)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -197,32 +153,31 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_batch(
-    batch: DataFrame,
+    trades: DataFrame,
     batch_id: int,
     root: str,
-    threshold: float | Column = ANOMALY_THRESHOLD,
-    tz: str = "UTC",
+    names: Iterable[str] = ALL_PANELS,
     snapshot: bool = True,
     compact_every: int = 50,
 ) -> None:
-    """foreachBatch body: enrich one batch of topic records and write its partials.
+    """foreachBatch body: write the partials of one batch of enriched trades.
 
     A batch has folders of its own, which a retry of the batch writes anew.
 
     Every ``compact_every`` batches the partials so far are compacted, so
     reads stay proportional to the number of keys, not of batches.
     """
-    spark = batch.sparkSession
-    trades = enrich_trades(batch, threshold=threshold, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = trades.sparkSession
+    trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, df in batch_partials(trades).items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        for kind in _kinds(names):
+            PARTIALS[kind](trades).write.mode("overwrite").parquet(f"{root}/{kind}/batch_id={batch_id}")
     finally:
         trades.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_partials(spark, root, batch_id)
     if snapshot:
-        panels(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
+        panels(spark, root, names).write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
 
 
 def maintain_panels(
@@ -234,23 +189,25 @@ def maintain_panels(
     trigger: Mapping[str, object] | None = None,
     snapshot: bool = True,
     compact_every: int = 50,
+    names: Iterable[str] = ALL_PANELS,
+    where: Column | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps partials (and panel snapshots) under ``root``.
 
+    ``names`` limits the work to some panels; ``where`` is a filter on the enriched
+    columns that holds for all of them.
     Late records count like any other; nothing is dropped for lateness. A new
     ``checkpoint`` needs a new ``root``: its batches count from 0 again and would
     replace those of the earlier run.
     """
     if path_exists(source.sparkSession, root) and checkpoint_is_new(source.sparkSession, checkpoint):
         raise TargetNotEmpty(f"new checkpoint {checkpoint} but {root} already holds live panels")
-    writer = (
-        source.writeStream.foreachBatch(
-            lambda df, batch_id: write_batch(
-                df, batch_id, root, threshold=threshold, tz=tz, snapshot=snapshot, compact_every=compact_every
-            )
-        )
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        trades = apply_where(enrich_trades(records, threshold=threshold, tz=tz), where)
+        write_batch(trades, batch_id, root, names, snapshot, compact_every)
+
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -275,7 +232,6 @@ def sell_prices_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "batch_partials",
     "compact_partials",
     "latest_compaction",
     "latest_snapshot",

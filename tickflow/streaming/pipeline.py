@@ -92,48 +92,56 @@ def enrich_stream(
     return with_trade_date(trades.select(*TRADE_COLUMNS))
 
 
-# What the keyed write reads back from the target: the trade key, the batch
-# that stored it and the date partition it lives in.
+# What the keyed write reads back from the target: the trade key and the date
+# partition it lives in.
 _STORED_KEYS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("trade_timestamp", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
         T.StructField("trade_date", T.StringType()),
     ]
 )
 
 
-def write_keyed_batch(trades: DataFrame, batch_id: int, target: str, key: Sequence[str] = TRADE_KEY) -> None:
+def write_keyed_batch(
+    trades: DataFrame, batch_id: int, target: str, key: Sequence[str] = TRADE_KEY, run_id: str = "", per_date: bool = False
+) -> None:
     """Append one micro-batch of serving rows, storing each trade key once.
 
     Copies inside the batch are folded with a two-phase aggregate. Keys are
     then checked only against stored rows of the batch's own trade dates
     (copies of a trade carry the same trade time), which partition pruning
     reads cheaply. Rows with a null key part bypass the check. Each row keeps
-    the id of the batch that wrote it. A failure can leave part of a batch in
-    the target; the re-run adds what is missing and stores no row twice.
+    the ids of the run and batch that wrote it. A failure can leave part of a batch in
+    the target; the re-run adds what is missing and stores no row twice. With
+    ``per_date`` a trade stored under another date only counts as new.
     """
     spark = trades.sparkSession
     stored = spark.read.schema(_STORED_KEYS).parquet(target) if path_exists(spark, target) else None
     trades = with_trade_date(trades.select(*TRADE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = trades.where(_has_key(key)).dropDuplicates(list(key))
+        # a null date equals a null one
+        same = [*key, "_date"] if per_date else list(key)
+        date = F.coalesce("trade_date", F.lit("")).alias("_date")
+        fresh = trades.where(_has_key(key)).select("*", date).dropDuplicates(same)
         if stored is not None:
             dates = [r.trade_date for r in trades.select("trade_date").distinct().collect()]
             in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
             if None in dates:
                 in_dates = in_dates | F.col("trade_date").isNull()
-            stored_keys = stored.where(in_dates & _has_key(key)).select(*key).distinct()
-            fresh = fresh.join(stored_keys, list(key), "left_anti")
+            stored_keys = stored.where(in_dates & _has_key(key)).select(*key, date).select(*same).distinct()
+            fresh = fresh.join(stored_keys, same, "left_anti")
+        fresh = fresh.select(trades.columns)
         # fresh column identities, as rows of both parts meet again in the union
         loose = trades.where(~_has_key(key)).select(*[F.col(c).alias(c) for c in trades.columns])
         if stored is not None:
-            whole = T.StructType([*loose.schema.fields, T.StructField("batch_id", T.LongType())])
-            own = spark.read.schema(whole).parquet(target).where((F.col("batch_id") == batch_id) & in_dates & ~_has_key(key))
+            whole = T.StructType([*loose.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.StringType())])
+            own = spark.read.schema(whole).parquet(target).where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
+            own = own.where(in_dates & ~_has_key(key))
             loose = loose.exceptAll(own.select(loose.columns))
         out = fresh.unionByName(loose)
-        out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        out = out.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("run_id", F.lit(run_id))
+        out.write.mode("append").partitionBy(
             "trade_date"
         ).parquet(target)
     finally:
@@ -150,6 +158,9 @@ def run_pipeline(
     dedupe: str | None = None,
     watermark_delay: str = "6 hours",
     query_name: str | None = None,
+    per_date: bool = False,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the streaming enrichment of ``source`` into the serving table at ``target``.
 
@@ -161,24 +172,32 @@ def run_pipeline(
 
     ``dedupe="stored"`` keeps one row per trade key by checking each batch
     against the keys already stored (``write_keyed_batch``): no key state
-    grows in the checkpoint, and copies are removed however late they come.
+    grows in the checkpoint, and copies are removed however late they come. This
+    mode also takes a new checkpoint on a table that holds rows, unless Spark's file sink
+    wrote it: readers of such a table see only the files in the sink's log.
+    ``fmt`` and ``options`` name another sink for the other modes.
     """
     spark = source.sparkSession
-    used = path_exists(spark, f"{target}/_spark_metadata") or has_rows(spark, target, TRADE_SCHEMA)
+    used = path_exists(spark, f"{target}/_spark_metadata")
+    used = used or (dedupe != "stored" and fmt == "parquet" and has_rows(spark, target, TRADE_SCHEMA))
     if used and checkpoint_is_new(spark, checkpoint):
         raise TargetNotEmpty(f"new checkpoint {checkpoint} but target {target} already holds rows")
     if dedupe == "stored":
         trades = enrich_trades(source, threshold=threshold, tz=tz)
-        writer = trades.writeStream.foreachBatch(
-            lambda batch, batch_id: write_keyed_batch(batch, batch_id, target)
-        ).option("checkpointLocation", checkpoint)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # the checkpoint keeps the query's id over restarts
+            run = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+            write_keyed_batch(batch, batch_id, target, run_id=run, per_date=per_date)
+
+        writer = trades.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
         if query_name:
             writer = writer.queryName(query_name)
         return writer.start()
     out = enrich_stream(source, threshold=threshold, tz=tz, dedupe=dedupe, watermark_delay=watermark_delay)
-    return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name)
+    return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name, fmt=fmt, options=options)
 
 
 def write_trades(
@@ -187,20 +206,27 @@ def write_trades(
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
     query_name: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = ("trade_date",),
 ) -> StreamingQuery:
     """Append a stream of serving rows (with ``trade_date``) to the table at ``target``.
 
+    ``fmt`` and ``options`` name the sink; sinks without partitions take ``partition_by=()``.
+
     The file sink creates the target on the first batch and records each
     committed batch in its log, so a re-run batch is never visible twice.
     """
     if "trade_date" not in trades.columns:
         trades = with_trade_date(trades)
     writer = (
-        trades.writeStream.format("parquet")
+        trades.writeStream.format(fmt)
+        .options(**dict(options or {}))
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .partitionBy("trade_date")
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:

@@ -10,24 +10,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.schema import TRADE_COLUMNS
 from tickflow.sources.serving import read_trades
-from tickflow.streaming.pipeline import TRADE_KEY, _has_key, keep_first_per_key, with_trade_date
+from tickflow.streaming.pipeline import TRADE_KEY, _has_key, with_trade_date
 
 
 def new_trades(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
     """Incoming trades to append: one per key not yet stored, plus null-key rows.
 
     Copies inside ``incoming`` are folded first (a two-phase aggregate, so a
-    trade sent many times costs one row per map task); the left anti join
-    against the stored keys then shuffles only keys, not whole rows.
+    trade sent many times costs one row per map task); rows with a null key part get a
+    number that keeps them apart, and no stored key matches them. The left anti join
+    then shuffles only keys of the stored table.
     """
-    once = keep_first_per_key(incoming.select(*TRADE_COLUMNS), key)
-    keyed = once.where(_has_key(key))
+    loose = F.when(~_has_key(key), F.monotonically_increasing_id())
+    once = incoming.select(*TRADE_COLUMNS, loose.alias("_loose")).dropDuplicates([*key, "_loose"]).drop("_loose")
     stored_keys = stored.where(_has_key(key)).select(*key).distinct()
-    fresh = keyed.join(stored_keys, list(key), "left_anti")
-    return fresh.unionByName(once.where(~_has_key(key)))
+    return once.join(stored_keys, list(key), "left_anti").select(*TRADE_COLUMNS)
 
 
 def merged_view(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
