@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,25 +32,17 @@ def quarantine_part(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def write_with_quarantine(
-    checked: DataFrame, enriched_target: str, quarantine_target: str, cache: bool = False
-) -> None:
-    """Write all validated records to ``enriched_target`` and failing ones to
-    ``quarantine_target``.
+def write_with_quarantine(checked: DataFrame, enriched_target: str, quarantine_target: str) -> None:
+    """Write all validated records to a new table and the failing ones to another.
 
-    With ``cache`` (for bounded inputs such as one micro-batch) the validation
-    runs once and is kept for both writes. Without it, each write recomputes
-    it from the source, which costs a second parse but never caches a whole
-    table.
+    The enriched table also keeps each record's position and reason, and the payload
+    of failing records, so the quarantine is read from there and nothing is parsed twice.
     """
-    if cache:
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        enriched_part(checked).write.mode("append").partitionBy("trade_date").parquet(enriched_target)
-        quarantine_part(checked).write.mode("append").parquet(quarantine_target)
-    finally:
-        if cache:
-            checked.unpersist()
+    payload = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    rows = with_trade_date(checked.select(*TRADE_COLUMNS, "partition", "offset", "reason", payload))
+    rows.write.mode("errorifexists").partitionBy("trade_date").parquet(enriched_target)
+    written = checked.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(enriched_target)
+    quarantine_part(written).write.mode("errorifexists").parquet(quarantine_target)
 
 
 def start_quarantine_streams(
