@@ -99,6 +99,6 @@ FEED_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Defaults of the original streaming job.
+# Defaults of the enrichment.
 DEFAULT_TOPIC = "trades-raw"
 ANOMALY_THRESHOLD = 100000.0
