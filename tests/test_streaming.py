@@ -110,15 +110,14 @@ def test_keyed_write_keeps_one_row_per_trade(spark, small_tables, scratch, mode)
         stage(spark, small_tables, log, lo, hi)
     stage(spark, small_tables, log, *SLICES[0])  # the first slice again: every record a late copy
     run_to_end(run_pipeline(log_stream(spark, log), target, cp, trigger=BOUNDED, dedupe=mode))
-    got = read_trades(spark, target).collect()
+    again = enrich_trades(jobs.topic_records(spark, small_tables).where(F.col("partition").between(*SLICES[0])))
+    again = again.select(*TRADE_COLUMNS).collect()
     rows = expected_trades(spark, small_tables)
-    keyed = {(r.symbol, r.trade_timestamp) for r in rows if r.symbol is not None and r.trade_timestamp is not None}
-    null_key = [r for r in rows if r.symbol is None or r.trade_timestamp is None]
-    first_slice_null = enrich_trades(
-        jobs.topic_records(spark, small_tables).where(F.col("partition").between(*SLICES[0]))
-    ).where(F.col("symbol").isNull() | F.col("trade_timestamp").isNull()).count()
-    assert len(got) == len(keyed) + len(null_key) + first_slice_null
-    assert {(r.symbol, r.trade_timestamp) for r in got if r.symbol is not None and r.trade_timestamp is not None} == keyed
+    has_key = lambda r: r.symbol is not None and r.trade_timestamp is not None
+    # copies of a trade are equal, so any of them stands for it; rows without a key all stay
+    expected = list({(r.symbol, r.trade_timestamp): r for r in rows if has_key(r)}.values())
+    expected += [r for r in [*rows, *again] if not has_key(r)]
+    assert_same_rows(read_trades(spark, target).collect(), expected)
 
 
 def test_keyed_batch_write_is_idempotent(spark, small_tables, scratch):

@@ -156,12 +156,13 @@ def top_seconds_by_avg_value(trades: DataFrame, n: int = 2) -> DataFrame:
 
 def median_price_by_top_symbols(trades: DataFrame, n: int = 5) -> DataFrame:
     """Exact median price of the top symbols by count, plus Other over all the rest."""
-    rows = _symbol_parts(trades).select("symbol", "price")
-    counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("trade_count"))
+    # rows fold into counts per price first, so relabelling and ranking see those only
+    prices = _symbol_parts(trades).groupBy("symbol", "price").agg(F.count(F.lit(1)).alias("trade_count"))
+    counts = prices.groupBy("symbol").agg(F.sum("trade_count").alias("trade_count"))
     winners = top_keys(counts, "symbol", lambda: F.col("trade_count"), n)
-    folded = fold_outer(rows, "symbol", winners)
-    bucket_counts = folded.groupBy("symbol", "is_other").agg(F.count(F.lit(1)).alias("trade_count"))
-    medians = exact_median(folded, "price", group=["symbol", "is_other"], max_groups=n + 1)
+    folded = fold_outer(prices, "symbol", winners)
+    bucket_counts = folded.groupBy("symbol", "is_other").agg(F.sum("trade_count").alias("trade_count"))
+    medians = exact_median(folded, "price", group=["symbol", "is_other"], weight="trade_count", max_groups=n + 1)
     return bucket_counts.join(medians, ["symbol", "is_other"], "left").select(
         "symbol", "is_other", "trade_count", F.col("median").alias("median_price")
     )
