@@ -115,7 +115,8 @@ def mix_sources(sized: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     taken like others of their source; a source of no words at all is left out.
     Reruns give the same mix.
     """
-    units = sized.groupBy("source", "doc_id").agg(F.sum(F.coalesce("size", F.lit(0))).cast("long").alias("size"))
+    # written once: totals and blocks both need the sizes, and counting words reads every text
+    units = sized.groupBy("source", "doc_id").agg(F.sum(F.coalesce("size", F.lit(0))).cast("long").alias("size")).checkpoint()
     sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units"))
     targets = source_targets(sizes, share, weights, most).checkpoint()
     largest = targets.agg(F.max("units")).first()[0] or 0
