@@ -138,6 +138,9 @@ def _msg(**change):
 _DROP = object()
 
 CASES = [
+    b'{"E":1.0,"t":1e3,"T":"5","s":"a","m":"true","M":0}',
+    b'{"E":99999999999999999999,"s":"a","t":9223372036854775807,"T":true,"m":[1],"M":{"a":1}}',
+    b'{"E":null,"t":{"a":1},"T":[],"s":"b","m":null,"M":true}',
     _msg(),
     _msg(m=_DROP, M_=True),
     _msg(m="true"),

@@ -14,20 +14,14 @@ from pyspark.sql import types as T
 
 from tickflow.schema import PARSED_COLUMNS
 
-# Each wire key is parsed as a VARIANT so that its JSON type survives: the
-# rule for every field depends on whether the token was a string, an
-# integer, a boolean or something else, which a typed parse would blur (a
-# typed string field turns any token into text).
-_VARIANT_WIRE = T.StructType(
-    [T.StructField(k, T.VariantType()) for k in ("e", "E", "s", "t", "p", "q", "T", "m", "M")]
-)
-# Positional names for the parsed struct: the wire keys collide when the
-# session compares names case-insensitively, so fields are renamed by a cast.
-_POSITIONAL = T.StructType(
-    [T.StructField(f"w{i}", T.VariantType()) for i in range(len(PARSED_COLUMNS))]
-)
-
 _WIRE_KEYS = ("e", "E", "s", "t", "p", "q", "T", "m", "M")
+# Integers and booleans are parsed as such: any other token is null then. The
+# other keys are parsed as VARIANT so that their JSON type survives, as a typed
+# string field turns any token into text.
+_PARSE_TYPES = (
+    T.VariantType(), T.LongType(), T.VariantType(), T.LongType(), T.VariantType(),
+    T.VariantType(), T.LongType(), T.BooleanType(), T.BooleanType(),
+)
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -99,17 +93,13 @@ _TYPERS = (
 )
 
 
-def _wire_schemas(indices: Sequence[int]) -> tuple[T.StructType, T.StructType]:
-    parse = T.StructType([T.StructField(_WIRE_KEYS[i], T.VariantType()) for i in indices])
-    positional = T.StructType([T.StructField(f"w{i}", T.VariantType()) for i in indices])
-    return parse, positional
-
-
-def wire_struct(text: Column, indices: Sequence[int] | None = None) -> Column:
-    """Parse JSON text into a struct of the nine wire fields, still as variants.
+def wire_struct(text: Column, indices: Sequence[int] | None = None, variants: bool = False) -> Column:
+    """Parse JSON text into a struct of the nine wire fields.
 
-    Missing keys are SQL NULL; a key holding JSON ``null`` is a variant null.
-    Text that is not exactly one JSON object yields NULL.
+    Integer and boolean fields have their type already, the others are variants.
+    With ``variants`` all are, which takes longer but tells a missing key (SQL
+    NULL) from one that holds JSON ``null`` or a mistyped value. Text that is not
+    exactly one JSON object yields NULL.
 
     Select this struct into its own column and type its fields in a second
     projection (``typed_wire_fields``): the optimizer keeps an expensive
@@ -117,14 +107,16 @@ def wire_struct(text: Column, indices: Sequence[int] | None = None) -> Column:
     JSON is parsed once per row. With ``indices`` only those wire keys (by
     position in the wire order) are parsed, which is cheaper.
     """
-    if indices is None:
-        return _one_object(text, _VARIANT_WIRE).cast(_POSITIONAL)
-    parse, positional = _wire_schemas(indices)
-    return _one_object(text, parse).cast(positional)
+    chosen = range(len(_WIRE_KEYS)) if indices is None else indices
+    types = {i: T.VariantType() if variants else _PARSE_TYPES[i] for i in chosen}
+    parsed = T.StructType([T.StructField(_WIRE_KEYS[i], kind) for i, kind in types.items()])
+    # the wire keys collide when the session compares names case-insensitively,
+    # so a cast gives the fields positional names
+    return _one_object(text, parsed).cast(T.StructType([T.StructField(f"w{i}", kind) for i, kind in types.items()]))
 
 
 def typed_wire_fields(
-    struct: Column, text: Column | None = None, indices: Sequence[int] | None = None
+    struct: Column, text: Column | None = None, indices: Sequence[int] | None = None, variants: bool = False
 ) -> list[Column]:
     """The nine typed wire columns of a parsed wire struct, named as in PARSED_COLUMNS.
 
@@ -134,7 +126,7 @@ def typed_wire_fields(
     ``M`` booleans. Strings are kept exactly. With the raw ``text``, a JSON
     number keeps its literal characters (``1e5``, ``1.50``); the variant alone
     renders it in canonical form. The raw text is only searched on rows where
-    the field is a number.
+    the field is a number. ``indices`` and ``variants`` are those given to ``wire_struct``.
     """
     out = []
     for i, (name, typer) in enumerate(zip(PARSED_COLUMNS, _TYPERS)):
@@ -143,13 +135,15 @@ def typed_wire_fields(
         field = struct[f"w{i}"]
         if typer is _as_text_or_number and text is not None:
             out.append(typer(field, _number_literal(text, _WIRE_KEYS[i])).alias(name))
+        elif not variants and not isinstance(_PARSE_TYPES[i], T.VariantType):
+            out.append(field.alias(name))
         else:
             out.append(typer(field).alias(name))
     return out
 
 
 def wire_keys_present(struct: Column) -> Column:
-    """True when at least one of the nine wire keys is present in a parsed wire struct."""
+    """True when at least one of the nine wire keys is present in a wire struct of variants."""
     present = [struct[f"w{i}"].isNotNull() for i in range(len(PARSED_COLUMNS))]
     out = present[0]
     for p in present[1:]:

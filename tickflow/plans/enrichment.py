@@ -64,10 +64,10 @@ def parse_trades(
     # The struct comes out of a one-element generator: filters on parsed fields
     # cannot be pushed below a generator, so they never copy the JSON parse into
     # the filter; filters on the input columns still reach the scan.
-    staged = text.select(*keep, "_text", F.explode(F.array(wire_struct(F.col("_text"), indices))).alias("_wire"))
+    staged = text.select(*keep, "_text", F.explode(F.array(wire_struct(F.col("_text"), indices, keys_present))).alias("_wire"))
     wire = F.col("_wire")
     extra = [wire_keys_present(wire).alias("keys_present")] if keys_present else []
-    return staged.select(*keep, *typed_wire_fields(wire, F.col("_text"), indices), *extra)
+    return staged.select(*keep, *typed_wire_fields(wire, F.col("_text"), indices, keys_present), *extra)
 
 
 def fence(df: DataFrame) -> DataFrame:
