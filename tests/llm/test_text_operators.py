@@ -54,6 +54,19 @@ def test_leaks_are_found_at_any_place(tiny, spark, tables_dir):
     assert want <= {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, tables_dir).collect()}
 
 
+def test_leaks_with_changed_end_words_are_found(tiny):
+    changed = {15: [(0,), (14,)], 22: [(0, 21)], 26: [(0, 25)], 30: [(0, 29)], 31: [(0, 29, 30)], 45: [(0, 1, 43, 44)]}
+    items, docs = [], []
+    for size, edits in changed.items():
+        words = [f"w{size}x{i:02}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        for edit in edits:
+            copy = ["new00" if i in edit else word for i, word in enumerate(words)]
+            docs.append((len(docs), size, f"before it {' '.join(copy)} after it"))
+    found = find_leaks(tiny(docs, "doc_id long, size int, text string"), tiny(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, size) for i, size, _ in docs]
+
+
 def test_held_out_accuracy(spark, tables_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables_dir}/labels.parquet").collect()}
     scored = [r for r in quality_scores(spark, tables_dir).collect() if r.held_out and r.doc_id in labels]

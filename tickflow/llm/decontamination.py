@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents.
 
-Both sides are looked at through windows of a fixed number of words, the largest
-of ``WINDOWS`` that fits the item. A window's SimHash holds, for each of 64 bits,
+Both sides are looked at through windows of a fixed number of words, at every
+place. ``WINDOWS`` gives an item windows so short that changed words, at its ends
+or inside, leave one of them untouched. A window's SimHash holds, for each of 64 bits,
 the majority of that bit over the hashes of its words. Fingerprints that differ
 in at most ``RADIUS`` bits agree in one of ``RADIUS`` + 1 blocks entirely, so
 equal blocks bring all of them together. Each candidate is then laid over the
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Window sizes of 2**n - 1 words: then a bit has the majority when the top bit of its count is set.
-WINDOWS = (15, 7, 3)
+#: Each with the least words of an item that it serves.
+WINDOWS = {15: 31, 7: 7, 3: 3}
 RADIUS = 3
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -81,18 +83,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that share an id, or have none, are reported under that id once.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    items = benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= WINDOWS[-1]).distinct()
-    fits = F.coalesce(*[F.when(F.size("item") >= w, w) for w in WINDOWS])
+    items = benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= min(WINDOWS.values())).distinct()
+    fits = F.coalesce(*[F.when(F.size("item") >= least, w) for w, least in WINDOWS.items()])
     items = items.withColumn("window", fits).withColumn("number", F.xxhash64("item_id", "item")).checkpoint()
     hashed = lambda rows, words: rows.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
     texts = hashed(docs.filter("text is not null"), _words("text")).select("id", "hashes")
     found = None
     for (window,) in items.select("window").distinct().collect():
         own = hashed(items.filter(F.col("window") == window), F.col("item")).select(F.col("number").alias("id"), "hashes")
-        last = own.select("id", (F.size("hashes") - window).alias("last"))
-        # windows side by side and the last one: an item that is similar enough leaves one of them untouched
-        tiles = _fingerprints(own, window).join(last, "id").filter((F.col("at") % window == 0) | (F.col("at") == F.col("last")))
-        tiles = tiles.select(F.col("id").alias("number"), F.col("at").alias("offset"), F.col("mark").alias("sought"), _blocks("mark", window).alias("block")).checkpoint()
+        tiles = _fingerprints(own, window).select(F.col("id").alias("number"), F.col("at").alias("offset"), F.col("mark").alias("sought"), _blocks("mark", window).alias("block")).checkpoint()
         if tiles.count() <= BROADCAST_ROWS:
             tiles = F.broadcast(tiles)
         marks = _fingerprints(texts, window).select("id", "at", "mark", _blocks("mark", window).alias("block"))
