@@ -17,6 +17,11 @@ from tickflow.llm.sharding import even_tree, place
 from tickflow.sources.storage import new_work_dir
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which tells rows apart whose ids are missing or repeated; rows alike in id and text share it."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labels, does not reject."""
     model = fit_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
@@ -32,8 +37,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
+    keyed = with_row_key(docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = find_leaks(texts, spark.read.parquet(f"{tables}/benchmark.parquet")).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
