@@ -29,10 +29,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every near-duplicate class; rows without an id all stay."""
-    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    kept = docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.filter("doc_id is null"))
+    """One document of every near-duplicate class, that of the smallest id; rows with neither an id nor a word all stay."""
+    has_word = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    comparable = F.col("doc_id").isNotNull() | has_word
+    keyed = with_row_key(docs.filter(comparable))
+    classes = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    # false sorts before true, so a row without an id stands for its class only where no other can
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("doc_id", "row_key").join(classes, "row_key").groupBy("class_id").agg(F.min(order)["row_key"].alias("row_key"))
+    kept = keyed.join(first.select("row_key"), "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    return kept.union(docs.filter(~comparable))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

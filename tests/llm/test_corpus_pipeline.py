@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on documents whose ids are missing or repeated."""
 
-from corpus_pipeline import drop_benchmark_leaks
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -15,3 +15,10 @@ def test_a_leak_takes_no_other_document_of_its_id_along(tiny, spark, scratch):
     leaks = [(None, _text("item"), "x"), (5, f"so {_text('item')}", "x")]
     kept = drop_benchmark_leaks(spark, tiny(clean + leaks, SCHEMA), scratch)
     assert {tuple(r) for r in kept.collect()} == set(clean) and kept.count() == len(clean)
+
+
+def test_near_duplicates_are_dropped_by_text_whatever_their_ids(tiny, spark, scratch):
+    kept = [(1, _text("a"), "x"), (5, _text("b"), "x"), (5, _text("c"), "x"), (None, _text("d"), "x"), (None, None, "x"), (None, "", "x"), (None, "", "x"), (7, None, "x")]
+    copies = [(5, _text("a"), "x"), (None, _text("a"), "x"), (None, _text("d"), "x"), (9, _text("c") + " end", "x"), (1, _text("a"), "x")]
+    found = keep_one_of_each(spark, tiny(copies + kept, SCHEMA), scratch).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, kept))
