@@ -110,12 +110,12 @@ def split(texts: pa.Array | pa.ChunkedArray, kind: bytes) -> Words:
     return Words(data, doc, start, end, hashes, np.searchsorted(doc, np.arange(len(texts) + 1)))
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Iterator[pa.RecordBatch | pa.Table]:
-    """``batch`` in runs of rows that hold about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
+    """``batch`` in runs of rows that hold about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes + TEXT_BYTES, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes + TEXT_BYTES, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
