@@ -24,6 +24,7 @@ from tickflow.sources.serving import compact, export_documents, read_days, read_
 from tickflow.sources.storage import new_work_dir
 from tickflow.streaming import live
 from tickflow.streaming.candles import maintain_candles, read_candles
+from tickflow.streaming.documents import read_documents, stream_documents
 from tickflow.streaming.pipeline import run_pipeline, run_to_end
 from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
 from tickflow.streaming.upsert import new_trades
@@ -439,6 +440,13 @@ def index_document_export(
     return spark.read.schema(stored.drop("batch_id").schema).format(fmt).options(**(options or {})).load(target)
 
 
+def search_document_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the topic into a search index as one document per trade, under stable ids."""
+    work = new_work_dir(spark, "search-documents")
+    run_to_end(stream_documents(topic_stream(spark, tables), f"{work}/index", f"{work}/checkpoint", trigger=BOUNDED))
+    return read_documents(spark, f"{work}/index")
+
+
 def live_minute_candles(spark: SparkSession, tables: str) -> DataFrame:
     """One-minute price candles per symbol, kept current from the topic stream."""
     work = new_work_dir(spark, "candles")

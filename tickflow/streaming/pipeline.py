@@ -161,6 +161,7 @@ def run_pipeline(
     per_date: bool = False,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = ("trade_date",),
 ) -> StreamingQuery:
     """Start the streaming enrichment of ``source`` into the serving table at ``target``.
 
@@ -175,7 +176,8 @@ def run_pipeline(
     grows in the checkpoint, and copies are removed however late they come. This
     mode also takes a new checkpoint on a table that holds rows, unless Spark's file sink
     wrote it: readers of such a table see only the files in the sink's log.
-    ``fmt`` and ``options`` name another sink for the other modes.
+    ``fmt`` and ``options`` name another sink for the other modes; one without partitions takes
+    ``partition_by=()``.
     """
     spark = source.sparkSession
     used = path_exists(spark, f"{target}/_spark_metadata")
@@ -197,7 +199,7 @@ def run_pipeline(
             writer = writer.queryName(query_name)
         return writer.start()
     out = enrich_stream(source, threshold=threshold, tz=tz, dedupe=dedupe, watermark_delay=watermark_delay)
-    return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name, fmt=fmt, options=options)
+    return write_trades(out, target, checkpoint, trigger=trigger, query_name=query_name, fmt=fmt, options=options, partition_by=partition_by)
 
 
 def write_trades(
