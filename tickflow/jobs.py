@@ -24,7 +24,9 @@ from tickflow.sources.serving import compact, export_documents, read_days, read_
 from tickflow.sources.storage import new_work_dir
 from tickflow.streaming import live
 from tickflow.streaming.candles import maintain_candles, read_candles
+from tickflow.streaming.counters import count_distinct_trades, count_frequent_seconds, distinct_trades, frequent_seconds
 from tickflow.streaming.documents import read_documents, stream_documents
+from tickflow.streaming.lost_trades import lost_trades, watch_lost_trades
 from tickflow.streaming.pipeline import run_pipeline, run_to_end
 from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
 from tickflow.streaming.upsert import new_trades
@@ -447,6 +449,29 @@ def search_document_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_documents(spark, f"{work}/index")
 
 
+def lost_trade_watch(
+    spark: SparkSession, tables: str, start: str = "2025-06-04 00:00:00", delay: str = "6 hours"
+) -> DataFrame:
+    """Gaps in each symbol's trade ids that the stream has not closed after ``delay``."""
+    work = new_work_dir(spark, "lost-trades")
+    run_to_end(watch_lost_trades(topic_stream(spark, tables), f"{work}/runs", f"{work}/checkpoint", start, trigger=BOUNDED))
+    return lost_trades(spark, f"{work}/runs", delay)
+
+
+def live_distinct_trades(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct trades per trade date in the stream, and those the serving table lacks, from sketches."""
+    work = new_work_dir(spark, "distinct")
+    run_to_end(count_distinct_trades(topic_stream(spark, tables), f"{work}/dates", f"{work}/checkpoint", trigger=BOUNDED))
+    return distinct_trades(spark, f"{work}/dates", serving_trades(spark, tables))
+
+
+def live_frequent_seconds(spark: SparkSession, tables: str) -> DataFrame:
+    """Trade seconds with an unusual share of the stream's trades, from counts of limited size."""
+    work = new_work_dir(spark, "seconds")
+    run_to_end(count_frequent_seconds(topic_stream(spark, tables), f"{work}/seconds", f"{work}/checkpoint", trigger=BOUNDED))
+    return frequent_seconds(spark, f"{work}/seconds")
+
+
 def live_minute_candles(spark: SparkSession, tables: str) -> DataFrame:
     """One-minute price candles per symbol, kept current from the topic stream."""
     work = new_work_dir(spark, "candles")

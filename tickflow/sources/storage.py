@@ -66,3 +66,9 @@ def has_rows(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "p
 def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
     """True when no micro-batch has been planned under ``checkpoint`` yet."""
     return not has_entries(spark, f"{checkpoint.rstrip('/')}/offsets")
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller wrote in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
