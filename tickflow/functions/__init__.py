@@ -11,7 +11,7 @@ from tickflow.functions.numbers import (
     ratio,
 )
 from tickflow.functions.payload import payload_text, typed_wire_fields, wire_keys_present, wire_struct
-from tickflow.functions.timefmt import epoch_seconds, render_epoch_ms, wall_clock
+from tickflow.functions.timefmt import epoch_seconds, render_epoch_ms, wall_clock, wall_seconds
 from tickflow.functions.trade import is_anomaly, trade_direction, trade_value
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "trade_direction",
     "trade_value",
     "wall_clock",
+    "wall_seconds",
     "typed_wire_fields",
     "wire_keys_present",
     "wire_struct",

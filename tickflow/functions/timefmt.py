@@ -56,3 +56,8 @@ def render_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
         ok = ok & F.year(_utc_wall(ms)).between(1, 9999)
     return F.when(ok, wall.cast("string"))
 
+
+def wall_seconds(text: str) -> Column:
+    """Seconds from 1970 to the ``yyyy-MM-dd HH:mm:ss`` time in column ``text``; null if it is no such time."""
+    wall = F.col(text).try_cast("timestamp_ntz")
+    return F.when(wall.cast("string") == F.col(text), F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), wall))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import payload_text, render_epoch_ms
-from tickflow.plans import audits, dashboard, explore, sequences
+from tickflow.plans import audits, dashboard, explore, outliers, periods, quantiles, sequences
 from tickflow.plans.enrichment import enrich_trades, parse_trades, trade_keys
 from tickflow.schema import PUBLISH_SCHEMA
 from tickflow.sources import topic as topic_source
@@ -489,6 +489,35 @@ def price_jump_alerts(spark: SparkSession, tables: str, limit: float = 0.02) ->
     return sequences.price_jumps(stored_trades(spark, tables), limit)
 
 
+def rolling_price_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored trades whose price lies far from the median of the symbol's last thousand trades."""
+    return outliers.rolling_outliers(stored_trades(spark, tables))
+
+
+def price_after_trade(spark: SparkSession, tables: str, horizon: int = 3600) -> DataFrame:
+    """How the price moves in the hour after buys and after sells, per symbol."""
+    return periods.price_after_trade(stored_trades(spark, tables), horizon)
+
+
+def trading_bursts(spark: SparkSession, tables: str, pause: int = 60) -> DataFrame:
+    """Each symbol's runs of trades without a pause of a minute."""
+    return periods.trading_bursts(serving_trades(spark, tables), pause)
+
+
+def activity_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades, quantity and value by minute, hour and day at once, per direction."""
+    return periods.activity_by_period(serving_trades(spark, tables))
+
+
+def price_quantiles_by_dates(
+    spark: SparkSession, tables: str, first: str = "2025-06-03", last: str = "2025-06-05"
+) -> DataFrame:
+    """Price quantiles per symbol over a range of trade dates, from stored sketches."""
+    target = f"{new_work_dir(spark, 'price-sketches')}/sketches"
+    quantiles.store_price_sketches(serving_trades(spark, tables), target)
+    return quantiles.price_quantiles(spark, target, first, last)
+
+
 def reprocess_cutover_diff(spark: SparkSession, tables: str, threshold: float = 100250.0) -> DataFrame:
     """Trades and columns in which the reprocessed topic differs from the serving table."""
     return audits.table_differences(serving_trades(spark, tables), enrich_trades(topic_records(spark, tables), threshold=threshold))

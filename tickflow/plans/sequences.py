@@ -40,20 +40,27 @@ def trade_id_gaps(*sources: DataFrame) -> DataFrame:
     for other in found[1:]:
         pooled = pooled.unionByName(other)
     ids = with_previous(pooled.distinct(), "symbol", "trade_timestamp", F.col("trade_timestamp"))
-    gaps = ids.where(F.col("trade_timestamp") - 1 > F.col("previous"))
+    gaps = ids.where(F.col("trade_timestamp") > F.col("previous") + 1)
     return gaps.select("symbol", (F.col("previous") + 1).alias("first_missing"), (F.col("trade_timestamp") - 1).alias("last_missing"))
 
 
+def priced_trades(stored: DataFrame) -> DataFrame:
+    """``symbol``, ``trade_timestamp`` and ``price`` of each trade with a finite price above 0.
+
+    Of several stored prices of a trade, that with the smallest document id counts.
+    """
+    price = F.col("price")
+    rows = stored.where(F.col("symbol").isNotNull() & F.col("trade_timestamp").isNotNull() & is_finite(price) & (price > 0))
+    return rows.groupBy("symbol", "trade_timestamp").agg(F.min_by("price", "doc_id").alias("price"))
+
+
 def price_jumps(stored: DataFrame, limit: float = 0.02) -> DataFrame:
     """Trades whose price differs from the same symbol's previous trade by more than ``limit`` of it.
 
-    Only finite prices above 0 count. Of several stored prices of a trade, that with
-    the smallest document id does.
+    Only the trades of ``priced_trades`` count.
     """
     price = F.col("price")
-    rows = stored.where(F.col("symbol").isNotNull() & F.col("trade_timestamp").isNotNull() & is_finite(price) & (price > 0))
-    trades = rows.groupBy("symbol", "trade_timestamp").agg(F.min_by("price", "doc_id").alias("price"))
-    trades = with_previous(trades, "symbol", "trade_timestamp", price)
+    trades = with_previous(priced_trades(stored), "symbol", "trade_timestamp", price)
     jumps = trades.where(F.abs(price - F.col("previous")) > F.lit(float(limit)) * F.col("previous"))
     return jumps.select("symbol", "trade_timestamp", F.col("previous").alias("previous_price"), "price")
 
