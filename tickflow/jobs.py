@@ -11,6 +11,7 @@ and return what the sink holds as a batch DataFrame.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tickflow.plans import audits, dashboard, explore, outliers, periods, quanti
 from tickflow.plans.enrichment import enrich_trades, parse_trades, trade_keys
 from tickflow.schema import PUBLISH_SCHEMA
 from tickflow.sources import topic as topic_source
-from tickflow.sources.serving import compact, export_documents, read_days, read_stored, read_trades, store_by_date
+from tickflow.sources.serving import compact, export_documents, find_trades, read_days, read_stored, read_trades, store_by_date, store_by_id
 from tickflow.sources.storage import new_work_dir
 from tickflow.streaming import live
 from tickflow.streaming.candles import maintain_candles, read_candles
@@ -29,7 +30,7 @@ from tickflow.streaming.documents import read_documents, stream_documents
 from tickflow.streaming.lost_trades import lost_trades, watch_lost_trades
 from tickflow.streaming.pipeline import run_pipeline, run_to_end
 from tickflow.streaming.quarantine import QUARANTINE_SCHEMA, write_with_quarantine
-from tickflow.streaming.upsert import new_trades
+from tickflow.streaming.upsert import new_trades, rebuild_history
 
 DEFAULT_REPLAY_START = "2025-06-06T12:00:00Z"
 
@@ -425,6 +426,24 @@ def serving_table_date_prune(
     return read_days(spark, target, first, last)
 
 
+def trade_lookup_by_id(
+    spark: SparkSession, tables: str, ids: Iterable[int] = (7, 70, 700, 7000, 70000), symbol: str | None = None
+) -> DataFrame:
+    """Stored rows of some trade ids, found in a table that is sorted by id."""
+    target = f"{new_work_dir(spark, 'by-id')}/serving"
+    store_by_id(stored_trades(spark, tables), target)
+    return find_trades(spark, target, ids, symbol)
+
+
+def reprocess_full_history(
+    spark: SparkSession, tables: str, threshold: float = 100250.0, first_batch: int = 2880
+) -> DataFrame:
+    """The whole trade history under another anomaly threshold, from the topic and, where that ends, the serving table."""
+    target = f"{new_work_dir(spark, 'history')}/serving"
+    rebuild_history(topic_records(spark, tables), stored_trades(spark, tables), target, first_batch, threshold)
+    return read_trades(spark, target)
+
+
 def serving_table_repair(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the serving table into a new target that stores each trade once."""
     target = f"{new_work_dir(spark, 'repair')}/serving"

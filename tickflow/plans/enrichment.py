@@ -105,13 +105,7 @@ def enrich_parsed(
         "market_status",
         "market_condition",
     )
-    return typed.select(
-        *keep,
-        *[c for c in TRADE_COLUMNS[:9]],
-        trade_direction(F.col("market_status")).alias("trade_direction"),
-        trade_value(F.col("price"), F.col("quantity")).alias("trade_value"),
-        is_anomaly(F.col("price"), threshold).alias("is_anomaly"),
-    )
+    return derive_again(typed, threshold, keep)
 
 
 def enrich_trades(
@@ -132,6 +126,19 @@ def enrich_trades(
     return enrich_parsed(parsed, threshold=threshold, tz=tz, keep=keep)
 
 
+def derive_again(
+    trades: DataFrame, threshold: float | Column = ANOMALY_THRESHOLD, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Trade rows with the derived columns computed from the other nine, as for a new ``threshold``."""
+    return trades.select(
+        *keep,
+        *TRADE_COLUMNS[:9],
+        trade_direction(F.col("market_status")).alias("trade_direction"),
+        trade_value(F.col("price"), F.col("quantity")).alias("trade_value"),
+        is_anomaly(F.col("price"), threshold).alias("is_anomaly"),
+    )
+
+
 def trade_keys(df: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Only the trade identity of each payload: ``symbol`` and ``trade_timestamp``.
 
@@ -144,6 +151,7 @@ def trade_keys(df: DataFrame, payload: str = "value", keep: Sequence[str] = ())
 __all__ = [
     "PARSED_COLUMNS",
     "decode",
+    "derive_again",
     "enrich_parsed",
     "enrich_trades",
     "parse_trades",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,28 @@ def read_days(spark: SparkSession, path: str, first: str, last: str) -> DataFram
     return spark.read.schema(schema).parquet(path).where(F.col("trade_date").between(first, last)).drop("trade_date")
 
 
+def store_by_id(stored: DataFrame, target: str) -> None:
+    """Write a new serving table in which trades can be found by trade id.
+
+    Rows are sorted by id over all files, so an id lies in few of them. A Bloom filter per row
+    group also tells which ids between its lowest and highest one it lacks.
+    """
+    ordered = stored.repartitionByRange("trade_timestamp").sortWithinPartitions("trade_timestamp", "symbol")
+    writer = ordered.write.mode("errorifexists").option("parquet.bloom.filter.enabled#trade_timestamp", "true")
+    # a filter is no larger than the ids of its row group need
+    writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(target)
+
+
+def find_trades(spark: SparkSession, path: str, ids: Iterable[int], symbol: str | None = None) -> DataFrame:
+    """Stored rows with one of the trade ``ids``, of all symbols or of one, matched exactly."""
+    rows = read_stored(spark, path)
+    # up to ten values, the Parquet reader checks each one; of more it would only know the range
+    wanted, found = sorted(set(ids)), F.lit(False)
+    for first in range(0, len(wanted), 10):
+        found = found | F.col("trade_timestamp").isin(wanted[first : first + 10])
+    return rows.where(found if symbol is None else found & (F.col("symbol") == symbol))
+
+
 def export_documents(
     stored: DataFrame, target: str, fmt: str = "json", options: Mapping[str, str] | None = None
 ) -> None:

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.schema import TRADE_COLUMNS
+from tickflow.plans.audits import once_per_trade
+from tickflow.plans.enrichment import derive_again, enrich_trades, trade_keys
+from tickflow.schema import ANOMALY_THRESHOLD, TRADE_COLUMNS, TRADE_SCHEMA
 from tickflow.sources.serving import read_trades
-from tickflow.streaming.pipeline import TRADE_KEY, _has_key, with_trade_date
+from tickflow.sources.storage import has_rows
+from tickflow.streaming.pipeline import TRADE_KEY, TargetNotEmpty, _has_key, with_trade_date
 
 
 def new_trades(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = TRADE_KEY) -> DataFrame:
@@ -36,6 +39,27 @@ def merged_view(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = TRA
     return stored.select(*TRADE_COLUMNS).unionByName(new_trades(stored, incoming, key))
 
 
+def rebuild_history(
+    records: DataFrame, stored: DataFrame, target: str, first_batch: int, threshold: float | Column = ANOMALY_THRESHOLD
+) -> None:
+    """Write the whole trade history to a new ``target``, with anomalies by ``threshold``.
+
+    Trades that the topic ``records`` still hold come from there, older ones from the
+    ``stored`` table, each once. Rows whose key has a null part cannot be matched: all of the
+    topic's stay, and of the stored ones those of batches before ``first_batch``, the first
+    whose records are all still in the topic. A target that holds rows is refused.
+    """
+    if has_rows(stored.sparkSession, target, TRADE_SCHEMA):
+        raise TargetNotEmpty(f"target {target} already holds rows")
+    retained = enrich_trades(records, threshold=threshold)
+    loose = F.when(~_has_key(TRADE_KEY), F.monotonically_increasing_id())
+    retained = retained.withColumn("_loose", loose).dropDuplicates([*TRADE_KEY, "_loose"]).drop("_loose")
+    expired = stored.where(_has_key(TRADE_KEY) | (F.col("batch_id") < first_batch))
+    expired = once_per_trade(expired).join(trade_keys(records).distinct(), list(TRADE_KEY), "left_anti")
+    both = retained.unionByName(derive_again(expired, threshold))
+    both.write.mode("append").parquet(target)
+
+
 def append_new_trades(incoming: DataFrame, target: str, key: Sequence[str] = TRADE_KEY) -> int:
     """Append to the table at ``target`` the incoming trades whose key it lacks.
 
@@ -53,4 +77,4 @@ def append_new_trades(incoming: DataFrame, target: str, key: Sequence[str] = TRA
     return n
 
 
-__all__ = ["append_new_trades", "merged_view", "new_trades"]
+__all__ = ["append_new_trades", "merged_view", "new_trades", "rebuild_history"]
