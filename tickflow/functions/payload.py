@@ -22,16 +22,29 @@ _PARSE_TYPES = (
     T.VariantType(), T.LongType(), T.VariantType(), T.LongType(), T.VariantType(),
     T.VariantType(), T.LongType(), T.BooleanType(), T.BooleanType(),
 )
+_LONG_NUMBER = r"(:[ \t\r\n]*)(-?[0-9][0-9.eE+-]{999,})"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Valid UTF-8 sequences, with bytes as the characters of the same number.
+_VALID_UTF8 = (
+    r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def payload_text(value: Column) -> Column:
     """Decode a binary payload as UTF-8 text.
 
-    Bytes that are not part of a valid UTF-8 sequence become U+FFFD; a null
+    Each byte that is not part of a valid UTF-8 sequence becomes U+FFFD; a null
     payload stays null and an empty one becomes the empty string.
     """
-    return F.make_valid_utf8(value.cast("string"))
+    text = value.cast("string")
+    # every match is what is valid from the last one on, and the byte that ends it
+    latin = F.decode(value, "ISO-8859-1")
+    replacement = "$1" + "\ufffd".encode().decode("latin-1")
+    mended = F.regexp_replace(latin, rf"\G((?:{_VALID_UTF8})*+)[\x80-\xFF]", replacement)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def _one_object(text: Column, fields: T.StructType) -> Column:
@@ -41,8 +54,14 @@ def _one_object(text: Column, fields: T.StructType) -> Column:
     of an array, the text must be one whole object for the second to follow.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(fields), strict)
-    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+    def parsed(source: Column) -> Column:
+        both = F.from_json(F.concat(F.lit("["), source, F.lit(",{}]")), T.ArrayType(fields), strict)
+        return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+    # the parser refuses numbers of over a thousand characters; as strings they keep their text
+    quoted = F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')
+    return F.coalesce(parsed(text), F.when(text.rlike(_LONG_NUMBER), parsed(quoted)))
 
 
 def _json_type(v: Column) -> Column:
@@ -55,7 +74,8 @@ def _as_string(v: Column) -> Column:
 
 def _number_literal(text: Column, key: str) -> Column:
     """The literal characters of a JSON number under ``key`` in the raw text."""
-    found = F.regexp_extract(text, rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    # the key may be written as an escape
+    found = F.regexp_extract(text, rf'"(?:{key}|\\u{ord(key):04x})"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
     return F.when(found != "", found)
 
 

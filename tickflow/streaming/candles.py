@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.plans.enrichment import enrich_parsed, parse_trades
 from tickflow.plans.sequences import candle_trades, minute_candles
 from tickflow.sources.storage import checkpoint_is_new, path_exists
-from tickflow.streaming.pipeline import TargetNotEmpty
+from tickflow.streaming.pipeline import TargetNotEmpty, of_same_dates
 
 _TRADES = "symbol string, minute_start string, trade_timestamp long, trade_time_ms long, price double, quantity double, batch_id long, trade_date string"
 _CANDLES = (
@@ -34,10 +34,8 @@ def write_candle_batch(records: DataFrame, batch_id: int, root: str) -> None:
 
     stored = spark.read.schema(_TRADES).parquet(f"{root}/trades").where(F.col("batch_id") <= batch_id)
     own = stored.where(F.col("batch_id") == batch_id)
-    # one row per date of the batch, so that older dates are not read
-    dates = [r.trade_date for r in own.select("trade_date").distinct().collect()]
     touched = own.select("symbol", "minute_start").distinct()
-    rows = stored.where(F.col("trade_date").isin(dates)).join(touched, ["symbol", "minute_start"], "left_semi")
+    rows = of_same_dates(stored, own).join(touched, ["symbol", "minute_start"], "left_semi")
     candles = minute_candles(rows.dropDuplicates(["symbol", "trade_timestamp"]))
     candles.write.mode("overwrite").parquet(f"{root}/candles/batch_id={batch_id}")
 

@@ -103,6 +103,20 @@ _STORED_KEYS = T.StructType(
 )
 
 
+def of_same_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``stored``, partitioned by ``trade_date``, with a date that ``batch`` holds too.
+
+    Spark finds the dates while the query runs and reads no other partition. There are at most
+    3.7 million, all days of the years 1 to 9999, so they can be broadcast.
+    """
+    # the comparison leaves out null dates, and Spark only prunes by a side that has a filter
+    dates = batch.where("trade_date >= ''").select("trade_date").distinct()
+    rows = stored.join(F.broadcast(dates), "trade_date", "left_semi").select(stored.columns)
+    if batch.where("trade_date is null").isEmpty():
+        return rows
+    return rows.unionByName(stored.where("trade_date is null"))
+
+
 def write_keyed_batch(
     trades: DataFrame, batch_id: int, target: str, key: Sequence[str] = TRADE_KEY, run_id: str = "", per_date: bool = False
 ) -> None:
@@ -125,11 +139,7 @@ def write_keyed_batch(
         date = F.coalesce("trade_date", F.lit("")).alias("_date")
         fresh = trades.where(_has_key(key)).select("*", date).dropDuplicates(same)
         if stored is not None:
-            dates = [r.trade_date for r in trades.select("trade_date").distinct().collect()]
-            in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
-            if None in dates:
-                in_dates = in_dates | F.col("trade_date").isNull()
-            stored_keys = stored.where(in_dates & _has_key(key)).select(*key, date).select(*same).distinct()
+            stored_keys = of_same_dates(stored, trades).where(_has_key(key)).select(*key, date).select(*same).distinct()
             fresh = fresh.join(stored_keys, same, "left_anti")
         fresh = fresh.select(trades.columns)
         # fresh column identities, as rows of both parts meet again in the union
@@ -137,7 +147,7 @@ def write_keyed_batch(
         if stored is not None:
             whole = T.StructType([*loose.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.StringType())])
             own = spark.read.schema(whole).parquet(target).where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
-            own = own.where(in_dates & ~_has_key(key))
+            own = of_same_dates(own, trades).where(~_has_key(key))
             loose = loose.exceptAll(own.select(loose.columns))
         out = fresh.unionByName(loose)
         out = out.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("run_id", F.lit(run_id))
