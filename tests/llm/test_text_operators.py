@@ -3,14 +3,18 @@
 import glob
 import gzip
 import re
+import time
+from collections import Counter
+from html.parser import HTMLParser
 
 import numpy as np
+import pytest
 
 from tickflow.llm.decontamination import benchmark_leaks, find_leaks
 from tickflow.llm.language import language_predictions
 from tickflow.llm.neardup import near_duplicates
 from tickflow.llm.quality import fit_quality, quality_scores, score_quality
-from tickflow.llm.warc import derive_records, digest, page_text, write_warc
+from tickflow.llm.warc import derive_records, digest, page_derivatives, read_page, write_warc
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -86,7 +90,7 @@ def test_derived_records_round_trip(tiny, scratch):
     table = tiny([("<urn:uuid:1>", "http://a/", None, page, 1), (None, None, "2025-06-02T00:00:00Z", None, 2)], "response_id string, url string, date string, payload string, block int")
     records = derive_records(table)
     rows = records.collect()
-    assert page_text(page) == "A & b\nOnetwo\nÉlink"
+    assert read_page(page)[0] == "A & b\nOnetwo\nÉlink"
     assert [r.block for r in rows] == ["title: A & b\r\nlanguage: en\r\noutlink: /c?d&e\r\n", "A & b\nOnetwo\nÉlink", "", ""]
     assert rows[0].refers_to == rows[1].refers_to == "<urn:uuid:1>" and rows[0].source_digest == digest(page.encode())
     write_warc(records, f"{scratch}/warc")
@@ -99,3 +103,80 @@ def test_derived_records_round_trip(tiny, scratch):
         blocks.append(rest[:size].decode())
         data = rest[size + 4 :]
     assert sorted(blocks) == sorted(r.block for r in rows)
+
+
+class _Reader(HTMLParser):
+    """Visible text of a page by the standard library's parser."""
+
+    HIDDEN = {"script", "style", "template", "noscript"}
+    INLINE = {"a", "b", "i", "em", "span", "strong", "img", "meta", "link", "html", "input", "button", "label", "small", "code", "u"}
+
+    def __init__(self):
+        super().__init__()
+        self.parts, self.links, self.hidden = [], [], 0
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in self.HIDDEN
+        self.parts.append("" if tag in self.INLINE | self.HIDDEN else "\n")
+        if tag == "a" and not self.hidden:
+            self.links.append(dict(attrs).get("href") or "")
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in self.HIDDEN
+        self.parts.append(" " if tag in self.HIDDEN else "" if tag in self.INLINE else "\n")
+
+    def handle_data(self, data):
+        self.parts.append("" if self.hidden else data)
+
+
+def test_every_page_gives_its_text_and_links(spark, tables_dir):
+    pages = Counter()
+    for r in spark.read.parquet(f"{tables_dir}/pages.parquet").collect():
+        reader = _Reader()
+        reader.feed(r.html or "")
+        reader.close()
+        links = tuple(x for x in (" ".join(link.split()) for link in reader.links) if x)
+        pages[r.url, "".join("".join(reader.parts).split()), links] += 1
+    records = page_derivatives(spark, tables_dir).collect()
+    texts = {r.refers_to: r for r in records if r.record_type == "conversion"}
+    got = Counter()
+    for r in records:
+        if r.record_type == "metadata":
+            text = texts[r.refers_to]
+            assert r.target_uri == text.target_uri and r.source_digest == text.source_digest
+            links = tuple(line.removeprefix("outlink: ") for line in r.block.split("\r\n") if line.startswith("outlink: "))
+            got[r.target_uri, "".join(text.block.split()), links] += 1
+    assert len(texts) * 2 == len(records) and got == pages
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<p title="a>b">x</p>', "x"),
+        ("<p title='>' class=it's>x</p>", "x"),
+        ("a < b <3 &lt;p&gt;", "a < b <3 <p>"),
+        ("x<!-- never closed <p>y", "x"),
+        ("x<script>never closed <p>y", "x"),
+        ('x<a href="never closed>y', "x"),
+        ("x</script>y<SCRIPT a='</script>'>z</Script >!", "x y !"),
+    ],
+)
+def test_odd_markup(page, text):
+    assert read_page(page)[0] == text
+
+
+@pytest.mark.parametrize("part", ["<!--", "<script>", "<a", "<a ", '<a b="', "<", "<a =", "<title>", "</script", "<p '"])
+def test_pages_take_time_in_proportion_to_their_length(part):
+    start = time.process_time()
+    read_page(part * (10**7 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_source_headers_and_digests_are_carried_over(tiny, scratch):
+    rows = [("<urn:uuid:1>", "http://a/", None, "x", "sha1:GIVEN", {"WARC-IP-Address": "192.0.2.1"}), (None, None, None, "x", None, None)]
+    records = derive_records(tiny(rows, "response_id string, url string, date string, payload string, payload_digest string, headers map<string,string>"))
+    assert [(r.source_digest, r.source_headers, r.date) for r in records.collect()] == [("sha1:GIVEN", rows[0][5], None)] * 2 + [(digest(b"x"), None, None)] * 2
+    write_warc(records, f"{scratch}/warc")
+    data = b"".join(gzip.open(f).read() for f in glob.glob(f"{scratch}/warc/*.gz"))
+    assert data.count(b"WARC-IP-Address: 192.0.2.1\r\n") == 2 == data.count(b"WARC-Source-Payload-Digest: sha1:GIVEN\r\n")
+    assert data.count(b"WARC-Date: ") == 4

@@ -18,15 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Written for pages whose capture time is not known.
+from tickflow.llm.words import slices
+
+#: What a WARC file, where the header is required, says of an unknown capture time.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b[^>]*>.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z0-9-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?A-Za-z][^>]*>")
+_HIDDEN = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "template", "noscript")}
+_BREAKS = frozenset(
+    "address article aside blockquote body br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 head header hr li main nav ol p pre "
+    "section table td th title tr ul".split()
+)
+# A value in quotes may hold any sign; what is not closed runs to the end of the page. No part is
+# given back once it is read, so a page takes time in proportion to its length.
+_VALUE = r"""(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))"""
+_ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+=\s*+{_VALUE})?")
+_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[\s/=]++|[^\s/>=]++(?:\s*+=\s*+{_VALUE})?)*+)(?:>|\Z)|<[/!?][^>]*+(?:>|\Z)", re.S | re.I
+)
 
 
 def digest(data: bytes) -> str:
@@ -39,51 +47,77 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid.UUID(bytes=hashlib.sha256(chr(0).join(parts).encode()).digest()[:16], version=5)}>"
 
 
-def page_text(page: str) -> str:
-    """The visible text: one line per block, without markup, scripts and empty lines."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
-    return "\n".join(line for line in lines if line)
+def _value(attributes: str, name: str) -> str:
+    for found in _ATTRIBUTE.finditer(attributes):
+        if found[1].lower() == name:
+            return found[2] or found[3] or found[4] or ""
+    return ""
+
 
+def read_page(page: str) -> tuple[str, str]:
+    """The visible text of a page, and its title, declared language and links as WARC fields.
 
-def page_fields(page: str) -> str:
-    """Title, declared language and links of a page as WARC fields."""
+    The text has one line per block, without markup, scripts and empty lines.
+    """
+    shown, at, title, language, links = [], 0, None, "", []
+    while found := _MARKUP.search(page, at):
+        shown.append(page[at : found.start()])
+        at = found.end()
+        name = (found[2] or "").lower()
+        if name in _HIDDEN and not found[1]:
+            end = _HIDDEN[name].search(page, at)
+            at = end.end() if end else len(page)
+        if name in _HIDDEN or not name and found[0].startswith("<!--"):
+            shown.append(" ")
+        elif name == "title" and title is None:
+            title = len(shown) if not found[1] else None
+        elif name == "title" and isinstance(title, int):
+            title = "".join(shown[title:])
+        elif name == "html" and not found[1]:
+            language = language or _value(found[3], "lang")
+        elif name == "a" and not found[1]:
+            links.append(_value(found[3], "href"))
+        if name in _BREAKS:
+            shown.append("\n")
+    shown.append(page[at:])
     clean = lambda x: " ".join(html.unescape(x).split())
-    shown = _HIDDEN.sub(" ", page)
-    fields = [("title", clean(m[1])) for m in [_TITLE.search(shown)] if m]
-    fields += [("language", m[1]) for m in [_LANGUAGE.search(shown)] if m]
-    fields += [("outlink", clean("".join(link))) for link in _LINK.findall(shown)]
-    return "".join(f"{name}: {value}\r\n" for name, value in fields if value)
+    lines = map(clean, "".join(shown).split("\n"))
+    fields = [("title", title if isinstance(title, str) else ""), ("language", language), *(("outlink", link) for link in links)]
+    return "\n".join(line for line in lines if line), "".join(f"{name}: {value}\r\n" for name, x in fields if (value := clean(x)))
 
 
-_KINDS = (("metadata", "application/warc-fields", page_fields), ("conversion", "text/plain; charset=utf-8", page_text))
-_COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "date", "source_digest", "block_digest", "content_type", "content_length", "block")
+_COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "date", "source_digest", "block_digest", "content_type", "content_length", "block", "source_headers")
+_TYPES = (*[pa.string()] * 8, pa.int64(), pa.string(), pa.map_(pa.string(), pa.string()))
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
     """A metadata and a conversion record for each response.
 
-    Takes ``response_id`` (a WARC record id), ``url``, ``date`` (ISO 8601, null: ``UNKNOWN_DATE``)
-    and ``payload`` (HTML text); other columns are ignored. A null payload counts
-    as empty and gives records with empty blocks; a null url stays null and its
-    header is left out. Equal responses give equal records, one pair each.
+    Takes ``response_id`` (a WARC record id), ``url``, ``date`` (ISO 8601) and ``payload``
+    (HTML text), and if there are such columns ``payload_digest``, the digest in the response's own
+    header, and ``headers``, a map of other headers to carry over; further columns are ignored. Where no
+    digest is given, that of the text in UTF-8 is taken. A null payload counts as empty and gives
+    records with empty blocks; other nulls stay null. Equal responses give equal records, one pair each.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
+            for part in slices(batch, "payload"):
                 rows = []
-                for r in batch.slice(start, 256).to_pylist():
+                for r in part.to_pylist():
                     page = r["payload"] or ""
-                    source = digest(page.encode())
-                    for kind, content, make in _KINDS:
-                        block = make(page).encode("utf-8", "replace")
+                    source = r["payload_digest"] or digest(page.encode())
+                    text, fields = read_page(page)
+                    for kind, content, block in (("metadata", "application/warc-fields", fields), ("conversion", "text/plain; charset=utf-8", text)):
+                        data = block.encode("utf-8", "replace")
                         own = record_id(kind, r["response_id"] or "", r["url"] or "", source)
-                        rows.append((own, kind, r["response_id"], r["url"], r["date"] or UNKNOWN_DATE, source, digest(block), content, len(block), block.decode()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) if n == "content_length" else pa.array(c, pa.string()) for n, c in zip(_COLUMNS, zip(*rows))], names=list(_COLUMNS))
+                        rows.append((own, kind, r["response_id"], r["url"], r["date"], source, digest(data), content, len(data), data.decode(), r["headers"]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=list(_COLUMNS))
 
-    schema = ", ".join(f"{c} {'long' if c == 'content_length' else 'string'}" for c in _COLUMNS)
-    return responses.select("response_id", "url", "date", "payload").mapInArrow(derive, schema)
+    given = lambda name, kind: (F.col(name) if name in responses.columns else F.lit(None)).cast(kind).alias(name)
+    taken = responses.select("response_id", "url", "date", "payload", given("payload_digest", "string"), given("headers", "map<string,string>"))
+    kinds = {"content_length": "long", "source_headers": "map<string,string>"}
+    return taken.mapInArrow(derive, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in _COLUMNS))
 
 
 def record_text():
@@ -94,8 +128,11 @@ def record_text():
         "WARC-Date": "date", "WARC-Source-Payload-Digest": "source_digest", "WARC-Block-Digest": "block_digest",
         "Content-Type": "content_type", "Content-Length": "content_length",
     }
+    line = lambda k, v: F.concat(F.regexp_replace(k, r"[\r\n:]+", " "), F.lit(": "), F.regexp_replace(v, r"[\r\n]+", " "), F.lit("\r\n"))
+    carried = F.array_join(F.transform(F.map_entries("source_headers"), lambda e: line(e["key"], e["value"])), "")
     # a header without a value is left out
-    return F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(header(n, c), F.lit("")) for n, c in named.items()], F.lit("\r\n"), F.col("block"), F.lit("\r\n\r\n"))
+    headers = [F.coalesce(header(n, c), F.lit(f"WARC-Date: {UNKNOWN_DATE}\r\n" if c == "date" else "")) for n, c in named.items()]
+    return F.concat(F.lit("WARC/1.1\r\n"), *headers, F.coalesce(carried, F.lit("")), F.lit("\r\n"), F.col("block"), F.lit("\r\n\r\n"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
