@@ -1,9 +1,14 @@
 """The audit of text filters against removing documents one by one, on rows the test invents."""
 
 import re
+from collections import Counter
 from itertools import permutations
 
-from tickflow.llm.filter_audit import audit_orders, failed_filters, shapley_coefficients
+import duckdb
+import pytest
+
+from tickflow.llm.filter_audit import audit_orders, failed_filters, filter_interactions, shapley_coefficients
+from tickflow.llm.reference_sql import FILTER_INTERACTIONS
 
 
 def _plain(docs, labels):
@@ -55,3 +60,11 @@ def test_no_documents(tiny):
 def test_coefficients_share_a_joint_removal_equally():
     worth = lambda k: 12 if k & 3 == 3 else 0  # two players achieve something only together
     assert [sum(c * worth(k) for k, c in enumerate(row)) for row in shapley_coefficients(3)] == [36, 36, 0]
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_audit_equals_its_sql(spark, request, folder):
+    tables, con = request.getfixturevalue(folder), duckdb.connect()
+    for name in ("documents", "labels"):
+        con.execute(f"create view {name} as select * from '{tables}/{name}.parquet'")
+    assert Counter(map(tuple, filter_interactions(spark, tables).collect())) == Counter(con.execute(FILTER_INTERACTIONS).fetchall())
