@@ -220,7 +220,7 @@ def test_render_zone(spark):
         .select("id", render_epoch_ms(F.col("trade_time_ms"), "America/New_York").alias("t"))
         .collect()
     }
-    assert got == {0: "2024-03-09 21:30:00", 1: "1969-12-31 18:59:59", 2: None}
+    assert got == {0: "2024-03-09 21:30:00", 1: "1969-12-31 18:59:59", 2: "9999-12-31 19:00:00"}
 
 
 def test_folder_fixture_exists(tables_dir):

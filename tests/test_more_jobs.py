@@ -20,14 +20,16 @@ def _render(ms, tz):
     if ms is None:
         return None
     secs = int(ms / 1000)
+    # Python ends with the year 9999 in UTC; the calendar repeats every 400 years
+    years = 400 if secs > 253402000000 else 0
     try:
-        utc = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=secs)
+        utc = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=-years // 400 * 146097, seconds=secs)
         local = utc.astimezone(ZoneInfo(tz))
     except (OverflowError, ValueError):
         return None
-    if not 1 <= local.year <= 9999:
+    if not 1 <= local.year + years <= 9999:
         return None
-    return f"{local.year:04d}-{local:%m-%d %H:%M:%S}"
+    return f"{local.year + years:04d}-{local:%m-%d %H:%M:%S}"
 
 
 def test_render_zone_new_york(spark, tables_dir, records):

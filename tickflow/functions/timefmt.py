@@ -48,13 +48,10 @@ def render_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
     """Render epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in zone ``tz``.
 
     Milliseconds are cut toward zero to whole seconds. Null when ``ms`` is
-    null or the instant falls outside years 1 to 9999, in UTC or in ``tz``.
+    null or the wall-clock time in ``tz`` falls outside years 1 to 9999.
     """
     wall = wall_clock(ms, tz)
-    ok = F.year(wall).between(1, 9999)
-    if tz != "UTC":
-        ok = ok & F.year(_utc_wall(ms)).between(1, 9999)
-    return F.when(ok, wall.cast("string"))
+    return F.when(F.year(wall).between(1, 9999), wall.cast("string"))
 
 
 def wall_seconds(text: str) -> Column:
