@@ -151,4 +151,5 @@ def page_derivatives(spark: SparkSession, tables: str) -> DataFrame:
     key = F.sha2(F.concat_ws("\0", F.col("page_id").cast("string"), F.coalesce("url", F.lit(""))), 256)
     urn = F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.substring(key, 1, 32), "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-5$3-8$4-$5"), F.lit(">"))
     responses = pages.select("page_id", urn.alias("response_id"), "url", F.lit(None).cast("string").alias("date"), F.col("html").alias("payload"))
-    return derive_records(responses)
+    # pages have no headers to carry over
+    return derive_records(responses).drop("source_headers")
