@@ -58,8 +58,15 @@ def price_after_trade(stored: DataFrame, horizon: int = 3600) -> DataFrame:
     sides = trades.groupBy("symbol", "second", "trade_direction").agg(
         F.count("*").alias("trade_count"), F.sum(1 / price).alias("inverse"), F.max(F.struct("trade_timestamp", "price")).alias("last")
     )
-    ahead = Window.partitionBy("symbol").orderBy("second").rangeBetween(0, horizon)
-    later = F.max(F.struct("second", "last")).over(ahead)["last"]["price"]
-    ratios = sides.select("symbol", "trade_direction", "trade_count", (later * F.col("inverse")).alias("ratio_sum"))
+    # each row stands once at its own second with its price and once at the horizon, where it takes
+    # the latest price before it: one running pass instead of a window of prices for every second
+    places = F.array(
+        F.struct(F.col("second").alias("at"), F.lit(False).alias("asks"), F.col("last")),
+        F.struct((F.col("second") + horizon).alias("at"), F.lit(True).alias("asks"), F.lit(None).alias("last")),
+    )
+    placed = sides.select("symbol", "trade_direction", "trade_count", "inverse", F.inline(places))
+    so_far = Window.partitionBy("symbol").orderBy("at", "asks", "last.trade_timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    later = F.last("last.price", ignorenulls=True).over(so_far)
+    ratios = placed.withColumn("ratio_sum", later * F.col("inverse")).where("asks")
     sums = ratios.groupBy("symbol", "trade_direction").agg(F.sum("trade_count").alias("trade_count"), F.sum("ratio_sum").alias("ratio_sum"))
     return sums.select("symbol", "trade_direction", "trade_count", (F.col("ratio_sum") / F.col("trade_count")).alias("avg_price_ratio"))
