@@ -51,13 +51,22 @@ def test_leaks_are_found_at_any_place(tiny, spark, tables_dir):
     edited = item.replace("Word31 ", "other ")
     docs = [(1, f"a b, {item}!"), (2, f"x {edited} y"), (3, "a b c d e"), (4, None), (5, ""), (None, item), (6, "red green blue " * 9), (1, "z")]
     found = find_leaks(tiny([(*d, 0) for d in docs], "doc_id long, text string, item_id int"), tiny([(7, item), (8, "Red, green, blue red"), (9, None), (9, "a")], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == {(1, 7, 2), (2, 7, 1), (None, 7, 0), (6, 8, 0)}
+    assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == {(1, 7, 2), (2, 7, 1), (None, 7, 0), (6, 8, 0), (1, 9, 0), (3, 9, 0)}
     norm = lambda t: f" {' '.join(WORD.findall(t.lower()))} "
     items = [(r.item_id, norm(r.text)) for r in spark.read.parquet(f"{tables_dir}/benchmark.parquet").collect()]
     want = {(r.doc_id, i) for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect() for i, t in items if t in norm(r.text)}
     assert want <= {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, tables_dir).collect()}
 
 
+def test_items_of_one_or_two_words(tiny):
+    docs = tiny([(1, "Blue sky, blue SKY"), (2, "sky blue"), (3, "blue"), (4, None), (None, "x blue-sky")], "doc_id long, text string")
+    items = tiny([(1, "blue sky"), (2, "Sky!"), (3, "sea")], "item_id long, text string")
+    want = {(1, 1, 0, 1.0), (1, 2, 1, 1.0), (2, 2, 0, 1.0), (None, 1, 1, 1.0), (None, 2, 2, 1.0)}
+    found = find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in found} == want and len(found) == len(want)
+    assert find_leaks(docs, items, least_words=3).count() == 0
+
+
 def test_leaks_with_changed_end_words_are_found(tiny):
     changed = {15: [(0,), (14,)], 22: [(0, 21)], 26: [(0, 25)], 30: [(0, 29)], 31: [(0, 29, 30)], 45: [(0, 1, 43, 44)]}
     items, docs = [], []

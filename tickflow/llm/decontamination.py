@@ -73,23 +73,32 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, x: total + F.length(x))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _short_leaks(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The first place of each item of ``size`` words, which are too few for a window, found by equality."""
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
+    runs = texts.select("id", F.posexplode(F.transform(starts, lambda i: F.array_join(F.slice("words", i + 1, size), " "))).alias("start", "run"))
+    wanted = items.filter(F.size("item") == size).select("item_id", F.array_join("item", " ").alias("run"))
+    firsts = runs.join(wanted, "run").groupBy("id", "item_id").agg(F.min("start").cast("long").alias("start"))
+    return firsts.select(F.col("id").alias("doc_id"), "item_id", F.lit(1.0).alias("similarity"), "start")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """Documents that hold an item of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (weighted, of the five-word
     shingles) and ``start``, the place in words from 0: one row for each document
-    and item, its most similar place, the first among equals. Case and punctuation do not count. Items of fewer
-    than three words are not looked for. Null and empty texts hold nothing; rows
-    that share an id, or have none, are reported under that id once.
+    and item, its most similar place, the first among equals. Case and punctuation do not count. Items of one or
+    two words are found where they stand unchanged; ``least_words`` leaves short items out. Null and empty
+    texts hold nothing; rows that share an id, or have none, are reported under that id once.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    items = benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= min(WINDOWS.values())).distinct()
+    items = benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= max(least_words, 1)).distinct()
     fits = F.coalesce(*[F.when(F.size("item") >= least, w) for w, least in WINDOWS.items()])
     items = items.withColumn("window", fits).withColumn("number", F.xxhash64("item_id", "item")).checkpoint()
     hashed = lambda rows, words: rows.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
     texts = hashed(docs.filter("text is not null"), _words("text")).select("id", "hashes")
     found = None
-    for (window,) in items.select("window").distinct().collect():
+    for (window,) in items.filter("window is not null").select("window").distinct().collect():
         own = hashed(items.filter(F.col("window") == window), F.col("item")).select(F.col("number").alias("id"), "hashes")
         tiles = _fingerprints(own, window).select(F.col("id").alias("number"), F.col("at").alias("offset"), F.col("mark").alias("sought"), _blocks("mark", window).alias("block")).checkpoint()
         if tiles.count() <= BROADCAST_ROWS:
@@ -106,7 +115,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     similarity = _weight(F.array_intersect("here", "there")) / _weight(F.array_union("here", "there"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("back"))).alias("best")
     leaks = pairs.groupBy("doc_id", "item_id").agg(best).filter(F.col("best.similarity") >= SIMILARITY)
-    return leaks.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).cast("long").alias("start"))
+    leaks = leaks.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).cast("long").alias("start"))
+    for (size,) in items.filter("window is null").select(F.size("item")).distinct().collect():
+        leaks = leaks.union(_short_leaks(docs.select("id", _words("text").alias("words")), items, size))
+    return leaks
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
