@@ -73,10 +73,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 @any_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; one of one or two words gives nothing away."""
     keyed = with_row_key(docs)
     texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
-    leaks = find_leaks(texts, spark.read.parquet(f"{tables}/benchmark.parquet")).select(F.col("doc_id").alias("row_key")).distinct()
+    leaks = find_leaks(texts, spark.read.parquet(f"{tables}/benchmark.parquet"), least_words=3).select(F.col("doc_id").alias("row_key")).distinct()
     return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
