@@ -10,9 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Wire keys in message order, with the output column each one becomes.
-WIRE_KEYS = ("e", "E", "s", "t", "p", "q", "T", "m", "M")
-
 # Parsed (untyped-text) wire columns, in wire order.
 PARSED_COLUMNS = (
     "event_type",
@@ -26,20 +23,6 @@ PARSED_COLUMNS = (
     "market_condition",
 )
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_timestamp", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("trade_timestamp", T.LongType()),
-        T.StructField("price_text", T.StringType()),
-        T.StructField("quantity_text", T.StringType()),
-        T.StructField("trade_time_ms", T.LongType()),
-        T.StructField("market_status", T.BooleanType()),
-        T.StructField("market_condition", T.BooleanType()),
-    ]
-)
-
 # The twelve columns of an enriched trade, which is also the serving-table schema.
 TRADE_SCHEMA = T.StructType(
     [
@@ -90,15 +73,6 @@ PUBLISH_SCHEMA = T.StructType(
     ]
 )
 
-# One line of a captured feed file.
-FEED_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("capture_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 # Defaults of the enrichment.
 DEFAULT_TOPIC = "trades-raw"
 ANOMALY_THRESHOLD = 100000.0
