@@ -10,6 +10,7 @@ from html.parser import HTMLParser
 import numpy as np
 import pytest
 
+from tickflow.llm import decontamination
 from tickflow.llm.decontamination import benchmark_leaks, find_leaks
 from tickflow.llm.language import language_predictions
 from tickflow.llm.neardup import near_duplicates
@@ -80,6 +81,20 @@ def test_leaks_with_changed_end_words_are_found(tiny):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, size) for i, size, _ in docs]
 
 
+def test_changed_items_are_found_by_the_fingerprint_of_the_whole(tiny, spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_RADIUS", -1)
+    docs, items = [], []
+    for r in spark.read.parquet(f"{tables_dir}/benchmark.parquet").collect():
+        words = WORD.findall(r.text.lower())
+        if len(words) > 30:
+            items.append((r.item_id, r.text))
+            docs.append((r.item_id, " ".join(["before", "changed", *words[1:-1], "altered", "after"])))
+    found = find_leaks(tiny(docs, "doc_id long, text string"), tiny(items, "item_id long, text string")).collect()
+    # a place one word off leaves out one changed word and can be as similar
+    assert all(r.doc_id == r.item_id and r.start in (0, 1, 2) and r.similarity < 1 for r in found)
+    assert len(found) >= 0.9 * len(docs) > 0
+
+
 def test_held_out_accuracy(spark, tables_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables_dir}/labels.parquet").collect()}
     scored = [r for r in quality_scores(spark, tables_dir).collect() if r.held_out and r.doc_id in labels]

@@ -1,26 +1,38 @@
 """Finding benchmark items inside documents.
 
-Both sides are looked at through windows of a fixed number of words, at every
-place. ``WINDOWS`` gives an item windows so short that changed words, at its ends
-or inside, leave one of them untouched. A window's SimHash holds, for each of 64 bits,
-the majority of that bit over the hashes of its words. Fingerprints that differ
-in at most ``RADIUS`` bits agree in one of ``RADIUS`` + 1 blocks entirely, so
-equal blocks bring all of them together. Each candidate is then laid over the
-whole item and compared exactly, shingle by shingle.
-
-Everything is column arithmetic. All 64 bits are counted at once: three longs add
-up to one of sums and one of carries, as in a hardware adder, until one is left.
+An item and every place of a document are compared by windows as long as the
+item, or nearly so: ``WHOLE`` lists the lengths, and an item takes the largest
+within it. A window's SimHash holds, for each of 64 bits, the majority of that bit over the
+hashes of its words, so a changed word moves only some bits. Fingerprints that
+differ in at most ``RADIUS`` bits have one of four blocks with at most one changed
+bit; an item is therefore listed under its blocks and all their neighbours by one
+bit, and equal blocks bring together every such pair.
+
+Short windows at every place of the item (``PARTS``) are a second way to the same
+places: however much an edit moves the long fingerprint, it leaves one of them as it was.
+Each candidate is then laid over the whole item and compared exactly, shingle by shingle.
+
+Everything is column arithmetic. All 64 bits are counted at once: two counts and
+one more word add up to the next count, bit by bit, as in a hardware adder. The counts of
+short windows are steps towards those of long ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Window sizes of 2**n - 1 words: then a bit has the majority when the top bit of its count is set.
-#: Each with the least words of an item that it serves.
-WINDOWS = {15: 31, 7: 7, 3: 3}
-RADIUS = 3
+#: Lengths of windows that stand for a whole item. All lengths are 2**n - 1 words: then a bit has
+#: the majority when the top bit of its count is set. Longer items have several such windows side by side.
+WHOLE = (31, 15)
+#: Bits in which the fingerprint of such a window may differ: a changed word moves 5 of 64 in 31 words, 7 in 15.
+RADIUS = 7
+#: Lengths of the short windows, each with the least words of an item that it serves, and their radius.
+PARTS = {15: 31, 7: 7, 3: 3}
+PART_RADIUS = 3
+BLOCKS, BLOCK_BITS = 4, 16
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Benchmark fingerprints up to which they are sent to every executor; beyond, both sides are shuffled.
@@ -32,34 +44,75 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
-    """One row per place in ``hashes`` where a window starts: ``id``, ``at`` and ``mark``."""
-    starts = F.when(F.size("hashes") >= window, F.sequence(F.lit(0), F.size("hashes") - window))
-    rows = hashed.select("id", "hashes", F.explode(starts).alias("at"))
+def _fingerprints(hashed: DataFrame, windows: list[int]) -> DataFrame:
+    """One row per place of ``hashes``: ``at`` and, for each window that starts there, ``mark<length>``.
+
+    Words missing at the end of a text count as zeros. Other columns stay.
+    """
+    least, most = min(windows), max(windows)
+    others = [c for c in hashed.columns if c != "hashes"]
+    starts = F.when(F.size("hashes") >= least, F.sequence(F.lit(0), F.size("hashes") - least))
+    rows = hashed.select(*others, "hashes", F.explode(starts).alias("at"))
     # never null here, and saying so spares a filter that would compute all of it twice
     word = lambda i: F.coalesce(F.get("hashes", F.col("at") + i), F.lit(0).cast("long"))
-    level = [f"w{i}" for i in range(window)]
-    rows = rows.select("id", "at", *[word(i).alias(name) for i, name in enumerate(level)])
-    while len(level) > 1:
-        carried: list[str] = []
-        while len(level) > 1:
-            sums, carries, rest = [], [], level[len(level) // 3 * 3 :]
-            for i in range(0, len(level) - 2, 3):
-                a, b, c = map(F.col, level[i : i + 3])
-                sums.append(a.bitwiseXOR(b).bitwiseXOR(c).alias(f"s{level[i]}"))
-                carries.append(a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b))).alias(f"c{level[i]}"))
-            rows = rows.select("id", "at", *carried, *rest, *sums, *carries)
-            level = [*rest, *(f"s{level[i]}" for i in range(0, len(level) - 2, 3))]
-            carried = [c for c in rows.columns if c not in ("id", "at", *level)]
-        level = carried
-    return rows.select("id", "at", F.col(level[0]).alias("mark"))
-
-
-def _blocks(mark: str, window: int) -> Column:
-    """The fingerprint's blocks, each with its number and the window size in the upper bits."""
-    size = 64 // (RADIUS + 1)
-    cut = lambda i: F.shiftrightunsigned(mark, i * size).bitwiseAND(F.lit((1 << size) - 1))
-    return F.explode(F.array(*[cut(i).bitwiseOR(F.lit((window * (RADIUS + 1) + i) << size)) for i in range(RADIUS + 1)]))
+    rows = rows.select(*others, "at", *[word(i).alias(f"count1_{i}_0") for i in range(most)])
+    groups = {most: [0]}
+    while (size := min(groups)) > 1:
+        groups[size // 2] = [start for first in groups[size] for start in (first, first + size // 2)]
+    for size in sorted(groups)[1:]:
+        half = size // 2
+        carry = {first: f"count1_{first + size - 1}_0" for first in groups[size]}
+        for bit in range(half.bit_length()):
+            step = {}
+            for first in groups[size]:
+                a, b, c = F.col(f"count{half}_{first}_{bit}"), F.col(f"count{half}_{first + half}_{bit}"), F.col(carry[first])
+                step[f"count{size}_{first}_{bit}"] = a.bitwiseXOR(b).bitwiseXOR(c)
+                carry[first] = f"carry{size}_{first}_{bit}" if bit + 1 < half.bit_length() else f"count{size}_{first}_{bit + 1}"
+                step[carry[first]] = a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
+            rows = rows.withColumns(step)
+    return rows.select(*others, "at", *[F.col(f"count{w}_0_{w.bit_length() - 1}").alias(f"mark{w}") for w in windows])
+
+
+def _blocks(window: int) -> list[Column]:
+    """The blocks of a window's fingerprint, each with its number and the window's length in the upper bits."""
+    cut = lambda i: F.shiftrightunsigned(f"mark{window}", i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    return [cut(i).bitwiseOR(F.lit((window * BLOCKS + i) << BLOCK_BITS)) for i in range(BLOCKS)]
+
+
+def _sought(items: DataFrame, windows: list[int]) -> DataFrame:
+    """The fingerprints of the items (``number``, ``item``), once for each block under which they are looked up."""
+    hashed = items.select("number", F.size("item").alias("size"), F.transform("item", lambda w: F.xxhash64(w)).alias("hashes"))
+    marks = _fingerprints(hashed, windows).checkpoint()
+    flips = F.array(*[F.lit(f).cast("long") for f in (0, *(1 << i for i in range(BLOCK_BITS)))])
+    whole = F.coalesce(*[F.when(F.col("size") >= w, w) for w in WHOLE])
+    part = F.coalesce(*[F.when(F.col("size") >= least, w) for w, least in PARTS.items()])
+    out = []
+    for w in windows:
+        last = F.col("size") - w
+        columns = lambda radius, blocks: ["number", "size", F.col("at").alias("offset"), F.lit(w).alias("window"), F.lit(radius).alias("radius"), F.col(f"mark{w}").alias("sought"), F.explode(blocks).alias("block")]
+        out.append(marks.filter((part == w) & (F.col("at") <= last)).select(columns(PART_RADIUS, F.array(*_blocks(w)))))
+        if w in WHOLE:
+            near = F.flatten(F.transform(F.array(*_blocks(w)), lambda b: F.transform(flips, lambda f: b.bitwiseXOR(f))))
+            side_by_side = (F.col("at") % w == 0) & (F.col("at") <= last) | (F.col("at") == last)
+            out.append(marks.filter((whole == w) & side_by_side).select(columns(RADIUS, near)))
+    return reduce(DataFrame.union, out).checkpoint()
+
+
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Places (``id``, ``number`` and ``size`` of the item, ``start``) with a window like one of the item's, some repeatedly."""
+    sizes = items.select(F.size("item").alias("size")).distinct()
+    used = sizes.agg(*[F.max(F.col("size") >= w).alias(f"_{w}") for w in WHOLE], *[F.max((F.col("size") >= least) & (F.col("size") < above)).alias(f"part_{w}") for (w, least), above in zip(PARTS.items(), (2**31 - 1, *PARTS.values()))]).first().asDict()
+    windows = sorted({int(name.split("_")[1]) for name, some in used.items() if some})
+    if not windows:
+        return texts.select("id", F.lit(0).cast("long").alias("number"), F.lit(0).alias("start"), F.lit(0).alias("size")).limit(0)
+    sought = _sought(items, windows)
+    if sought.count() <= BROADCAST_ROWS:
+        sought = F.broadcast(sought)
+    marks = _fingerprints(texts, windows)
+    marks = marks.withColumn("block", F.explode(F.array(*[b for w in windows for b in _blocks(w)])))
+    mark = F.coalesce(*[F.when(F.col("window") == w, F.col(f"mark{w}")) for w in windows])
+    near = marks.join(sought, "block").filter(F.bit_count(mark.bitwiseXOR(F.col("sought"))) <= F.col("radius"))
+    return near.select("id", "number", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
 
 
 def _shingles(words: Column) -> Column:
@@ -93,30 +146,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> D
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     items = benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= max(least_words, 1)).distinct()
-    fits = F.coalesce(*[F.when(F.size("item") >= least, w) for w, least in WINDOWS.items()])
-    items = items.withColumn("window", fits).withColumn("number", F.xxhash64("item_id", "item")).checkpoint()
-    hashed = lambda rows, words: rows.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
-    texts = hashed(docs.filter("text is not null"), _words("text")).select("id", "hashes")
-    found = None
-    for (window,) in items.filter("window is not null").select("window").distinct().collect():
-        own = hashed(items.filter(F.col("window") == window), F.col("item")).select(F.col("number").alias("id"), "hashes")
-        tiles = _fingerprints(own, window).select(F.col("id").alias("number"), F.col("at").alias("offset"), F.col("mark").alias("sought"), _blocks("mark", window).alias("block")).checkpoint()
-        if tiles.count() <= BROADCAST_ROWS:
-            tiles = F.broadcast(tiles)
-        marks = _fingerprints(texts, window).select("id", "at", "mark", _blocks("mark", window).alias("block"))
-        near = marks.join(tiles, "block").filter(F.bit_count(F.col("mark").bitwiseXOR(F.col("sought"))) <= RADIUS)
-        near = near.select("id", "number", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
-        found = near if found is None else found.union(near)
-    if found is None:
-        found = docs.select("id", F.lit(0).cast("long").alias("number"), F.lit(0).alias("start")).limit(0)
-    places = found.distinct().join(items.select("number", "item_id", "item"), "number").withColumnRenamed("id", "doc_id")
-    pairs = docs.join(places, F.col("id").eqNullSafe(F.col("doc_id"))).select("doc_id", "item_id", "start", "item", _words("text").alias("words"))
-    pairs = pairs.select("doc_id", "item_id", "start", _shingles(F.slice("words", F.col("start") + 1, F.size("item"))).alias("here"), _shingles(F.col("item")).alias("there"))
+    items = items.withColumn("number", F.xxhash64("item_id", "item")).checkpoint()
+    texts = docs.filter("text is not null").select("id", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+    # a text is split once for all its places, and only their own words travel on
+    places = _candidates(texts, items).groupBy("id").agg(F.collect_set(F.struct("number", "start", "size")).alias("places"))
+    places = places.withColumnRenamed("id", "doc_id")
+    pairs = docs.join(places, F.col("id").eqNullSafe(F.col("doc_id"))).select("doc_id", _words("text").alias("words"), "places")
+    pairs = pairs.select("doc_id", "words", F.explode("places").alias("place"))
+    pairs = pairs.select("doc_id", "place.number", "place.start", F.slice("words", F.col("place.start") + 1, F.col("place.size")).alias("here"))
+    pairs = pairs.join(items.select("number", "item_id", _shingles(F.col("item")).alias("there")), "number")
+    pairs = pairs.select("doc_id", "item_id", "start", _shingles(F.col("here")).alias("here"), "there")
     similarity = _weight(F.array_intersect("here", "there")) / _weight(F.array_union("here", "there"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("back"))).alias("best")
     leaks = pairs.groupBy("doc_id", "item_id").agg(best).filter(F.col("best.similarity") >= SIMILARITY)
     leaks = leaks.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).cast("long").alias("start"))
-    for (size,) in items.filter("window is null").select(F.size("item")).distinct().collect():
+    for (size,) in items.filter(F.size("item") < min(PARTS)).select(F.size("item")).distinct().collect():
         leaks = leaks.union(_short_leaks(docs.select("id", _words("text").alias("words")), items, size))
     return leaks
 
