@@ -4,7 +4,8 @@ Each license template is a set of words. A stretch of text matches a template
 when it holds at least the template's share of those words. Templates keep
 their words from the rarest in the corpus to the most frequent; a stretch that
 reaches the threshold must hold one of the first few (the prefix), so only the
-surroundings of prefix words are ever looked at.
+surroundings of prefix words are ever looked at. Surroundings with too few of the
+template's words (length), or with too few of them close enough together (position), are left at once.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ PHRASES = (
     Template("cc-by", "cc by", 1.0, True),
     Template("mit", "mit license", 1.0, True),
 )
-#: Opening sentences of well-known license notices.
+#: Opening sentences of well-known license notices, then whole short licenses.
 NOTICES = (
     Template("apache-2.0-notice", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     Template("apache-2.0-notice", "Licensed under the Apache License, Version 2.0."),
@@ -50,6 +51,31 @@ NOTICES = (
     Template("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     Template("mit-notice", "Released under the MIT License."),
     Template("mpl-2.0-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "mit-text",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    Template(
+        "isc-text",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD "
+        "TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE "
+        "OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    Template(
+        "bsd-text",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+        "and/or other materials provided with the distribution.",
+    ),
 )
 
 
@@ -84,12 +110,41 @@ def _ranked(templates: tuple[Template, ...], counts: dict[bytes, int]) -> list[_
     return out
 
 
+def _stretches(words: list[bytes], at: list[int], entry: _Ranked) -> Iterator[tuple[int, int]]:
+    """Starts of all stretches that reach the threshold, with the number of the template's words they hold."""
+    size, rank = entry.reach, entry.rank
+    runs: list[list[int]] = []
+    for p in at:
+        if runs and p - size < runs[-1][1]:
+            runs[-1][1] = p + 1
+        else:
+            runs.append([max(p - size + 1, 0), p + 1])
+    for low, high in runs:
+        own = [(i, w) for i, w in enumerate(words[low : high + size - 1], low) if w in rank]
+        if len(own) < entry.needed:
+            continue
+        held: Counter[bytes] = Counter()
+        end = 0
+        for first, (start, word) in enumerate(own):
+            if start >= high:
+                break
+            while end < len(own) and own[end][0] < start + size:
+                held[own[end][1]] += 1
+                end += 1
+            if end - first >= entry.needed and len(held) >= entry.needed:
+                yield start, len(held)
+            held[word] -= 1
+            if not held[word]:
+                del held[word]
+
+
 def matches(words: list[bytes], at: list[int], entry: _Ranked) -> Iterator[tuple[int, float]]:
     """Starts of the stretches that match, with the share of the template's words they hold.
 
-    A stretch is as long as the template; ``at`` are the places of its prefix
-    words. Of overlapping stretches the best is given, the first among equals;
-    a phrase gives each place where it stands.
+    A stretch starts with a word of the template and is as long as the template; ``at`` are the
+    places of its prefix words. From left to right, the first stretch that matches is compared with all that
+    start within it: the best is given, the first among equals, and the search goes on after its end.
+    A phrase gives each place where it stands.
     """
     size, rank = entry.reach, entry.rank
     if entry.template.phrase:
@@ -98,29 +153,19 @@ def matches(words: list[bytes], at: list[int], entry: _Ranked) -> Iterator[tuple
             if k >= 0 and words[k : k + size] == entry.words:
                 yield k, 1.0
         return
-    end = -1
-    for p in at:
-        if p < end or len(words) < entry.needed:
+    free, until, best, most = 0, 0, -1, 0
+    for start, held in _stretches(words, at, entry):
+        if best >= 0 and start >= until:
+            yield best, most / len(rank)
+            free, best = best + size, -1
+        if start < free:
             continue
-        lo, best = max(p - size + 1, end, 0), (0, 0)
-        held = Counter(w for w in words[lo : lo + size - 1] if w in rank)
-        stop = p + 1
-        k = lo
-        while k < stop:
-            new = words[k + size - 1] if k + size - 1 < len(words) else None
-            if new in rank:
-                held[new] += 1
-            if len(held) > best[0]:
-                best = (len(held), k)
-            old = words[k]
-            if old in rank:
-                held[old] -= 1
-                if not held[old]:
-                    del held[old]
-            k += 1
-        if best[0] >= entry.needed:
-            yield best[1], best[0] / len(rank)
-            end = best[1] + size
+        if best < 0:
+            until, best, most = start + size, start, held
+        elif held > most:
+            best, most = start, held
+    if best >= 0:
+        yield best, most / len(rank)
 
 
 def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
