@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tickflow.llm import decontamination
+from tickflow.llm.darts import signatures
 from tickflow.llm.decontamination import benchmark_leaks, find_leaks
 from tickflow.llm.language import language_predictions
 from tickflow.llm.neardup import near_duplicates
@@ -22,7 +23,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 def _shingles(text):
     words = WORD.findall((text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
 def test_near_duplicates_are_the_classes_of_all_similar_pairs(tiny):
@@ -35,18 +36,32 @@ def test_near_duplicates_are_the_classes_of_all_similar_pairs(tiny):
             for place in rng.integers(0, 150, rng.integers(0, 5)):
                 words[place] = f"x{rng.integers(0, 9999)}"
             rows.append((family * 20 + copy, " ".join(words)))
+    # the same shingles, but not as often: only the last two are alike
+    rows += [(910 + n, "a line that stands here again and again " * n) for n in (3, 12, 13)]
     sets = {i: _shingles(t) for i, t in rows}
     least = {i: i for i in sets}
+    alike = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and (a & b).total() >= 0.8 * (a | b).total()]
     for _ in range(20):
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and len(a & b) >= 0.8 * len(a | b):
-                    least[i] = least[j] = min(least[i], least[j])
+        for i, j in alike:
+            least[i] = least[j] = min(least[i], least[j])
     got = near_duplicates(tiny([(*r, 1) for r in rows] + [(None, "One two", 1)], "doc_id long, text string, class_id int")).collect()
     assert {r.doc_id: r.class_id for r in got if r.doc_id is not None} == least and len(got) == len(sets) + 1
+    assert least[923] == 922 and least[913] == 913
     assert near_duplicates(tiny([], "doc_id long, text string")).count() == 0
 
 
+def test_signatures_agree_as_often_as_weights_do():
+    rng = np.random.default_rng(9)
+    element = rng.integers(1, 2**63, 300).astype(np.uint64)
+    for scale in (0.5, 4.0):
+        a, b = rng.random((2, 300)) ** 3 * scale + 1e-3
+        a[:100] = b[:100]
+        marks = signatures(np.repeat([0, 1], 300), np.tile(element, 2), np.concatenate([a, b]), 2, 2048)
+        exact = np.minimum(a, b).sum() / np.maximum(a, b).sum()
+        assert abs((marks[0] == marks[1]).mean() - exact) < 4 * (exact * (1 - exact) / 2048) ** 0.5
+    assert (signatures(np.empty(0, int), np.empty(0, np.uint64), np.empty(0), 1, 8) == np.iinfo(np.uint64).max).all()
+
+
 def test_leaks_are_found_at_any_place(tiny, spark, tables_dir):
     item = " ".join(f"Word{i}" for i in range(60))
     edited = item.replace("Word31 ", "other ")

@@ -1,7 +1,7 @@
 """DartMinHash: signatures of weighted sets.
 
-Every element owns a strip of the plane, one unit of weight wide, with darts
-thrown at it by a hash of the element. A set keeps the darts that fall within
+Every element owns strips of the plane, each one unit of weight wide, with darts
+thrown at them by a hash of the element. A set keeps the darts that fall within
 its elements' weights, low enough for a fixed expected number of them. Each dart
 belongs to one of the signature's coordinates, and the lowest dart of each
 coordinate is kept. Two sets agree in a coordinate with the probability of their
@@ -34,12 +34,26 @@ def _unit(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(11)).astype(np.float64) * 2.0**-53
 
 
+def strips(doc: np.ndarray, element: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strips that the elements of sets fill: set, hash of the strip, and the weight in it, above 0 and at most 1.
+
+    Of an element heavier than 1 every further unit is a strip of its own. Where all weights are whole numbers, two sets
+    share as many strips as the smaller weights of their common elements add up to.
+    """
+    filled = np.ceil(weight).astype(np.int64)
+    at = np.repeat(np.arange(len(doc)), filled)
+    number = np.arange(len(at)) - np.repeat(np.cumsum(filled) - filled, filled)
+    further = mix(mix(element[at]) + number.astype(np.uint64) * _GOLDEN)
+    return doc[at], np.where(number > 0, further, element[at]), np.minimum(weight[at] - number, 1.0)
+
+
 def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, docs: int, size: int) -> np.ndarray:
     """A row of ``size`` values per set; ``doc`` says which set an element is in.
 
-    Weights are above 0 and at most 1; an element stands once in a set. A coordinate that no dart reaches keeps the
+    Weights are above 0; an element stands once in a set. A coordinate that no dart reaches keeps the
     highest value, which happens in one of fifty sets; so do all of an empty set.
     """
+    doc, element, weight = strips(doc, element, weight)
     reach = size * (math.log(size) + 4) / np.maximum(np.bincount(doc, weight, docs), 1e-9)
     out = np.full(docs * size, np.iinfo(np.uint64).max, np.uint64)
     low, high, level = 0.0, _LOWEST, 1

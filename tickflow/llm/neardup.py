@@ -1,7 +1,8 @@
 """Near-duplicate documents: classes of texts that share most of their shingles.
 
-A text is the set of its runs of five words. Equal texts fold into one
-representative first. DartMinHash signatures, cut into bands, bring similar
+A text is the set of its runs of five words, each weighing as much as it has places
+in the text. The similarity of two texts is the sum of the smaller weights over that of the
+larger ones. Equal texts fold into one representative first. DartMinHash signatures, cut into bands, bring similar
 representatives into common buckets; there every text is compared with the
 bucket's smallest id rather than with all others. Whatever such comparisons leave
 in one class needs no more of them; only texts that a bucket holds outside its
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.darts import signatures
+from tickflow.llm.darts import signatures, strips
 from tickflow.llm.words import FOLDED, mix, slices, split
 
 SHINGLE = 5
@@ -28,10 +29,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 28, 7
 #: Texts of one family that a task compares with as many others.
 FAMILY = 2000
+#: Parts into which the rows of one text are dealt, so that a very common text keeps no task busy.
+PARTS = 256
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, as (text, hash) in ascending order.
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, as (text, hash, number of places) in ascending order.
 
     A text of one to four words is a single shingle; one without words has none.
     """
@@ -49,23 +52,24 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     doc, hashed = doc[order], hashed[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (hashed[1:] != hashed[:-1])
-    return doc[new], hashed[new]
+    first = np.flatnonzero(new)
+    return doc[first], hashed[first], np.diff(first, append=len(doc))
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             n = part.num_rows
-            doc, hashed = shingles(part.column("text"))
-            marks = signatures(doc, hashed, np.ones(len(doc)), n, BANDS * ROWS)
+            doc, hashed, places = shingles(part.column("text"))
+            marks = signatures(doc, hashed, places, n, BANDS * ROWS)
             bands = np.zeros((n, BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands + marks[:, row::ROWS])
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
             # the shingles' sums tell texts of equal shingles; two of 64 bits make a chance match as good as impossible
             same = np.zeros((n, 2), np.uint64)
-            np.add.at(same[:, 0], doc, hashed)
-            np.add.at(same[:, 1], doc, mix(hashed))
+            np.add.at(same[:, 0], doc, hashed * places.astype(np.uint64))
+            np.add.at(same[:, 1], doc, mix(hashed) * places.astype(np.uint64))
             some = np.bincount(doc, minlength=n) > 0
             sketch = np.ascontiguousarray((marks & np.uint64(0xFF)).astype(np.uint8))
             out = {
@@ -89,7 +93,7 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            doc, hashed = shingles(part.column("text"))
+            doc, hashed, _ = strips(*shingles(part.column("text")))
             cuts = np.searchsorted(doc, np.arange(part.num_rows + 1))
             sets = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashed.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], names=["doc_id", "held"])
@@ -187,7 +191,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = docs.mapInArrow(_signed, "doc_id long, same binary, bands array<long>, sketch binary").checkpoint()
     full = signed.filter("same is not null and doc_id is not null")
-    copies = full.groupBy("same").agg(F.min("doc_id").alias("first"))
+    part = F.expr(f"pmod(xxhash64(doc_id), {PARTS})").alias("part")
+    parts = full.groupBy("same", part).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).checkpoint()
+    copies = parts.groupBy("same").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
     firsts = copies.select(F.col("first").alias("doc_id")).distinct()
     chosen = full.join(firsts, "doc_id").dropDuplicates(["doc_id", "same"])
     entries = chosen.select("doc_id", F.explode("bands").alias("band"))
@@ -204,12 +210,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     main = classes.select(F.col("doc_id").alias("lead"), F.col("class_id").alias("main"))
     own = own.join(main, "lead", "left").select(F.coalesce("main", "lead").alias("main"), "doc_id", "class_id").distinct().checkpoint()
     late = linked_across(own, docs).checkpoint()
-    # equal texts under one id, and one id with several texts, tie their classes too
-    tied = full.join(copies, "same").filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     if not late.isEmpty():
         classes = components(links.union(late))
-    tied = tied.join(classes.select(F.col("doc_id").alias("a"), "class_id"), "a", "left")
-    tied = tied.groupBy(F.col("b").alias("doc_id")).agg(F.min(F.coalesce("class_id", "a")).alias("class_id"))
+    # every row of a repeated text takes the class of the text's smallest id, which reaches it by way of its part
+    repeated = copies.filter("rows > 1").join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
+    repeated = repeated.select("same", F.coalesce("class_id", "first").alias("class_id"))
+    dealt = parts.select("same", "part").join(repeated, "same")
+    tied = full.select("doc_id", "same", part).join(dealt, ["same", "part"])
+    tied = tied.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     known = classes.unionByName(tied).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     ids = signed.filter("doc_id is not null").select("doc_id").distinct()
     out = ids.join(known, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
