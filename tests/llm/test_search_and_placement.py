@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tickflow.llm import topk
 from tickflow.llm.mixing import flight, mix_sources, source_mix
 from tickflow.llm.sharding import even_tree, place, shard_of, shard_placement, with_new_region
 from tickflow.llm.topk import embedding_neighbours, nearest
@@ -28,6 +29,19 @@ def test_search_equals_brute_force(tiny):
     assert nearest(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_many_shards_are_searched_in_rounds(tiny, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD", 40)
+    monkeypatch.setattr(topk, "QUERIES", 3)
+    rng = np.random.default_rng(2)
+    rows = {i: rng.integers(-2, 3, 4).astype(float).tolist() for i in range(900)}  # few different scores, so many ties
+    got = {}
+    for r in nearest(tiny(list(rows.items()), "vec_id long, vector array<double>"), "vec_id % 50 = 0", k=5).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    assert len(got) == 18
+    for query, found in got.items():
+        assert [x[1:] for x in sorted(found)] == _best(rows, query, 5)
+
+
 def test_few_partners_and_whole_table(spark, tiny, tables_dir):
     few = tiny([(0, [1.0]), (1, [2.0]), (2, [3.0, 1.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(few, "vec_id = 0").collect()] == [(0, 1, 1, 2)]

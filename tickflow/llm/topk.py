@@ -5,8 +5,9 @@ halves at the median of the widest dimension, each node with the tight bounding
 box of its vectors. No vector in a box scores higher than the box's best corner,
 so a search opens boxes in the order of that bound and stops when the next one
 cannot reach the k-th best score so far. A query first searches the shard it is
-in itself; the k-th score found there goes with it to all other shards, which can
-skip most boxes at once.
+in itself, then three more, then twelve and so on. The k-th best score of all shards so far
+goes with it each time: boxes below it stay closed, and a round brings back few vectors
+besides those that improve the result, however many shards there are.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard, vectors in a leaf, and queries that visit a shard together.
-SHARD, LEAF, QUERIES = 2048, 64, 4096
+#: Vectors in a leaf, queries that visit a shard together, and how many times as many shards each round has seen.
+LEAF, QUERIES, WIDER = 64, 4096, 4
+#: Vectors in a shard; large tables have ``SHARDS`` larger ones, or as many as keep a shard at ``COMPONENTS`` numbers.
+SHARD, SHARDS, COMPONENTS = 2048, 256, 1 << 22
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -128,30 +131,43 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     sound = "vec_id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     points = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).filter(sound)
     points = points.groupBy("vec_id").agg(F.min("vector").alias("vector")).checkpoint()
-    shards = points.count() // SHARD + 1
-    parties = points.filter(is_query).count() // QUERIES + 1
+    rows, asking, components = points.agg(F.count("*"), F.count(F.when(F.expr(is_query), 1)), F.sum(F.size("vector"))).first()
+    shards = max(rows // max(SHARD, rows // SHARDS), (components or 0) // COMPONENTS) + 1
     points = points.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id), {shards})"))
 
     def at_home(table: pa.Table) -> pa.Table:
         return _search(table, table.filter(table["wanted"]), k)
 
-    home = points.withColumn("wanted", F.expr(is_query)).groupBy("shard").applyInArrow(at_home, _FOUND).checkpoint()
-    reached = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+    best = points.withColumn("wanted", F.expr(is_query)).groupBy("shard").applyInArrow(at_home, _FOUND).checkpoint()
+    seen = 1
+    while seen < shards:
+        upto = min(shards, seen * WIDER)
+        parties = asking * (upto - seen) // shards // QUERIES + 1
+        best = _ranked(best.union(_visits(points, is_query, best, k, shards, range(seen, upto), parties)), k).drop("rank").checkpoint()
+        seen = upto
+    return _ranked(best, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
+def _visits(points: DataFrame, is_query: str, best: DataFrame, k: int, shards: int, steps: range, parties: int) -> DataFrame:
+    """What the queries find in the shards that lie ``steps`` after their own, no worse than their ``best`` so far."""
+    reached = best.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     queries = points.filter(is_query).join(reached, F.col("vec_id") == F.col("query_id"), "left")
-    travelling = queries.select(
+    visitors = queries.select(
         F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), F.coalesce(F.col("least").cast("double"), F.lit(float("-inf"))).alias("least"),
-        F.expr(f"pmod(xxhash64(vec_id, 'party'), {parties})").alias("party"), F.col("shard").alias("home"),
-        F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
-    ).filter("shard != home")
+        F.expr(f"pmod(xxhash64(vec_id, 'party'), {parties})").alias("party"),
+        F.explode(F.expr(f"transform(sequence({steps[0]}L, {steps[-1]}L), x -> (shard + x) % {shards})")).alias("shard"),
+    )
     hosts = points.withColumn("party", F.explode(F.expr(f"sequence(0L, {parties - 1}L)")))
-    away = (
+    return (
         hosts.groupBy("shard", "party")
-        .cogroup(travelling.groupBy("shard", "party"))
-        .applyInArrow(lambda table, visitors: _search(table, visitors, k), _FOUND)
+        .cogroup(visitors.groupBy("shard", "party"))
+        .applyInArrow(lambda table, guests: _search(table, guests, k), _FOUND)
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = home.union(away).withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
