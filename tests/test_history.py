@@ -1,6 +1,7 @@
 """Rebuilding the history, looking up trades by id and comparing feed with topic, against plain Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tickflow import jobs
@@ -47,6 +48,21 @@ def test_history_refuses_a_filled_target(spark, odd_dir, scratch):
         rebuild_history(records, stored, f"{scratch}/new", 2880)
 
 
+def test_history_broadcasts_no_keys(spark, scratch):
+    # trades made up for the test: the topic holds ids from 1000, the table those below 2000
+    text = F.format_string('{"e":"trade","E":1,"s":"ABC","t":%d,"p":"2.5","q":"1","T":1,"m":true,"M":true}', "id")
+    sent = spark.range(3000).select("id", text.cast("binary").alias("value"))
+    old = enrich_trades(sent.where("id < 2000"), keep=["id"])
+    stored = old.select(F.col("id").cast("string").alias("doc_id"), *TRADE_COLUMNS, F.lit(0).cast("long").alias("batch_id"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        rebuild_history(sent.where("id >= 1000"), stored, f"{scratch}/new", 2880)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    ids = [r.trade_timestamp for r in spark.read.parquet(f"{scratch}/new").select("trade_timestamp").collect()]
+    assert sorted(ids) == list(range(3000))
+
+
 def test_lookup_equals_a_full_scan(spark, tables, scratch):
     rows = jobs.stored_trades(spark, tables).collect()
     store_by_id(jobs.stored_trades(spark, tables), f"{scratch}/by-id")

@@ -155,15 +155,19 @@ def validated(records: DataFrame, threshold: float = ANOMALY_THRESHOLD, tz: str
     return fence(enriched.withColumn("reason", quarantine_reason()).drop("keys_present"))
 
 
+def first_stored(keyed: DataFrame) -> DataFrame:
+    """Of stored rows with a whole key, each trade's first: least batch id, then least document id."""
+    first = F.min_by(F.struct(*keyed.columns), F.struct("batch_id", "doc_id"))
+    return keyed.groupBy(*KEY).agg(first.alias("_first")).select("_first.*")
+
+
 def once_per_trade(stored: DataFrame) -> DataFrame:
     """The stored table with each trade's first row only: least batch id, then least document id.
 
     Rows whose key has a null part cannot be told apart and all stay.
     """
     has_key = F.col("symbol").isNotNull() & F.col("trade_timestamp").isNotNull()
-    first = F.min_by(F.struct(*stored.columns), F.struct("batch_id", "doc_id"))
-    keyed = stored.where(has_key).groupBy(*KEY).agg(first.alias("_first")).select("_first.*")
-    return keyed.unionByName(stored.where(~has_key))
+    return first_stored(stored.where(has_key)).unionByName(stored.where(~has_key))
 
 
 def table_differences(old: DataFrame, new: DataFrame) -> DataFrame:

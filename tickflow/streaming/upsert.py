@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.plans.audits import once_per_trade
+from tickflow.plans.audits import first_stored
 from tickflow.plans.enrichment import derive_again, enrich_trades, trade_keys
 from tickflow.schema import ANOMALY_THRESHOLD, TRADE_COLUMNS, TRADE_SCHEMA
 from tickflow.sources.serving import read_trades
@@ -54,8 +54,10 @@ def rebuild_history(
     retained = enrich_trades(records, threshold=threshold)
     loose = F.when(~_has_key(TRADE_KEY), F.monotonically_increasing_id())
     retained = retained.withColumn("_loose", loose).dropDuplicates([*TRADE_KEY, "_loose"]).drop("_loose")
-    expired = stored.where(_has_key(TRADE_KEY) | (F.col("batch_id") < first_batch))
-    expired = once_per_trade(expired).join(trade_keys(records).distinct(), list(TRADE_KEY), "left_anti")
+    # Spark takes parsed keys for far smaller than they are, and would broadcast all of the topic's
+    keys = trade_keys(records).distinct().hint("merge")
+    expired = first_stored(stored.where(_has_key(TRADE_KEY)).join(keys, list(TRADE_KEY), "left_anti"))
+    expired = expired.unionByName(stored.where(~_has_key(TRADE_KEY) & (F.col("batch_id") < first_batch)))
     both = retained.unionByName(derive_again(expired, threshold))
     both.write.mode("append").parquet(target)
 
