@@ -197,3 +197,18 @@ def test_quarantine_streams_equal_batch(spark, small_tables, scratch):
 
 def test_latest_snapshot_before_any_batch(spark, scratch):
     assert live.latest_snapshot(spark, f"{scratch}/nothing-yet").count() == 0
+
+
+@pytest.fixture(scope="module")
+def topic_folder(spark, tmp_path_factory):
+    """A topic table of three files; its trades are made up for the test."""
+    tables = str(tmp_path_factory.mktemp("folder"))
+    text = F.format_string('{"e":"trade","E":1,"s":"ABC","t":%d,"p":"2.5","q":"1","T":%d,"m":true,"M":true}', F.col("id") % 20, F.col("id") % 20 * 30000)
+    records = spark.range(0, 30, 1, 3).select(F.col("id").alias("offset"), F.lit(0).alias("partition"), text.cast("binary").alias("value"))
+    records.write.parquet(jobs.table_path(tables, "trade_topic"))
+    return tables
+
+
+def test_keyed_write_reads_a_table_of_many_files(spark, topic_folder):
+    stored = jobs.keyed_stream_write(spark, topic_folder).collect()
+    assert sorted(r.trade_timestamp for r in stored) == list(range(20))

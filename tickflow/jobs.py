@@ -259,8 +259,7 @@ BOUNDED = {"availableNow": True}
 
 def topic_stream(spark: SparkSession, tables: str, options: dict | None = None) -> DataFrame:
     """The topic table of ``tables`` subscribed to as a stream of new files."""
-    opts = {"pathGlobFilter": "trade_topic.parquet", **(options or {})}
-    return topic_source.read_topic(spark, tables, options=opts)
+    return topic_source.read_topic(spark, table_path(tables, "trade_topic"), options=options)
 
 
 def _enrich_to_new_target(spark: SparkSession, tables: str, name: str, **params) -> DataFrame:

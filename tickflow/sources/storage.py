@@ -68,6 +68,18 @@ def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
     return not has_entries(spark, f"{checkpoint.rstrip('/')}/offsets")
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options under which a stream reads the table at ``path``.
+
+    A table is a folder of files or a single file. Streams read folders only, so a single
+    file is picked by its name from the folder around it.
+    """
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent()), {"pathGlobFilter": p.getName()}
+    return path, {}
+
+
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder; only for folders that the caller wrote in this run."""
     fs, p = _fs_path(spark, path)

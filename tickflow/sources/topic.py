@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import payload_text
 from tickflow.schema import DEFAULT_TOPIC, PUBLISH_SCHEMA, TOPIC_SCHEMA
 from tickflow.sources.feed import ANY_AGE
+from tickflow.sources.storage import stream_source
 
 
 def scan_topic(
@@ -49,7 +50,7 @@ def read_topic(
 
     ``start`` applies only when the query's checkpoint is new; a restarted
     query resumes after its last committed batch. The file log always starts
-    at its first file.
+    at its first file; ``path`` is its folder, or its only file.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -57,7 +58,8 @@ def read_topic(
         opts.setdefault("startingOffsets", start)
         return spark.readStream.format("kafka").options(**opts).load()
     opts.setdefault("maxFileAge", ANY_AGE)
-    return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(fmt).load(path)
+    folder, only = stream_source(spark, path)
+    return spark.readStream.schema(TOPIC_SCHEMA).options(**{**only, **opts}).format(fmt).load(folder)
 
 
 def replay_text(records: DataFrame) -> DataFrame:
