@@ -212,3 +212,8 @@ def topic_folder(spark, tmp_path_factory):
 def test_keyed_write_reads_a_table_of_many_files(spark, topic_folder):
     stored = jobs.keyed_stream_write(spark, topic_folder).collect()
     assert sorted(r.trade_timestamp for r in stored) == list(range(20))
+
+
+def test_candles_read_a_table_of_many_files(spark, topic_folder):
+    candles = jobs.live_minute_candles(spark, topic_folder).collect()
+    assert sorted((r.minute_start, r.trade_count) for r in candles) == [(f"1970-01-01 00:0{m}:00", 2) for m in range(10)]

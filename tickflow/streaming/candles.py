@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.plans.enrichment import enrich_parsed, parse_trades
+from tickflow.plans.enrichment import enrich_parsed, fence, parse_trades
 from tickflow.plans.sequences import candle_trades, minute_candles
 from tickflow.sources.storage import checkpoint_is_new, path_exists
 from tickflow.streaming.pipeline import TargetNotEmpty, of_same_dates
@@ -28,7 +28,7 @@ _CANDLES = (
 def write_candle_batch(records: DataFrame, batch_id: int, root: str) -> None:
     """foreachBatch body: store the batch's trades and revise the minutes they fall into."""
     spark = records.sparkSession
-    trades = candle_trades(enrich_parsed(parse_trades(records), keep=["trade_time_ms"]))
+    trades = candle_trades(fence(enrich_parsed(parse_trades(records), keep=["trade_time_ms"])))
     dated = trades.withColumn("trade_date", F.substring("minute_start", 1, 10))
     dated.write.mode("overwrite").partitionBy("trade_date").parquet(f"{root}/trades/batch_id={batch_id}")
 
