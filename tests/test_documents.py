@@ -62,6 +62,25 @@ def test_failed_and_repeated_batches_leave_no_second_document(spark, odd_dir, sc
         stream_documents(read_topic(spark, log), index, f"{scratch}/other")
 
 
+def test_each_document_is_read_as_one_row(spark, odd_dir, scratch):
+    index, records = f"{scratch}/index", jobs.topic_records(spark, odd_dir).count()
+    run_to_end(stream_documents(jobs.topic_stream(spark, odd_dir), index, f"{scratch}/checkpoint", trigger=BOUNDED))
+    # files are read in pieces that end inside documents
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "3001", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = read_documents(spark, index)
+        assert_same_rows(found.collect(), _expected(spark, odd_dir), "documents")
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        read = max(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+        assert read <= records + len(os.listdir(f"{index}/documents"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_other_sinks_go_without_partitions(spark, odd_dir, scratch):
     run_to_end(run_pipeline(jobs.topic_stream(spark, odd_dir), f"{scratch}/json", f"{scratch}/cp", trigger=BOUNDED, fmt="json", partition_by=()))
     assert not any(name.startswith("trade_date=") for name in os.listdir(f"{scratch}/json"))

@@ -123,7 +123,8 @@ def read_documents(spark: SparkSession, index: str) -> DataFrame:
     if not has_entries(spark, f"{index}/commits"):
         return spark.createDataFrame([], DOCUMENT_SCHEMA)
     committed = spark.read.schema("file string").json(f"{index}/commits")
-    lines = spark.read.schema(DOCUMENT_SCHEMA).option("lineSep", "\n").json(f"{index}/documents")
-    # lines that only name an id have no such field
-    lines = lines.select("*", F.col("_metadata.file_name").alias("file")).where("doc_id is not null")
-    return lines.join(committed, "file", "left_semi").dropDuplicates(["doc_id"]).select(*DOCUMENT_SCHEMA.fieldNames())
+    # rows end where a line that names an id ends, so each begins with a document, behind which the parser
+    # stops; only the first row of a file has none
+    rows = spark.read.schema(DOCUMENT_SCHEMA).option("lineSep", '"}}\n').json(f"{index}/documents")
+    rows = rows.select("*", F.col("_metadata.file_name").alias("file")).where("doc_id is not null")
+    return rows.join(committed, "file", "left_semi").dropDuplicates(["doc_id"]).select(*DOCUMENT_SCHEMA.fieldNames())
