@@ -1,5 +1,7 @@
 """Physical plans have the intended shape: no Python, no needless shuffles."""
 
+import re
+
 from tickflow import jobs
 
 
@@ -30,3 +32,10 @@ def test_top_n_keeps_n_rows_per_task(spark, tables_dir):
 def test_no_python_in_panels(spark, tables_dir):
     for name in ("value_share_by_direction", "avg_value_histogram", "activity_by_direction", "trade_metrics"):
         assert "Python" not in plan_text(getattr(jobs, name)(spark, tables_dir)), name
+
+
+def test_no_task_gets_all_trades_of_a_symbol(spark, tables_dir):
+    plan = plan_text(jobs.price_after_trade(spark, tables_dir))
+    assert not re.search(r"hashpartitioning\(symbol#\d+, \d+\)", plan)
+    # trades once, then spans of time, then sums
+    assert plan.count("Exchange hashpartitioning") == 3 and "second" not in "".join(re.findall(r"hashpartitioning\((.*?)\)", plan))

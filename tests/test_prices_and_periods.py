@@ -117,6 +117,23 @@ def test_price_after_trade_takes_the_end_of_the_horizon(spark):
     assert price_after_trade(frame).first().avg_price_ratio == (4 + 2 + 16 + 1) / 4
 
 
+@pytest.mark.parametrize("horizon", [0, 1, 3600, 5000])
+def test_price_after_trade_where_spans_of_time_meet(spark, horizon):
+    # trades made up for the test, around 1970 and around the ends of spans; some share a second, some come twice
+    seconds = [-20001, -14400, -3600, -1, 0, 0, 1, 3599, 3600, 10799, 10800, 14399, 14400, 14400, 17999, 18000, 19999, 20000, 25000, 90000]
+    made = [(f"{i:02}", "A" if i % 3 else "B", i, str(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)), 2.0**i, ("Buy", "Sell", None)[i % 2 + (i == 7)]) for i, s in enumerate(seconds)]
+    again = [("x" + d, s, n, "1970-01-01 00:00:07", 3.0, "Buy") for d, s, n, *_ in made[::4]]
+    odd = [("p", None, 1, made[0][3], 1.0, "Buy"), ("q", "A", None, made[0][3], 1.0, "Buy"), ("r", "A", 99, None, 1.0, "Buy"), ("s", "A", 98, "", 1.0, "Buy"), ("t", "A", 97, made[0][3], None, "Buy")]
+    schema = "doc_id string, symbol string, trade_timestamp long, trade_time string, price double, trade_direction string"
+    ratios = defaultdict(list)
+    for (_, symbol, number, _, price, direction), second in zip(made, seconds):
+        later = max((s, m[2], m[4]) for m, s in zip(made, seconds) if m[1] == symbol and s <= second + horizon)
+        ratios[symbol, direction].append(later[2] / price)
+    got = price_after_trade(spark.createDataFrame(made + again + odd, schema), horizon).collect()
+    assert_same_rows(got, [(*k, len(v), math.fsum(v) / len(v)) for k, v in ratios.items()], "moves")
+    assert price_after_trade(spark.createDataFrame([], schema), horizon).count() == 0
+
+
 def test_activity_by_period(spark, tables, rows):
     sums = defaultdict(lambda: [0, 0.0, 0.0])
     for r in rows:

Prices after a trade are found within spans of time

Symptom: price_after_trade shuffled more than twice what it reads, and all seconds of a symbol met in one task.
Evidence: On 791,739 stored trades it wrote and read 95 MB of shuffle in three steps: 33 MB by trade, 26 MB by second and 36 MB by symbol, the last with every row sent twice.
Fix: A symbol's time is cut into spans of four horizons, and each span also gets the prices of the horizon after it. Once copies of a trade are folded, trades move once to their span, where all later prices are found; only sums per symbol and direction move after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 273 s, shuffle 0.95 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1266 -> 907 s, shuffle 5.15 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 370 -> 504 MB; with hot keys, at 1 GB of input CPU 346 -> 241 s, shuffle 0.80 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 118 MB.

@@ -1,8 +1,9 @@
 """Trading over time: bursts, activity by minute, hour and day, and prices after a trade.
 
-Every query first folds the trades of a second or minute into one row with mergeable
+Bursts and activity first fold the trades of a second or minute into one row with mergeable
 sums. What follows then grows with the time covered, not with the number of trades, so a
-symbol that holds a large part of all trades is no burden.
+symbol that holds a large part of all trades is no burden. Later prices are found within
+spans of a few hours instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tickflow.functions import add_up, as_double, exact_sum, is_finite, wall_seconds
 
 _PERIODS = {"minute": (16, ":00"), "hour": (13, ":00:00"), "day": (10, " 00:00:00")}
+# horizons in a span of time, which also gets the prices of one more
+_SPAN = 4
 
 
 def trading_bursts(trades: DataFrame, pause: int = 60) -> DataFrame:
@@ -47,26 +50,24 @@ def activity_by_period(trades: DataFrame) -> DataFrame:
 def price_after_trade(stored: DataFrame, horizon: int = 3600) -> DataFrame:
     """Per symbol and direction, the mean of a trade's later price divided by its own.
 
-    The later price is that of the symbol's last trade at most ``horizon`` seconds after. It
-    is the same for all trades of one second, so a second needs only its last price and, per
-    direction, the sum of the inverse prices.
+    The later price is that of the symbol's last trade at most ``horizon`` seconds after. A
+    symbol's time is cut into spans, each of which also gets the prices of the horizon after
+    it. So every span is a task's work of its own, however large a part of all trades one symbol has.
     """
     price, second = F.col("price"), wall_seconds("trade_time")
     usable = F.col("symbol").isNotNull() & F.col("trade_timestamp").isNotNull() & is_finite(price) & (price > 0) & second.isNotNull()
     first = F.min_by(F.struct(second.alias("second"), "price", "trade_direction"), "doc_id").alias("trade")
     trades = stored.where(usable).groupBy("symbol", "trade_timestamp").agg(first).select("symbol", "trade_timestamp", "trade.*")
-    sides = trades.groupBy("symbol", "second", "trade_direction").agg(
-        F.count("*").alias("trade_count"), F.sum(1 / price).alias("inverse"), F.max(F.struct("trade_timestamp", "price")).alias("last")
-    )
-    # each row stands once at its own second with its price and once at the horizon, where it takes
-    # the latest price before it: one running pass instead of a window of prices for every second
-    places = F.array(
-        F.struct(F.col("second").alias("at"), F.lit(False).alias("asks"), F.col("last")),
-        F.struct((F.col("second") + horizon).alias("at"), F.lit(True).alias("asks"), F.lit(None).alias("last")),
-    )
-    placed = sides.select("symbol", "trade_direction", "trade_count", "inverse", F.inline(places))
-    so_far = Window.partitionBy("symbol").orderBy("at", "asks", "last.trade_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    later = F.last("last.price", ignorenulls=True).over(so_far)
-    ratios = placed.withColumn("ratio_sum", later * F.col("inverse")).where("asks")
-    sums = ratios.groupBy("symbol", "trade_direction").agg(F.sum("trade_count").alias("trade_count"), F.sum("ratio_sum").alias("ratio_sum"))
-    return sums.select("symbol", "trade_direction", "trade_count", (F.col("ratio_sum") / F.col("trade_count")).alias("avg_price_ratio"))
+    length = max(_SPAN * horizon, 3600)
+    own = F.floor(F.col("second") / length)
+    spans = F.sequence(F.floor((F.col("second") - horizon) / length), own)
+    spread = trades.withColumn("span", F.explode(spans)).repartition("symbol", "span")
+    # each trade stands once at its own second with its price and, in its own span, once at the horizon, where
+    # it takes the latest price before it: one running pass instead of a window of prices for every trade
+    asks = F.col("asks")
+    placed = spread.withColumn("asks", F.explode(F.array(F.lit(False), F.lit(True)))).where(~asks | (F.col("span") == own))
+    at = F.when(asks, F.col("second") + horizon).otherwise(F.col("second"))
+    so_far = Window.partitionBy("symbol", "span").orderBy(at, asks, "trade_timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    later = F.last(F.when(~asks, price), ignorenulls=True).over(so_far)
+    ratios = placed.withColumn("ratio", later / price).where(asks)
+    return ratios.groupBy("symbol", "trade_direction").agg(F.count("*").alias("trade_count"), F.avg("ratio").alias("avg_price_ratio"))
