@@ -11,8 +11,9 @@ from tickflow import jobs
 from tickflow.functions import as_double, exact_sum
 from tickflow.operators.buckets import ladder_parts, merge_ladders
 from tickflow.plans import dashboard
+from tickflow.plans.audits import table_differences
 from tickflow.plans.enrichment import enrich_parsed, enrich_trades, parse_trades
-from tickflow.schema import STORED_SCHEMA, TRADE_COLUMNS
+from tickflow.schema import STORED_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["tables_dir", "odd_dir"])
@@ -82,6 +83,19 @@ def test_cutover_differences(spark, tables):
     assert_same_rows(jobs.reprocess_cutover_diff(spark, tables).collect(), expected, "differences")
 
 
+def test_differences_of_repeated_and_odd_trades(spark):
+    def table(*rows):
+        # trades made up for the test: symbol, trade id, price and event type
+        found = [(kind, 5, symbol, number, price, 1.0, "", True, None, "Sell", price, False) for symbol, number, price, kind in rows]
+        return spark.createDataFrame(found, TRADE_SCHEMA)
+
+    old = table(("A", 1, 1.0, "x"), ("A", 1, 1.0, "x"), ("A", 2, 0.0, None), ("A", 3, float("nan"), ""), ("A", 4, 1.0, "x"), ("A", 4, 2.0, "y"), ("A", 5, 1.0, "x"), (None, 6, 1.0, "x"), ("", 7, 1.0, ""))
+    new = table(("A", 1, 1.0, "x"), ("A", 2, -0.0, None), ("A", 3, float("nan"), None), ("A", 4, 1.0, "y"), ("A", 4, 2.0, "x"), ("A", 4, 1.0, "x"), (None, 6, 2.0, "x"), ("", 7, None, ""), ("", 7, 1.0, ""), ("A", None, 2.0, "x"))
+    expected = [("A", 3, "event_type"), ("", 7, "price"), ("", 7, "trade_value")]
+    assert_same_rows(table_differences(old, new).collect(), expected, "differences")
+    assert table_differences(old, table()).count() == 0
+
+
 def test_document_export_is_exact(spark, tables):
     assert_same_rows(
         jobs.index_document_export(spark, tables).collect(), jobs.stored_trades(spark, tables).drop("batch_id").collect(), "export"

@@ -39,3 +39,8 @@ def test_no_task_gets_all_trades_of_a_symbol(spark, tables_dir):
     assert not re.search(r"hashpartitioning\(symbol#\d+, \d+\)", plan)
     # trades once, then spans of time, then sums
     assert plan.count("Exchange hashpartitioning") == 3 and "second" not in "".join(re.findall(r"hashpartitioning\((.*?)\)", plan))
+
+
+def test_differences_read_both_tables_once(spark, tables_dir):
+    plan = plan_text(jobs.reprocess_cutover_diff(spark, tables_dir))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 2 and "Join" not in plan

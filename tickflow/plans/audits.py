@@ -7,7 +7,7 @@ hot symbol costs one row per map task, not one huge group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,8 +179,9 @@ def table_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     columns = [c for c in TRADE_COLUMNS if c not in KEY]
     sides = [_keyed(t).select(*KEY, *columns, F.lit(bit).alias("_side")) for bit, t in ((1, old), (2, new))]
     rows = sides[0].unionByName(sides[1]).groupBy(*KEY, *columns).agg(F.bit_or("_side").alias("_side"))
-    trades = rows.groupBy(*KEY).agg(F.bit_or("_side").alias("_any"), F.bit_and("_side").alias("_all"))
-    unlike = rows.join(trades.where("_any = 3 and _all != 3").select(*KEY), list(KEY), "left_semi")
+    trade = Window.partitionBy(*KEY)
+    marked = rows.select("*", F.bit_or("_side").over(trade).alias("_any"), F.bit_and("_side").over(trade).alias("_all"))
+    unlike = marked.where("_any = 3 and _all != 3")
     # 0.0 and -0.0 are one number
     text = [F.col(c) + F.lit(0.0) if unlike.schema[c].dataType == T.DoubleType() else F.col(c) for c in columns]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), x.cast("string").alias("_value")) for c, x in zip(columns, text)])
