Prices after a trade come from one growing window frame

Symptom: price_after_trade sorted every trade twice within its span of time, so a task's memory grew with its trades: on a copy of 4.75 million stored trades the largest task took 134 MB, where it had taken 117 MB before spans came in.
Evidence: Each trade stood once as a price and once as a question for the later price.
Fix: A window frame that ends one horizon after the trade gives the later price, so a trade is one row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 273 s, shuffle 0.95 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1266 -> 907 s, shuffle 5.15 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 370 -> 504 MB; with hot keys, at 1 GB of input CPU 346 -> 241 s, shuffle 0.80 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 118 MB.

@@ -61,13 +61,10 @@ def price_after_trade(stored: DataFrame, horizon: int = 3600) -> DataFrame:
     length = max(_SPAN * horizon, 3600)
     own = F.floor(F.col("second") / length)
     spans = F.sequence(F.floor((F.col("second") - horizon) / length), own)
+    # trades move before the window adds its columns
     spread = trades.withColumn("span", F.explode(spans)).repartition("symbol", "span")
-    # each trade stands once at its own second with its price and, in its own span, once at the horizon, where
-    # it takes the latest price before it: one running pass instead of a window of prices for every trade
-    asks = F.col("asks")
-    placed = spread.withColumn("asks", F.explode(F.array(F.lit(False), F.lit(True)))).where(~asks | (F.col("span") == own))
-    at = F.when(asks, F.col("second") + horizon).otherwise(F.col("second"))
-    so_far = Window.partitionBy("symbol", "span").orderBy(at, asks, "trade_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    later = F.last(F.when(~asks, price), ignorenulls=True).over(so_far)
-    ratios = placed.withColumn("ratio", later / price).where(asks)
+    # a frame that only grows is one running pass; trades of one second follow each other by trade id
+    until = Window.partitionBy("symbol", "span").orderBy("second").rangeBetween(Window.unboundedPreceding, horizon)
+    later = F.max_by("price", F.struct("second", "trade_timestamp")).over(until)
+    ratios = spread.withColumn("ratio", later / price).where(F.col("span") == own)
     return ratios.groupBy("symbol", "trade_direction").agg(F.count("*").alias("trade_count"), F.avg("ratio").alias("avg_price_ratio"))
